@@ -118,3 +118,25 @@ def read_ndjson_folder(spark: SparkSession, root: str) -> DataFrame:
         F.row_number().over(w).cast("long").alias("line_no"),
         "line",
     )
+
+
+DELETION_SCHEMA = "resourceType string, type string, entry array<struct<request:struct<method:string, url:string>>>"
+
+
+def deletion_entries(lines: DataFrame) -> DataFrame:
+    """``DELETE`` entries of deletion Bundle lines under ``deleted/`` folders.
+
+    Adds ``url`` (the ``Type/id`` text), ``resource_type`` and ``id`` to the line's columns; a
+    Bundle without ``type`` still counts. Repeats are kept.
+    """
+    bundles = lines.filter(in_subfolder("deleted")).withColumn("b", F.from_json("line", DELETION_SCHEMA))
+    entries = bundles.filter(F.col("b.resourceType") == "Bundle").select(
+        *[c for c in lines.columns if c != "line"], F.posexplode("b.entry").alias("entry_pos", "e")
+    )
+    url = F.col("e.request.url")
+    return entries.filter(F.col("e.request.method") == "DELETE").select(
+        *[c for c in lines.columns if c != "line"], "entry_pos",
+        url.alias("url"),
+        F.nullif(F.substring_index(url, "/", 1), F.lit("")).alias("resource_type"),
+        F.nullif(F.regexp_extract(url, r"^[^/]+/(.+)$", 1), F.lit("")).alias("id"),
+    )
