@@ -16,11 +16,12 @@ def write_ndjson(df: DataFrame, path: str, compress: bool = True, mode: str = "a
     """Write the JSON column as NDJSON under ``path/<col>=<value>/...`` per ``by`` columns.
 
     ``mode`` is ``append`` (add files) or ``overwrite`` (replace the folder's contents).
-    Rows are clustered by the partition columns first so each task writes few files.
+    Rows are not shuffled by type first: one type may hold a large share of all rows, so every
+    task writes its own file per type it holds and the work stays spread over all tasks.
     """
     cols = list(by)
     out = df.select(*cols, F.col(json_col).alias("value"))
-    writer = out.repartition(*cols).write.mode(mode).partitionBy(*cols)
+    writer = out.write.mode(mode).partitionBy(*cols)
     if compress:
         writer = writer.option("compression", "gzip")
     writer.text(path)
@@ -49,9 +50,5 @@ def write_tombstones(tombstones: DataFrame, path: str, mode: str = "append") ->
     Returns the rows written, with column ``bundle``. Nothing is written for an empty set.
     """
     rows = tombstones.select("export_seq", "url").distinct().withColumn("bundle", tombstone_bundle())
-    (
-        rows.select("export_seq", F.col("bundle").alias("value"))
-        .repartition("export_seq")
-        .write.mode(mode).partitionBy("export_seq").text(path)
-    )
+    rows.select("export_seq", F.col("bundle").alias("value")).write.mode(mode).partitionBy("export_seq").text(path)
     return rows
