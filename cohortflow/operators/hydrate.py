@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortflow.fhir import ALREADY_DONE, FATAL_ERROR, NEWLY_DONE, RETRY_ERROR
 from cohortflow.functions.refs import strip_history, typed_key
 from cohortflow.operators.rules import RULES, Rule
-from cohortflow.session import checkpoint_dir
+from cohortflow.session import checkpointed
 
 EDGE_TYPE = "array<struct<task:string, path:string, target_type:string, pos:int, reference:string>>"
 _POS_REF = "array<struct<pos:int, reference:string>>"
@@ -212,8 +212,7 @@ def item_statuses(edges: DataFrame, store: DataFrame, failures: DataFrame | None
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def reverse_roles(practitioner_keys: DataFrame, store: DataFrame) -> DataFrame:

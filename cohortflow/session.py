@@ -54,3 +54,13 @@ def local_path(path: str) -> str:
 
 def path_exists(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Loops (hydration rounds, page walks, graph closures) call this once per round so the plan
+    stays short and a lost executor recomputes at most one round.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -140,3 +140,109 @@ def deletion_entries(lines: DataFrame) -> DataFrame:
         F.nullif(F.substring_index(url, "/", 1), F.lit("")).alias("resource_type"),
         F.nullif(F.regexp_extract(url, r"^[^/]+/(.+)$", 1), F.lit("")).alias("id"),
     )
+
+
+def bundle_deletions(lines: DataFrame) -> DataFrame:
+    """``DELETE`` entries of Bundle lines (``type`` may be absent), wherever they landed.
+
+    Adds ``url``, ``resource_type`` and ``id`` split from ``Type/id``; keeps other columns.
+    """
+    keep = [c for c in lines.columns if c != "line"]
+    b = lines.withColumn("b", F.from_json("line", DELETION_SCHEMA)).filter(F.col("b.resourceType") == "Bundle")
+    entries = b.select(*keep, F.explode("b.entry").alias("e")).filter(F.col("e.request.method") == "DELETE")
+    url = F.col("e.request.url")
+    return entries.select(
+        *keep, url.alias("url"),
+        F.nullif(F.substring_index(url, "/", 1), F.lit("")).alias("resource_type"),
+        F.nullif(F.regexp_extract(url, r"^[^/]+/(.+)$", 1), F.lit("")).alias("id"),
+    )
+
+
+OUTCOME_SCHEMA = (
+    "resourceType string, "
+    "issue array<struct<severity:string, code:string, diagnostics:string, details:struct<text:string>>>"
+)
+
+
+def is_json_object(line: Column) -> Column:
+    """The text is one well-formed JSON object."""
+    return F.ltrim(line).startswith("{") & F.try_parse_json(line).isNotNull()
+
+
+def split_errors(lines: DataFrame) -> DataFrame:
+    """Non-blank NDJSON lines as ``kind`` ``resource`` or ``error``.
+
+    OperationOutcome lines are errors with ``severity`` and ``code`` of their first issue; a
+    line that is not a JSON object becomes an error with severity ``error`` and code
+    ``exception``. Every other object is a resource, and continues.
+    """
+    rows = lines.filter(is_ndjson() & (F.trim(F.col("line")) != ""))
+    o = F.from_json("line", OUTCOME_SCHEMA)
+    readable = is_json_object(F.col("line"))
+    outcome = readable & (o["resourceType"] == "OperationOutcome")
+    first = F.get(o["issue"], 0)
+    return rows.select(
+        "*",
+        F.when(outcome | ~readable, F.lit("error")).otherwise(F.lit("resource")).alias("kind"),
+        F.when(~readable, F.lit("error")).when(outcome, first["severity"]).alias("severity"),
+        F.when(~readable, F.lit("exception")).when(outcome, first["code"]).alias("code"),
+    )
+
+
+def outcome_messages(lines: DataFrame) -> DataFrame:
+    """Distinct ``(fatal, message)`` of OperationOutcome lines under ``error/`` folders.
+
+    The message of an issue is the first non-empty of ``diagnostics``, ``details.text`` and
+    ``code``; ``fatal`` is severity ``fatal`` or ``error``.
+    """
+    o = F.from_json("line", OUTCOME_SCHEMA)
+    outcomes = lines.filter(in_subfolder("error")).select(o.alias("o")).filter(
+        F.col("o.resourceType") == "OperationOutcome"
+    )
+    issues = outcomes.select(F.explode("o.issue").alias("i"))
+    message = F.coalesce(
+        F.nullif(F.col("i.diagnostics"), F.lit("")),
+        F.nullif(F.col("i.details.text"), F.lit("")),
+        F.nullif(F.col("i.code"), F.lit("")),
+    )
+    return (
+        issues.select(F.coalesce(F.col("i.severity").isin("fatal", "error"), F.lit(False)).alias("fatal"),
+                      message.alias("message"))
+        .filter(F.col("message").isNotNull())
+        .distinct()
+    )
+
+
+def file_summary(lines: DataFrame) -> DataFrame:
+    """Rows and UTF-8 bytes (one newline per line) per landed file, and per export.
+
+    Per-file rows have ``n_files`` 1; per-export rows have a null ``file_path``. One
+    aggregation with map-side partial sums serves both levels.
+    """
+    sized = lines.select("export_seq", "file_path", (F.octet_length("line") + 1).alias("b"))
+    rolled = sized.rollup("export_seq", "file_path").agg(
+        F.countDistinct("file_path").alias("n_files"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("b").cast("long").alias("n_bytes"),
+    )
+    return rolled.filter(F.col("export_seq").isNotNull())
+
+
+def summary_events(summary: DataFrame) -> DataFrame:
+    """Bulk-style log events of a :func:`file_summary`: ``(export_seq, event)`` JSON texts."""
+    per_file = F.col("file_path").isNotNull()
+    body = F.when(
+        per_file,
+        F.to_json(F.struct(
+            F.lit("download_complete").alias("eventId"),
+            F.struct(F.col("file_path").alias("fileUrl"), F.col("n_rows").alias("resourceCount"),
+                     F.col("n_bytes").alias("fileSize")).alias("eventDetail"),
+        )),
+    ).otherwise(
+        F.to_json(F.struct(
+            F.lit("export_complete").alias("eventId"),
+            F.struct(F.col("n_files").alias("files"), F.col("n_rows").alias("resources"),
+                     F.col("n_bytes").alias("bytes")).alias("eventDetail"),
+        ))
+    )
+    return summary.select("export_seq", body.alias("event"))

@@ -52,3 +52,8 @@ def write_tombstones(tombstones: DataFrame, path: str, mode: str = "append") ->
     rows = tombstones.select("export_seq", "url").distinct().withColumn("bundle", tombstone_bundle())
     rows.select("export_seq", F.col("bundle").alias("value")).write.mode(mode).partitionBy("export_seq").text(path)
     return rows
+
+
+def write_log_events(events: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write ``(export_seq, event)`` JSON texts as NDJSON, one folder per export."""
+    events.select("export_seq", F.col("event").alias("value")).write.mode(mode).partitionBy("export_seq").text(path)
