@@ -12,10 +12,10 @@ from cohortflow.sources import records as rec
 from cohortflow.sources import tables as T
 
 # Filters of the standing filtered extract: lab and vital Observations or amended ones,
-# problem-list Conditions, and active orders.
+# problem-list Conditions without a clinical status, and active orders.
 STANDING_FILTERS = {
     "Observation": [{"category": ["laboratory", "vital-signs"]}, {"status": ["amended"]}],
-    "Condition": [{"category": ["problem-list-item"]}],
+    "Condition": [{"category": ["problem-list-item"], "clinical-status:missing": ["true"]}],
     "MedicationRequest": [{"status": ["active"], "intent": ["order"]}],
 }
 
@@ -55,3 +55,8 @@ def since_per_type(spark: SparkSession, root: str, cutoffs=None) -> DataFrame:
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
     parsed = rec.parse_body(records(spark, root), rec.META_FIELDS + ", " + rec.CREATION_FIELD_DDL)
     return rec.with_dates(parsed).select("ref", "updated_lo", "created_lo", "created_hi")
+
+
+def capability_table(spark: SparkSession, root: str) -> DataFrame:
+    """Declared types and search parameters of the source, with the automatic since mode."""
+    return caps.capability_table(T.read_table(spark, root, T.SERVER_CAPABILITIES))
