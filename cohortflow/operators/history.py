@@ -295,3 +295,24 @@ def current_state(lines: DataFrame, deletions: DataFrame) -> DataFrame:
         utc_text("updated").alias("last_updated"),
         "line",
     )
+
+
+def active_resources(lines: DataFrame, active: DataFrame, producers: DataFrame) -> DataFrame:
+    """Resource lines of the pooled dataset.
+
+    Exported rows stay while their export is active for their type. Hydrated rows stay while
+    their export is active for any type that can produce theirs through the rule graph
+    (``producers``: ``(producer, produced)``). Repeats are kept.
+    """
+    hydrated_ok = (
+        active.join(F.broadcast(producers), active["resource_type"] == producers["producer"])
+        .select("export_seq", F.col("produced").alias("resource_type"))
+        .distinct()
+    )
+    exported = lines.filter(F.col("origin") == "export").join(
+        F.broadcast(active), ["export_seq", "resource_type"], "left_semi"
+    )
+    hydrated = lines.filter(F.col("origin") != "export").join(
+        F.broadcast(hydrated_ok), ["export_seq", "resource_type"], "left_semi"
+    )
+    return exported.unionByName(hydrated)

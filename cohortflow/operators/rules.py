@@ -121,3 +121,25 @@ def rules_for(families=None, tasks=None, targets=None, sources=None) -> tuple[Ru
             continue
         out.append(r)
     return tuple(out)
+
+
+def producer_pairs(rules=RULES) -> list[tuple[str, str]]:
+    """``(producer, produced)`` type pairs: exporting ``producer`` can add ``produced`` rows
+    through the rules, directly or through other hydrated types (the reverse role search
+    included). Computed from the rule table itself, which is a fixed list of a few dozen
+    links."""
+    step: dict[str, set[str]] = {}
+    for r in rules:
+        step.setdefault(r.source, set()).add(r.target)
+    step.setdefault("Practitioner", set()).add("PractitionerRole")
+    pairs = []
+    for producer in sorted(step):
+        seen: set[str] = set()
+        todo = list(step[producer])
+        while todo:
+            t = todo.pop()
+            if t not in seen:
+                seen.add(t)
+                todo.extend(step.get(t, ()))
+        pairs.extend((producer, t) for t in sorted(seen))
+    return pairs

@@ -20,3 +20,7 @@ SEARCH_PAGES = "search_pages"
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed table: ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
