@@ -56,3 +56,28 @@ def extract_with_backfill(records: DataFrame, new_patients: DataFrame, since: st
         .filter(after | is_new)
         .withColumn("backfill", is_new & ~after)
     )
+
+
+def extract_incremental(linked: DataFrame, cutoffs: DataFrame, owed: DataFrame | None = None) -> DataFrame:
+    """Per-type incremental rows: updated strictly after the type's cutoff, or owed to their
+    patient.
+
+    ``linked`` has ``resource_type``, ``patient_id`` and ``body``; ``cutoffs`` is
+    ``(resource_type, cutoff timestamp)`` with a null cutoff meaning all history (a type absent
+    from it keeps all history too). ``owed`` is ``(resource_type, patient_id)`` of patients
+    still owed their history for that type. Adds ``backfill``: kept only because owed.
+    The cutoff table has one row per resource type, so it is broadcast.
+    """
+    rows = linked.withColumn("updated_at", flt.updated_instant()).join(
+        F.broadcast(cutoffs.select("resource_type", "cutoff")), "resource_type", "left"
+    )
+    if owed is not None:
+        rows = rows.join(
+            owed.select("resource_type", "patient_id").distinct().withColumn("owed", F.lit(True)),
+            ["resource_type", "patient_id"], "left",
+        )
+    else:
+        rows = rows.withColumn("owed", F.lit(None).cast("boolean"))
+    after = F.col("cutoff").isNull() | F.coalesce(F.col("updated_at") > F.col("cutoff"), F.lit(False))
+    owed_col = F.coalesce(F.col("owed"), F.lit(False))
+    return rows.filter(after | owed_col).withColumn("backfill", owed_col & ~after).drop("owed")

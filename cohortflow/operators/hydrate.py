@@ -237,6 +237,10 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
     status. Exceeding ``max_rounds`` raises instead of returning a partial result.
     """
     src = sources.select("ref", "resource_type", F.col(json_col).alias("body"))
+    # Only the rules' target types can be added: on a store partitioned by type the scan of
+    # every round reads just those partitions.
+    targets = {r.target for r in rules} | ({"PractitionerRole"} if reverse else set())
+    store = store.filter(F.col("resource_type").isin(*sorted(targets)))
     have = src.select("ref")
     if held is not None:
         have = have.unionByName(held.select("ref"))

@@ -52,8 +52,13 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-def path_exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster names it (HDFS, object
+    stores or local disk)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
 
 
 def checkpointed(df):
