@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.fhir import ALREADY_DONE, FATAL_ERROR, NEWLY_DONE, RETRY_ERROR
 from cohortflow.functions.refs import strip_history, typed_key
-from cohortflow.operators.rules import RULES, Rule
+from cohortflow.operators.rules import REVERSE_ROLE_TASK, RULES, Rule
 from cohortflow.session import checkpointed
 
 EDGE_TYPE = "array<struct<task:string, path:string, target_type:string, pos:int, reference:string>>"
@@ -227,13 +227,18 @@ def reverse_roles(practitioner_keys: DataFrame, store: DataFrame) -> DataFrame:
 
 def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
             held: DataFrame | None = None, failures: DataFrame | None = None,
-            reverse: bool = True, max_rounds: int = 64, json_col: str = "body"):
+            reverse: bool = True, searched: DataFrame | None = None, max_rounds: int = 64,
+            json_col: str = "body"):
     """Follow the rules from ``sources`` to a fixpoint.
 
     ``sources`` and ``store`` are ``(ref, resource_type, body)`` frames (``json_col`` names the
-    JSON column of ``sources``); ``held`` adds keys already present elsewhere. Returns
-    ``(added, outcomes)``: ``added`` holds each newly found store row once with the ``task``
-    and ``origin`` that first reached it; ``outcomes`` holds one row per reference with its
+    JSON column of ``sources``); ``held`` adds keys already present elsewhere. With
+    ``reverse``, every held or added Practitioner is searched once for the roles that point at
+    it; ``searched`` (``ref`` of Practitioners) names those searched before. A role found that
+    way is added with origin ``searched`` even when it is also held as ``referenced``.
+
+    Returns ``(added, outcomes)``: ``added`` holds each newly found store row once per origin
+    with the ``task`` that first reached it; ``outcomes`` holds one row per reference with its
     status. Exceeding ``max_rounds`` raises instead of returning a partial result.
     """
     src = sources.select("ref", "resource_type", F.col(json_col).alias("body"))
@@ -249,6 +254,10 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
     added_parts, outcome_parts = [], []
     rule_sources = {r.source for r in rules}
     want_roles = reverse and any(r.target == "Practitioner" for r in rules)
+    searched_practs = (
+        searched.select("ref") if searched is not None
+        else src.sparkSession.createDataFrame([], "ref string")
+    )
     for _ in range(max_rounds):
         edges = reference_edges(frontier.filter(F.col("resource_type").isin(*rule_sources)), rules)
         outcomes = _checkpoint(item_statuses(edges, store, failures, have))
@@ -263,20 +272,21 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
             practs = found.filter(F.col("resource_type") == "Practitioner").select("ref")
             if not added_parts:
                 practs = practs.unionByName(src.filter(F.col("resource_type") == "Practitioner").select("ref"))
-            roles = (
-                reverse_roles(practs, store)
-                .join(have, "ref", "left_anti")
-                .join(found.select("ref"), "ref", "left_anti")
-                .select("ref", "resource_type", "body", F.lit("pract-practrole").alias("task"))
+            practs = practs.distinct().join(searched_practs, "ref", "left_anti")
+            roles = reverse_roles(practs, store).select(
+                "ref", "resource_type", "body", F.lit(REVERSE_ROLE_TASK).alias("task")
             )
             found = found.unionByName(roles)
+            searched_practs = _checkpoint(searched_practs.unionByName(practs))
         found = _checkpoint(found.withColumn("origin", origin_of_task(F.col("task"))))
         outcome_parts.append(outcomes)
         if found.isEmpty():
             break
         added_parts.append(found)
+        have_before = have
         have = _checkpoint(have.unionByName(found.select("ref")).distinct())
-        frontier = found.select("ref", "resource_type", "body")
+        # Roles found again by the reverse search are not followed twice.
+        frontier = found.join(have_before, "ref", "left_anti").select("ref", "resource_type", "body")
     else:
         raise RuntimeError(f"Hydration did not reach a fixpoint in {max_rounds} rounds")
     added = _union(added_parts, found)

@@ -187,10 +187,23 @@ def roles_for_practitioners(spark: SparkSession, root: str) -> DataFrame:
     return pending.join(roles, "practitioner_id").select("export_seq", "practitioner_id", "role_id")
 
 
+def searched_practitioners(spark: SparkSession, root: str, export_seq: int) -> DataFrame:
+    """``ref`` of the Practitioners an export already searched roles for: those named by the
+    lines of its ``PractitionerRole.searched`` files."""
+    lines = resource_lines(spark, root, extra="practitioner struct<reference:string>").filter(
+        (F.col("export_seq") == export_seq) & (F.col("resource_type") == "PractitionerRole")
+        & (F.col("origin") == "searched")
+    )
+    return lines.select(typed_key(F.col("j.practitioner.reference"), "Practitioner").alias("ref")).filter(
+        F.col("ref").isNotNull()
+    ).distinct()
+
+
 def _family_job(spark: SparkSession, root: str, families, export_seq: int) -> DataFrame:
     src = _export_sources(spark, root, export_seq)
     added, outcomes = H.hydrate(src, records(spark, root), rules_for(families=families),
-                                failures=failures(spark, root))
+                                failures=failures(spark, root),
+                                searched=searched_practitioners(spark, root, export_seq))
     per_target = outcomes.groupBy("task", "target_key", "status").agg(
         F.count("*").alias("mentions"), F.countDistinct("source_ref").alias("sources")
     )
