@@ -15,6 +15,9 @@ reference, we join the distinct missing keys against a ``store`` of records once
 
 from __future__ import annotations
 
+import functools
+import logging
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +28,8 @@ from cohortflow.functions.refs import strip_history, typed_key
 from cohortflow.operators.rules import REVERSE_ROLE_TASK, RULES, Rule
 from cohortflow.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 EDGE_TYPE = "array<struct<task:string, path:string, target_type:string, pos:int, reference:string>>"
 _POS_REF = "array<struct<pos:int, reference:string>>"
 
@@ -73,78 +78,93 @@ def path_schema(paths: Sequence[str]) -> str:
     return "struct<id:string, " + _ddl(_tree(paths)) + ">"
 
 
-def _empty() -> Column:
-    return F.array().cast(_POS_REF)
-
+def _walk(node: Column, steps: list[tuple[str, bool]], pos: Column | None, leaf, empty: Column) -> Column:
+    """Array of ``leaf(reference_struct, pos)`` values at the end of ``steps`` from ``node``.
 
-def _refs(node: Column, steps: list[tuple[str, bool]], pos: Column | None) -> Column:
+    A list step walks every element (the first list sets ``pos``); a missing step at any level
+    gives an empty array, never null.
+    """
     if not steps:
-        return F.array(
-            F.struct(
-                (pos if pos is not None else F.lit(0)).cast("int").alias("pos"),
-                node["reference"].alias("reference"),
-            )
-        )
+        return leaf(node, pos if pos is not None else F.lit(0))
     name, is_list = steps[0]
     child = node[name]
     if is_list:
         walked = F.transform(
-            child, lambda x, i: F.coalesce(_refs(x, steps[1:], i if pos is None else pos), _empty())
+            child, lambda x, i: F.coalesce(_walk(x, steps[1:], i if pos is None else pos, leaf, empty), empty)
         )
-        return F.coalesce(F.flatten(walked), _empty())
-    return F.coalesce(_refs(child, steps[1:], pos), _empty())
+        return F.coalesce(F.flatten(walked), empty)
+    return F.coalesce(_walk(child, steps[1:], pos, leaf, empty), empty)
 
 
 def path_references(parsed: Column, path: str) -> Column:
     """``array<struct<pos, reference>>`` of non-empty references at one path of a parsed row."""
-    refs = F.coalesce(_refs(parsed, _steps(path), None), _empty())
-    return F.filter(refs, lambda r: r["reference"].isNotNull() & (r["reference"] != ""))
+    empty = F.array().cast(_POS_REF)
 
+    def leaf(node: Column, pos: Column) -> Column:
+        return F.array(F.struct(pos.cast("int").alias("pos"), node["reference"].alias("reference")))
 
-def _edge_builder(rule: Rule, label: str):
-    def build(e: Column) -> Column:
-        return F.struct(
-            F.lit(rule.task).alias("task"), F.lit(label).alias("path"),
-            F.lit(rule.target).alias("target_type"), e["pos"].alias("pos"),
-            e["reference"].alias("reference"),
-        )
-
-    return build
+    refs = F.coalesce(_walk(parsed, _steps(path), None, leaf, empty), empty)
+    return F.filter(refs, lambda r: r["reference"].isNotNull() & (r["reference"] != ""))
 
 
-def reference_edges(rows: DataFrame, rules: Sequence[Rule] = RULES, json_col: str = "body",
-                    path_prefix: bool = False) -> DataFrame:
-    """One row per non-empty reference at the rules' paths.
+@functools.lru_cache(maxsize=64)
+def _edge_expressions(rules: tuple[Rule, ...], json_col: str, path_prefix: bool, context: int):
+    """The edge array and source-id expressions for a rule set, built once per session.
 
-    Columns: ``task, source_type, source_id, source_ref, path, pos, reference, target_type,
-    target_key``. ``target_key`` is ``Type/id`` when the reference names the rule's target
-    type (history suffix removed), else null. With ``path_prefix`` the path reads
-    ``Type.element[]``.
+    Building them takes thousands of calls into the JVM, so a loop that reads edges every
+    round reuses them; ``context`` keys the cache to the running Spark context.
     """
-    by_source: dict[str, list[Rule]] = {}
+    by_source: dict[str, dict[str, list[Rule]]] = {}
     for r in rules:
-        by_source.setdefault(r.source, []).append(r)
+        for p in r.paths:
+            by_source.setdefault(r.source, {}).setdefault(p, []).append(r)
     rt = F.col("resource_type")
+    empty = F.array().cast(EDGE_TYPE)
     edges = None
     parsed_id = None
-    for source, source_rules in by_source.items():
-        paths = sorted({p for r in source_rules for p in r.paths})
-        parsed = F.from_json(F.col(json_col), path_schema(paths))
+    for source, by_path in by_source.items():
+        parsed = F.from_json(F.col(json_col), path_schema(sorted(by_path)))
         parts = []
-        for r in source_rules:
-            for p in r.paths:
-                label = f"{source}.{p}" if path_prefix else p
-                parts.append(F.transform(path_references(parsed, p), _edge_builder(r, label)))
+        for p, path_rules in by_path.items():
+            label = f"{source}.{p}" if path_prefix else p
+
+            # One walk per path, giving an edge for every rule that reads it.
+            def leaf(node: Column, pos: Column, path_rules=path_rules, label=label) -> Column:
+                return F.array(*[
+                    F.struct(F.lit(r.task).alias("task"), F.lit(label).alias("path"),
+                             F.lit(r.target).alias("target_type"), pos.cast("int").alias("pos"),
+                             node["reference"].alias("reference"))
+                    for r in path_rules
+                ])
+
+            parts.append(F.coalesce(_walk(parsed, _steps(p), None, leaf, empty), empty))
         arr = F.concat(*parts) if len(parts) > 1 else parts[0]
+        arr = F.filter(arr, lambda e: e["reference"].isNotNull() & (e["reference"] != ""))
         edges = F.when(rt == source, arr) if edges is None else edges.when(rt == source, arr)
         parsed_id = F.when(rt == source, parsed["id"]) if parsed_id is None else parsed_id.when(rt == source, parsed["id"])
     if edges is None:
         raise ValueError("No rules given")
-    src = rows.filter(rt.isin(*by_source))
+    return edges.cast(EDGE_TYPE), parsed_id, tuple(by_source)
+
+
+def reference_edges(rows: DataFrame, rules: Sequence[Rule] = RULES, json_col: str = "body",
+                    path_prefix: bool = False) -> DataFrame:
+    """One row per non-empty reference at the rules' paths.
+
+    Columns: ``task, source_type, source_id, source_ref, path, pos, reference, target_type,
+    target_key``. ``target_key`` is ``Type/id`` when the reference names the rule's target
+    type (history suffix removed), else null. With ``path_prefix`` the path reads
+    ``Type.element[]``. Every source row is parsed once, for only the elements its type's
+    rules walk, and exploded once.
+    """
+    context = id(rows.sparkSession.sparkContext)
+    edges, parsed_id, sources = _edge_expressions(tuple(rules), json_col, path_prefix, context)
+    rt = F.col("resource_type")
+    src = rows.filter(rt.isin(*sources))
     exploded = src.select(
         rt.alias("source_type"),
         parsed_id.alias("source_id"),
-        F.explode(edges.cast(EDGE_TYPE)).alias("e"),
+        F.explode(edges).alias("e"),
     )
     return exploded.select(
         "e.task", "source_type", "source_id",
@@ -246,19 +266,21 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
     # every round reads just those partitions.
     targets = {r.target for r in rules} | ({"PractitionerRole"} if reverse else set())
     store = store.filter(F.col("resource_type").isin(*sorted(targets)))
-    have = src.select("ref")
+    held_refs = src.select("ref")
     if held is not None:
-        have = have.unionByName(held.select("ref"))
-    have = _checkpoint(have.distinct())
-    frontier = src
-    added_parts, outcome_parts = [], []
+        held_refs = held_refs.unionByName(held.select("ref"))
+    # Keys held so far, as a list of written tables: each round adds the rows it found.
+    have_parts = [_checkpoint(held_refs.distinct())]
     rule_sources = {r.source for r in rules}
     want_roles = reverse and any(r.target == "Practitioner" for r in rules)
-    searched_practs = (
-        searched.select("ref") if searched is not None
-        else src.sparkSession.createDataFrame([], "ref string")
-    )
-    for _ in range(max_rounds):
+    searched_parts = [searched.select("ref")] if searched is not None else []
+    # Practitioners held at the start are searched in the first round.
+    to_search = have_parts[0].filter(F.col("ref").startswith("Practitioner/"))
+    frontier = src
+    added_parts, outcome_parts = [], []
+    for round_no in range(max_rounds):
+        round_start = time.perf_counter()
+        have = _union(have_parts, None).distinct()
         edges = reference_edges(frontier.filter(F.col("resource_type").isin(*rule_sources)), rules)
         outcomes = _checkpoint(item_statuses(edges, store, failures, have))
         first_task = (
@@ -270,23 +292,30 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
         ).select(F.col("target_key").alias("ref"), "resource_type", "body", "task")
         if want_roles:
             practs = found.filter(F.col("resource_type") == "Practitioner").select("ref")
-            if not added_parts:
-                practs = practs.unionByName(src.filter(F.col("resource_type") == "Practitioner").select("ref"))
-            practs = practs.distinct().join(searched_practs, "ref", "left_anti")
-            roles = reverse_roles(practs, store).select(
+            if to_search is not None:
+                practs = practs.unionByName(to_search)
+            if searched_parts:
+                practs = practs.join(_union(searched_parts, None), "ref", "left_anti")
+            roles = reverse_roles(practs.distinct(), store).select(
                 "ref", "resource_type", "body", F.lit(REVERSE_ROLE_TASK).alias("task")
             )
             found = found.unionByName(roles)
-            searched_practs = _checkpoint(searched_practs.unionByName(practs))
         found = _checkpoint(found.withColumn("origin", origin_of_task(F.col("task"))))
+        log.info("hydration round %d: %d rows added in %.1fs", round_no + 1, found.count(),
+                 time.perf_counter() - round_start)
         outcome_parts.append(outcomes)
+        if want_roles:
+            # Every Practitioner found this round has now been searched.
+            searched_parts.append(found.filter(F.col("resource_type") == "Practitioner").select("ref"))
+            if to_search is not None:
+                searched_parts.append(to_search)
+                to_search = None
         if found.isEmpty():
             break
         added_parts.append(found)
-        have_before = have
-        have = _checkpoint(have.unionByName(found.select("ref")).distinct())
         # Roles found again by the reverse search are not followed twice.
-        frontier = found.join(have_before, "ref", "left_anti").select("ref", "resource_type", "body")
+        frontier = found.join(have, "ref", "left_anti").select("ref", "resource_type", "body")
+        have_parts.append(found.select("ref"))
     else:
         raise RuntimeError(f"Hydration did not reach a fixpoint in {max_rounds} rounds")
     added = _union(added_parts, found)

@@ -22,6 +22,8 @@ cutoffs; records never leave the executors.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -45,6 +47,8 @@ from cohortflow.sources import lines as L
 from cohortflow.sources import sinks
 from cohortflow.sources import tables as T
 
+log = logging.getLogger(__name__)
+
 LEDGER_SCHEMA = (
     "export_seq int, folder string, nickname string, resource_type string, filters array<string>, "
     "since string, since_mode string, is_full boolean, done_text string, done_at timestamp, complete boolean"
@@ -155,6 +159,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     Returns the rows written by type and origin, with each type's watermark.
     """
     out = out.rstrip("/")
+    started = time.perf_counter()
     recs = records(spark, root)
     contexts = T.read_table(spark, root, T.EXPORT_CONTEXTS)
     archive_ledger = H.ledger(contexts)
@@ -165,6 +170,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
               flt.select_types(spark.createDataFrame([(t,) for t in resolve_types(request.types)], "resource_type string"),
                                request.types, declared).collect()]
     seq, done = _resume_point(spark, archive_ledger, own, request, wanted)
+    _step(started, "resume point")
     todo = [t for t in wanted if t not in done]
     if not todo:
         return _report(spark, out, seq)
@@ -172,6 +178,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     # Cutoffs, cohort and patient changes.
     cutoffs = _cutoffs(spark, ledger_all, request, todo)
     cohort = checkpointed(_cohort(recs, request))
+    _step(started, "cutoffs and cohort")
     archive = resource_lines(spark, root).select("export_seq", "resource_type", "id", "line", "origin")
     own_lines = _own_lines(spark, out)
     if own_lines is not None:
@@ -187,6 +194,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     if path_exists(spark, f"{out}/new_patients"):
         flagged = flagged.unionByName(spark.read.parquet(f"{out}/new_patients").select("export_seq", "patient_id"))
     owed = H.pending_backfill(ledger_all, flagged.unionByName(new_patients), todo, request.since_mode)
+    _step(started, "changes")
 
     # One extraction join for every type.
     chosen = flt.select_types(recs, todo)
@@ -199,6 +207,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     extracted = checkpointed(
         ex.extract_incremental(linked, cutoffs, owed).select("ref", "resource_type", "body", "patient_id")
     )
+    _step(started, "extraction")
 
     # Watermarks of the exported rows, taken before hydration.
     marks = H.transaction_times(extracted.select("resource_type", F.col("body").alias("line")),
@@ -208,6 +217,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     written = extracted.select("ref", "resource_type", "body", F.lit("export").alias("origin"))
     if request.hydrate:
         added, _ = Hy.hydrate(extracted, recs, RULES, failures=failures(spark, root))
+        _step(started, "references followed")
         written = written.unionByName(added.select("ref", "resource_type", "body", "origin"))
         notes = written.filter(F.col("resource_type").isin(*A.NOTE_TYPES))
         resolved = A.resolve(A.classify(A.attachment_rows(notes)), blobs(spark, root), failures(spark, root))
@@ -216,12 +226,14 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
             "ref", "resource_type", F.coalesce("inlined", "body").alias("body"), "origin"
         )
     written = checkpointed(written.withColumn("export_seq", F.lit(seq)))
+    _step(started, "hydration and inlining")
     (
         written.select("export_seq", "resource_type", "origin", F.col("body").alias("value"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("compression", "gzip").partitionBy("export_seq", "resource_type", "origin")
         .text(f"{out}/resources")
     )
+    _step(started, "resources written")
 
     # The ledger rows this export will append, used for tombstones before they are written.
     folder = f"{seq:03d}.{request.nickname}"
@@ -237,6 +249,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
         F.lit(True).alias("complete"),
     )
     new_rows = checkpointed(new_rows)
+    _step(started, "watermarks")
 
     # Tombstones for types written in full.
     all_lines = archive.select("export_seq", "resource_type", "id").unionByName(
@@ -247,6 +260,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
         tombs.select(F.lit(seq).alias("export_seq"), F.concat_ws("/", "resource_type", "id").alias("url")),
         f"{out}/tombstones",
     )
+    _step(started, "tombstones")
 
     # Summary log of the files just written.
     files = spark.read.text(f"{out}/resources").filter(F.col("export_seq") == seq).select(
@@ -255,6 +269,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     events = L.summary_events(L.file_summary(files))
     events.select("export_seq", F.col("event").alias("value")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("export_seq").text(f"{out}/log")
+    _step(started, "summary")
 
     # New patients, then the ledger rows, last.
     new_patients.write.mode("append").parquet(f"{out}/new_patients")
@@ -262,6 +277,10 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     return _report(spark, out, seq)
 
 
+def _step(started: float, label: str) -> None:
+    log.info("managed export: %s after %.1fs", label, time.perf_counter() - started)
+
+
 def _filters_column(request: ExportRequest, types: list[str]):
     mapping = F.create_map(*[x for t in types for x in (F.lit(t), F.array(*[F.lit(v) for v in _filter_texts(request, t)]).cast("array<string>"))])
     return F.coalesce(mapping[F.col("resource_type")], F.array().cast("array<string>")).alias("filters")

@@ -62,10 +62,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def checkpointed(df):
-    """``df`` written to the shared checkpoint folder, with its lineage cut.
+    """``df`` written as a Parquet table under the shared checkpoint folder and read back.
 
-    Loops (hydration rounds, page walks, graph closures) call this once per round so the plan
-    stays short and a lost executor recomputes at most one round.
+    Loops (hydration rounds, page walks, graph closures) call this once per round: the plan
+    stays short, a lost executor recomputes at most one round, and the table read back
+    carries its real size. (``Dataset.checkpoint`` keeps the size estimate of the plan it
+    replaces, and join estimates multiply, so a loop over checkpoints plans ever more slowly.)
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "round")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

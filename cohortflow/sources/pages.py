@@ -75,8 +75,11 @@ def follow_pages(pages: DataFrame, starts: DataFrame, max_steps: int = 100_000)
 
     frontier = checkpointed(visit(first.withColumn("step", F.lit(0))))
     walked = [frontier]
-    visited = frontier.select("start_url", "page_url")
     for _ in range(max_steps):
+        # Pages already visited by each chain: the union of the written steps so far.
+        visited = walked[0].select("start_url", "page_url")
+        for part in walked[1:]:
+            visited = visited.unionByName(part.select("start_url", "page_url"))
         nxt = frontier.filter((F.col("status") == OK) & F.col("next_url").isNotNull()).select(
             "start_url", (F.col("step") + 1).alias("step"), F.col("next_url").alias("page_url")
         ).join(visited, ["start_url", "page_url"], "left_anti")
@@ -84,7 +87,6 @@ def follow_pages(pages: DataFrame, starts: DataFrame, max_steps: int = 100_000)
         if frontier.isEmpty():
             break
         walked.append(frontier)
-        visited = checkpointed(visited.unionByName(frontier.select("start_url", "page_url")))
     else:
         raise RuntimeError(f"A search walk exceeded {max_steps} pages")
     out = walked[0]
