@@ -301,7 +301,8 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
             )
             found = found.unionByName(roles)
         found = _checkpoint(found.withColumn("origin", origin_of_task(F.col("task"))))
-        log.info("hydration round %d: %d rows added in %.1fs", round_no + 1, found.count(),
+        n_found = found.count()
+        log.info("hydration round %d: %d rows added in %.1fs", round_no + 1, n_found,
                  time.perf_counter() - round_start)
         outcome_parts.append(outcomes)
         if want_roles:
@@ -310,7 +311,7 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
             if to_search is not None:
                 searched_parts.append(to_search)
                 to_search = None
-        if found.isEmpty():
+        if n_found == 0:
             break
         added_parts.append(found)
         # Roles found again by the reverse search are not followed twice.
@@ -335,21 +336,23 @@ def closure_depths(starts: DataFrame, edges: DataFrame, max_rounds: int = 1000)
     """Breadth-first reach over ``edges (src, dst)`` from ``starts (node)``.
 
     Returns ``(node, depth)`` with the fewest hops from any start; cycles end because reached
-    nodes are removed from each new frontier.
+    nodes are removed from each new frontier. The edge table is written once; each round
+    writes only its new nodes.
     """
-    visited = _checkpoint(starts.select("node").distinct().withColumn("depth", F.lit(0)))
-    frontier = visited
+    edges = _checkpoint(edges.select(F.col("src").alias("node"), "dst").distinct())
+    parts = [_checkpoint(starts.select("node").distinct().withColumn("depth", F.lit(0)))]
+    frontier = parts[0]
     for depth in range(1, max_rounds + 1):
-        nxt = (
-            frontier.join(edges.withColumnRenamed("src", "node"), "node")
+        visited = _union(parts, None).select("node")
+        nxt = _checkpoint(
+            frontier.join(edges, "node")
             .select(F.col("dst").alias("node")).distinct()
-            .join(visited.select("node"), "node", "left_anti")
+            .join(visited, "node", "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        nxt = _checkpoint(nxt)
-        if nxt.isEmpty():
-            return visited
-        visited = _checkpoint(visited.unionByName(nxt))
+        if nxt.count() == 0:
+            return _union(parts, None)
+        parts.append(nxt)
         frontier = nxt
     raise RuntimeError(f"Closure did not end in {max_rounds} rounds")
 
@@ -357,20 +360,21 @@ def closure_depths(starts: DataFrame, edges: DataFrame, max_rounds: int = 1000)
 def ancestor_pairs(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """All ``(node, ancestor, depth)`` over ``edges (src, dst)`` (dst is the parent), with the
     fewest hops; a node on a cycle lists itself."""
-    first = edges.select(F.col("src").alias("node"), F.col("dst").alias("ancestor")).distinct()
-    visited = _checkpoint(first.withColumn("depth", F.lit(1)))
-    frontier = visited
+    edges = _checkpoint(edges.select(F.col("src").alias("ancestor"), "dst").distinct())
+    parts = [_checkpoint(edges.select(F.col("ancestor").alias("node"), F.col("dst").alias("ancestor"))
+                         .withColumn("depth", F.lit(1)))]
+    frontier = parts[0]
     for depth in range(2, max_rounds + 2):
-        nxt = (
-            frontier.join(edges.withColumnRenamed("src", "ancestor"), "ancestor")
+        visited = _union(parts, None).select("node", "ancestor")
+        nxt = _checkpoint(
+            frontier.join(edges, "ancestor")
             .select("node", F.col("dst").alias("ancestor")).distinct()
-            .join(visited.select("node", "ancestor"), ["node", "ancestor"], "left_anti")
+            .join(visited, ["node", "ancestor"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
-        nxt = _checkpoint(nxt)
-        if nxt.isEmpty():
-            return visited
-        visited = _checkpoint(visited.unionByName(nxt))
+        if nxt.count() == 0:
+            return _union(parts, None)
+        parts.append(nxt)
         frontier = nxt
     raise RuntimeError(f"Ancestor walk did not end in {max_rounds} rounds")
 

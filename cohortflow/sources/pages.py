@@ -84,7 +84,7 @@ def follow_pages(pages: DataFrame, starts: DataFrame, max_steps: int = 100_000)
             "start_url", (F.col("step") + 1).alias("step"), F.col("next_url").alias("page_url")
         ).join(visited, ["start_url", "page_url"], "left_anti")
         frontier = checkpointed(visit(nxt))
-        if frontier.isEmpty():
+        if frontier.count() == 0:
             break
         walked.append(frontier)
     else:
