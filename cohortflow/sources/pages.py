@@ -11,7 +11,9 @@ landed lines carry the url they were downloaded from (``source_url``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import fhir_lo, utc_instant
@@ -53,13 +55,16 @@ def unbundle(pages: DataFrame) -> DataFrame:
     )
 
 
-def follow_pages(pages: DataFrame, starts: DataFrame, max_steps: int = 100_000) -> DataFrame:
+def follow_pages(pages: DataFrame, starts: DataFrame, step_rounds: int = 32) -> DataFrame:
     """Walk each search from its first page along ``next`` links.
 
     ``starts`` has ``page_url``. Returns ``(start_url, step, page_url, status)``: ``ok`` for a
     Bundle, ``not_bundle`` or ``missing`` (the url is not landed); the walk stops at either, at a
-    page without a next link, or at a url already visited in the chain. Exceeding
-    ``max_steps`` raises instead of returning a partial walk.
+    page without a next link, or at a url already visited in the chain.
+
+    Chains are walked one step per round for ``step_rounds`` rounds; the searches still
+    unfinished then (very long ones) are walked whole by pointer doubling
+    (:func:`walk_by_doubling`), in a number of rounds logarithmic in the number of pages.
     """
     links = checkpointed(page_links(pages))
     first = starts.select(F.col("page_url").alias("start_url"), "page_url").distinct()
@@ -75,7 +80,7 @@ def follow_pages(pages: DataFrame, starts: DataFrame, max_steps: int = 100_000)
 
     frontier = checkpointed(visit(first.withColumn("step", F.lit(0))))
     walked = [frontier]
-    for _ in range(max_steps):
+    for _ in range(step_rounds):
         # Pages already visited by each chain: the union of the written steps so far.
         visited = walked[0].select("start_url", "page_url")
         for part in walked[1:]:
@@ -87,12 +92,102 @@ def follow_pages(pages: DataFrame, starts: DataFrame, max_steps: int = 100_000)
         if frontier.count() == 0:
             break
         walked.append(frontier)
-    else:
-        raise RuntimeError(f"A search walk exceeded {max_steps} pages")
     out = walked[0]
     for part in walked[1:]:
         out = out.unionByName(part)
-    return out.select("start_url", F.col("step").cast("int").alias("step"), "page_url", "status")
+    out = out.select("start_url", F.col("step").cast("int").alias("step"), "page_url", "status")
+    if frontier.count() == 0:
+        return out
+    unfinished = frontier.select("start_url").distinct()
+    done = out.join(unfinished, "start_url", "left_anti")
+    return done.unionByName(walk_by_doubling(links, unfinished.select(F.col("start_url").alias("page_url"))))
+
+
+def walk_by_doubling(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """The same walks as :func:`follow_pages`, in ``3 * ceil(log2(pages + 1))`` rounds.
+
+    Next links make each page point to at most one page, so a walk either ends at a page
+    where it must stop (missing, not a Bundle, no next link) or runs into a loop and stops
+    after the loop's last new page. With jump tables ``J_k(u)`` (the page ``2^k`` links ahead;
+    an end page points to itself) the job finds, for every page, the loop pages, each loop's
+    length, and the distance to the first loop page or end page; that gives every walk's
+    length, and each step ``i`` of a walk is reached by composing the jumps of ``i``'s bits.
+    """
+    nodes = (
+        links.select(F.col("page_url").alias("node"))
+        .unionByName(links.filter(F.col("next_url").isNotNull()).select(F.col("next_url").alias("node")))
+        .unionByName(starts.select(F.col("page_url").alias("node")))
+        .distinct()
+    )
+    base = checkpointed(
+        nodes.join(links.withColumnRenamed("page_url", "node"), "node", "left").select(
+            "node",
+            F.when(F.col("is_bundle").isNull(), F.lit(MISSING))
+            .when(F.col("is_bundle"), F.lit(OK)).otherwise(F.lit(NOT_BUNDLE)).alias("status"),
+            F.when(F.col("is_bundle") == F.lit(True), F.col("next_url")).alias("succ"),
+        )
+    )
+    n = base.count()
+    levels = max(1, math.ceil(math.log2(n + 1)))
+
+    # J_k with the smallest page of each window of 2^k pages (it names a loop once the
+    # window spans the whole loop).
+    jumps = [checkpointed(base.select(
+        "node", F.coalesce("succ", "node").alias("to"), F.col("node").alias("low")
+    ))]
+    for _ in range(levels):
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        jumps.append(checkpointed(a.join(b, F.col("a.to") == F.col("b.node")).select(
+            F.col("a.node").alias("node"), F.col("b.to").alias("to"),
+            F.least(F.col("a.low"), F.col("b.low")).alias("low"),
+        )))
+    far = jumps[-1]
+    ends = base.filter(F.col("succ").isNull()).select(F.col("node").alias("to"))
+    # Pages whose walk never ends land on a loop after 2^levels >= pages links; every loop
+    # page is such a landing point.
+    loop_pages = far.join(ends, "to", "left_anti").select(F.col("to").alias("node")).distinct()
+    loops = checkpointed(
+        loop_pages.join(far.select("node", F.col("low").alias("loop")), "node")
+        .withColumn("loop_len", F.count(F.lit(1)).over(Window.partitionBy("loop")))
+        .select("node", "loop_len")
+    )
+
+    # Distance to the first loop page or end page: ranking where loop pages stop too.
+    rank = checkpointed(
+        base.join(loops.select("node", F.lit(True).alias("on_loop")), "node", "left").select(
+            "node",
+            F.when(F.col("on_loop").isNull() & F.col("succ").isNotNull(), F.col("succ"))
+            .otherwise(F.col("node")).alias("to"),
+            F.when(F.col("on_loop").isNull() & F.col("succ").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("d"),
+        )
+    )
+    for _ in range(levels):
+        a, b = rank.alias("a"), rank.alias("b")
+        rank = checkpointed(a.join(b, F.col("a.to") == F.col("b.node")).select(
+            F.col("a.node").alias("node"), F.col("b.to").alias("to"),
+            (F.col("a.d") + F.col("b.d")).alias("d"),
+        ))
+    lengths = rank.join(loops.withColumnRenamed("node", "to"), "to", "left").select(
+        "node", (F.col("d") + F.coalesce(F.col("loop_len"), F.lit(1))).alias("length")
+    )
+
+    # Every step of every walk, then each step's page by composing jumps bit by bit.
+    steps = checkpointed(
+        starts.select(F.col("page_url").alias("node")).distinct().join(lengths, "node").select(
+            F.col("node").alias("start_url"),
+            F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("step"),
+            F.col("node").alias("cur"),
+        )
+    )
+    for k in range(levels):
+        j = jumps[k].select(F.col("node").alias("cur"), F.col("to").alias("next_cur"))
+        bit = F.shiftright(F.col("step"), k).bitwiseAND(1) == 1
+        steps = checkpointed(steps.join(j, "cur", "left").select(
+            "start_url", "step", F.when(bit, F.col("next_cur")).otherwise(F.col("cur")).alias("cur")
+        ))
+    return steps.join(base.select(F.col("node").alias("cur"), "status"), "cur").select(
+        "start_url", F.col("step").cast("int").alias("step"), F.col("cur").alias("page_url"), "status"
+    )
 
 
 def first_pages(pages: DataFrame) -> DataFrame:

@@ -36,3 +36,45 @@ def test_walks(spark):
     ]
     entries = sorted((r["page_url"], r["pos"], r["id"]) for r in P.unbundle(pages).collect())
     assert ("s1", 0, "a") in entries and len([e for e in entries if e[0] == "s1"]) == 1
+
+
+def _brute_force(pages, starts):
+    """Walks computed one page at a time in Python."""
+    out = []
+    for s in starts:
+        seen, url, step = set(), s, 0
+        while True:
+            page = pages.get(url)
+            status = "missing" if page is None else ("ok" if page[0] else "not_bundle")
+            out.append((s, step, url, status))
+            seen.add(url)
+            if status != "ok" or page[1] is None or page[1] in seen:
+                break
+            url, step = page[1], step + 1
+    return sorted(out)
+
+
+def test_long_walks_by_doubling_match_step_by_step(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up search pages: long chains, loops back to earlier pages, merges, dead ends.
+    urls = [f"q{i}" for i in range(120)]
+    pages = {}
+    for i, u in enumerate(urls):
+        kind = rng.random()
+        nxt = None if kind < 0.08 else (f"gone{i}" if kind < 0.12 else rng.choice(urls[max(0, i - 3): i + 6]))
+        pages[u] = (rng.random() > 0.05, nxt)
+    for i in range(60):  # one long chain with a loop at its end
+        pages[f"long{i}"] = (True, f"long{i + 1}" if i < 59 else "long40")
+    rows = [(u, json.dumps({"resourceType": "Bundle" if ok else "OperationOutcome",
+                            "link": [{"relation": "next", "url": n}] if n else []}))
+            for u, (ok, n) in pages.items()]
+    df = spark.createDataFrame(rows, "page_url string, body string")
+    starts = sorted(["long0", "q0", "q7", "q50", "q99", "nowhere"])
+    start_df = spark.createDataFrame([(s,) for s in starts], "page_url string")
+    want = _brute_force(pages, starts)
+    by_doubling = sorted(tuple(r) for r in P.follow_pages(df, start_df, step_rounds=0).collect())
+    mixed = sorted(tuple(r) for r in P.follow_pages(df, start_df, step_rounds=3).collect())
+    assert by_doubling == want
+    assert mixed == want
