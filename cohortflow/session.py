@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
 
 # Settings the jobs are written for. AQE re-plans joins from measured sizes, converts a
 # sort-merge join whose measured side is small into a broadcast, and splits skewed partitions
@@ -47,18 +47,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python-side file access in local mode."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the cluster names it (HDFS, object
-    stores or local disk)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether ``path`` holds data, on whatever file system the cluster names it (HDFS,
+    object stores or local disk): listing it as text fails when it does not exist."""
+    try:
+        spark.read.text(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def checkpointed(df):
