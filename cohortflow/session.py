@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 # Settings the jobs are written for. AQE re-plans joins from measured sizes, converts a
 # sort-merge join whose measured side is small into a broadcast, and splits skewed partitions
-# (one test patient may own a large share of all rows).
+# (one patient may own a large share of all rows).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
