@@ -186,7 +186,12 @@ def resolve_targets(keys: DataFrame, store: DataFrame, failures: DataFrame | Non
     """Add ``status`` to ``target_key`` rows: ``newly_done`` when the store holds the key,
     ``retry_error`` when a fetch of it failed temporarily, else ``fatal_error``; also ``found``."""
     held = store.select(F.col("ref").alias("target_key")).withColumn("found", F.lit(True))
-    out = keys.join(held, "target_key", "left")
+    return _key_statuses(keys.join(held, "target_key", "left"), failures)
+
+
+def _key_statuses(looked: DataFrame, failures: DataFrame | None) -> DataFrame:
+    """``status`` of keys whose ``found`` flag (true or null) comes from a store lookup."""
+    out = looked
     if failures is not None:
         out = out.join(
             failures.select(F.col("reference").alias("target_key"), F.col("retryable")),
@@ -212,10 +217,16 @@ def item_statuses(edges: DataFrame, store: DataFrame, failures: DataFrame | None
     partial aggregation instead of being sorted in one task.
     """
     items = edges.filter(F.col("target_key").isNotNull())
-    first = items.groupBy("target_key").agg(
-        F.min(F.struct("source_ref", "task", "pos")).alias("first")
-    )
-    resolved = resolve_targets(first, store, failures)
+    resolved = resolve_targets(first_mentions(items), store, failures)
+    return _item_statuses(items, resolved, held)
+
+
+def first_mentions(items: DataFrame) -> DataFrame:
+    """``(target_key, first)``: the lowest ``(source_ref, task, pos)`` naming each key."""
+    return items.groupBy("target_key").agg(F.min(F.struct("source_ref", "task", "pos")).alias("first"))
+
+
+def _item_statuses(items: DataFrame, resolved: DataFrame, held: DataFrame | None) -> DataFrame:
     if held is not None:
         resolved = resolved.join(
             held.select(F.col("ref").alias("target_key")).withColumn("held", F.lit(True)),
@@ -282,14 +293,21 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
         round_start = time.perf_counter()
         have = _union(have_parts, None).distinct()
         edges = reference_edges(frontier.filter(F.col("resource_type").isin(*rule_sources)), rules)
-        outcomes = _checkpoint(item_statuses(edges, store, failures, have))
-        first_task = (
-            outcomes.filter(F.col("status") == NEWLY_DONE)
-            .groupBy("target_key").agg(F.min("task").alias("task"))
+        items = edges.filter(F.col("target_key").isNotNull())
+        # The round's distinct keys meet the store once, bodies included: one scan of the
+        # target types per round serves both the statuses and the rows to add.
+        looked = _checkpoint(
+            first_mentions(items)
+            .join(have.select(F.col("ref").alias("target_key"), F.lit(True).alias("is_held")), "target_key", "left")
+            .join(store.select(F.col("ref").alias("target_key"), F.col("resource_type").alias("found_type"),
+                               "body", F.lit(True).alias("found")), "target_key", "left")
+        )
+        resolved = _key_statuses(looked.select("target_key", "first", "found"), failures)
+        outcomes = _checkpoint(_item_statuses(items, resolved, have))
+        found = looked.filter(F.col("found") & F.col("is_held").isNull()).select(
+            F.col("target_key").alias("ref"), F.col("found_type").alias("resource_type"), "body",
+            F.col("first.task").alias("task"),
         )
-        found = first_task.join(
-            store.select(F.col("ref").alias("target_key"), "resource_type", "body"), "target_key"
-        ).select(F.col("target_key").alias("ref"), "resource_type", "body", "task")
         if want_roles:
             practs = found.filter(F.col("resource_type") == "Practitioner").select("ref")
             if to_search is not None:
