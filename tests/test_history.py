@@ -124,3 +124,28 @@ def test_patient_changes(spark):
     assert got == [("2", "new"), ("3", "new")]
     got = sorted(tuple(r) for r in co.cohort_changes(second, third).collect())
     assert got == [("1", "deleted"), ("2", "merged"), ("2", "new"), ("4", "new")]
+
+
+def test_active_resources_keep_hydrated_rows_through_the_rule_graph(spark):
+    from cohortflow.operators.rules import producer_pairs
+
+    # Made-up archive: export 1 is full for Condition and Immunization; export 2 is full for
+    # Condition only, so export 1 stays active for Immunization alone.
+    contexts = _contexts(spark, [
+        (1, _context(["Condition", "Immunization"])),
+        (2, _context(["Condition"])),
+    ])
+    lines = spark.createDataFrame([
+        (1, "Condition", "c1", "export"),
+        (1, "Immunization", "i1", "export"),
+        (1, "Organization", "o1", "referenced"),     # Immunization can name an Organization
+        (1, "Medication", "m1", "referenced"),       # only requests and dispenses name Medications
+        (1, "PractitionerRole", "r1", "searched"),   # Immunization -> Practitioner -> roles
+        (2, "Condition", "c2", "export"),
+        (2, "Location", "l1", "referenced"),         # Condition -> Practitioner(Role) -> Location
+        (2, "Observation", "ob1", "members"),         # nothing exported in 2 produces Observations
+    ], "export_seq int, resource_type string, id string, origin string")
+    producers = spark.createDataFrame(producer_pairs(), "producer string, produced string")
+    active = H.active_exports(H.ledger(contexts))
+    got = sorted((r["export_seq"], r["id"]) for r in H.active_resources(lines, active, producers).collect())
+    assert got == [(1, "i1"), (1, "o1"), (1, "r1"), (2, "c2"), (2, "l1")]
