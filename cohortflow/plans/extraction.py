@@ -42,15 +42,16 @@ def record_number_slice(spark: SparkSession, root: str, since: str = "2000-01-01
     linked = ex.extract_cohort(recs, cohort, ["Patient", "Encounter", "MedicationRequest"])
     after = F.coalesce(flt.updated_instant() > utc_instant(since), F.lit(False))
     chosen = linked.filter((F.col("resource_type") == "Patient") | after)
-    exported = chosen.groupBy("resource_type").agg(F.count(F.lit(1)).alias("n")).select(
+    # One pre-aggregation serves both the counts and the named medications: its exchange is
+    # shared by the two branches, so the chosen records are scanned once.
+    med = typed_key(F.get_json_object("body", "$.medicationReference.reference"), "Medication")
+    per_key = chosen.groupBy(
+        "resource_type", F.when(F.col("resource_type") == "MedicationRequest", med).alias("ref")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    exported = per_key.groupBy("resource_type").agg(F.sum("n").cast("long").alias("n")).select(
         "resource_type", F.lit("export").alias("origin"), "n"
     )
-    meds = (
-        chosen.filter(F.col("resource_type") == "MedicationRequest")
-        .select(typed_key(F.get_json_object("body", "$.medicationReference.reference"), "Medication").alias("ref"))
-        .filter(F.col("ref").isNotNull())
-        .distinct()
-    )
+    meds = per_key.filter(F.col("ref").isNotNull()).select("ref").distinct()
     held = recs.filter(F.col("resource_type") == "Medication").select("ref", F.lit(True).alias("held"))
     named = meds.join(held, "ref", "left").groupBy(
         F.when(F.col("held").isNotNull(), F.lit("referenced")).otherwise(F.lit("dangling")).alias("origin")
