@@ -11,10 +11,11 @@ landed table or :func:`read_ndjson_folder` over real files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.fhir import HYDRATED_ORIGINS
+from cohortflow.session import path_exists
 
 # Fields every resource line is parsed for. Jobs add their own fields through `extra`.
 HEADER_FIELDS = "resourceType string, id string"
@@ -99,7 +100,11 @@ def read_ndjson_folder(spark: SparkSession, root: str) -> DataFrame:
     task and its lines are numbered within that task.
     """
     base = root.rstrip("/")
-    paths = [f"{base}/[0-9]*.*/*.ndjson*", f"{base}/[0-9]*.*/*/*.ndjson*"]
+    globs = [f"{base}/[0-9]*.*/*.ndjson*", f"{base}/[0-9]*.*/*/*.ndjson*"]
+    # An archive may have no error/ or deleted/ folders at all.
+    paths = [g for g in globs if path_exists(spark, g)]
+    if not paths:
+        raise FileNotFoundError(f"No export folders with NDJSON files under {root}")
     raw = (
         spark.read.option("recursiveFileLookup", "false").text(paths)
         .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("abs_path"))
@@ -109,8 +114,6 @@ def read_ndjson_folder(spark: SparkSession, root: str) -> DataFrame:
     with_rel = raw.withColumn("file_path", rel)
     # Lines keep their order within a file: number them by position inside the file's task.
     numbered = with_rel.withColumn("_mid", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-
     w = Window.partitionBy("file_path").orderBy("_mid")
     return numbered.select(
         F.regexp_extract("file_path", r"^([0-9]+)\.", 1).cast("int").alias("export_seq"),
