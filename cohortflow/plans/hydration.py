@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.fhir import NEWLY_DONE
 from cohortflow.functions.refs import typed_key
 from cohortflow.operators import hydrate as H
-from cohortflow.operators.rules import RULES, Rule, rules_for
+from cohortflow.operators.rules import Rule, rules_for
 from cohortflow.plans.common import failures, records, resource_lines
 from cohortflow.session import scratch_path
 from cohortflow.sources import sinks
