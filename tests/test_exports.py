@@ -53,3 +53,25 @@ def test_resume_with_other_filters_fails(spark, sf0001, tmp_path):
     other = dataclasses.replace(request, filters={"Condition": [{"category": ["problem-list-item"]}]})
     with pytest.raises(ValueError, match="other filters"):
         exports.managed_export(spark, sf0001, other, out)
+
+
+def test_hydrating_an_export_folder_reaches_a_fixpoint(spark, sf0001, tmp_path):
+    from cohortflow.operators import hydrate as Hy
+    from cohortflow.operators.rules import RULES
+    from cohortflow.plans.common import records, resource_lines
+
+    out = str(tmp_path / "hydrated")
+    stats = {(r["task"], r["status"]): r["items"] for r in exports.hydrate_export_folder(spark, sf0001, out=out).collect()}
+    assert {t for t, _ in stats} >= {"doc-inline", "dxr-inline", "medreq-med", "enc-loc", "pat-org"}
+    added = spark.read.text(f"{out}/added")
+    assert added.groupBy("value", "origin").count().filter("count > 1").count() == 0
+    # Running the rules again over the export plus everything added finds nothing new.
+    lines = resource_lines(spark, sf0001).filter(F.col("export_seq") == 6)
+    sources = lines.select(F.concat_ws("/", "resource_type", "id").alias("ref"), "resource_type",
+                           F.col("line").alias("body")).unionByName(
+        added.select(F.concat_ws("/", "resource_type", F.get_json_object("value", "$.id")).alias("ref"),
+                     "resource_type", F.col("value").alias("body")))
+    searched = added.filter(F.col("resource_type") == "Practitioner").select(
+        F.concat_ws("/", "resource_type", F.get_json_object("value", "$.id")).alias("ref"))
+    again, _ = Hy.hydrate(sources, records(spark, sf0001), RULES, reverse=False, searched=searched)
+    assert again.count() == 0
