@@ -7,6 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The most common words of each language.
+STOP_WORDS = {
+    "en": "the of and to in a is that for it was on with as be by at this are from or an not which have",
+    "de": "der die und das den von zu mit sich des auf für ist im dem nicht ein eine als auch es werden aus",
+    "fr": "le la les et des en un une du que est pour qui dans par sur au pas plus avec ce il sont",
+    "es": "el los las y de se del con por una su para es al lo como más pero sus o",
+}
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -55,3 +64,15 @@ def text_slices(batch, column: str, size: int = 4 << 20):
 def sha256_of_list(values: Column) -> Column:
     """Lowercase hex SHA-256 of an array of strings joined by commas."""
     return F.sha2(F.array_join(values, ","), 256)
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with the value computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running_sums(values: Column) -> Column:
+    """Inclusive prefix sums of an array of numbers, in as many passes as its size has bits."""
+    steps = F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(values)))), lambda s: F.pow(F.lit(2), s).cast("int"))
+    return F.aggregate(steps, values, lambda sums, step: F.transform(
+        sums, lambda v, i: v + F.when(i >= step, F.get(sums, i - step)).otherwise(0)))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import table
+from cohortflow.llm.common import let, running_sums, table
 from cohortflow.session import checkpointed
 
 # Matching starts where a run of the first character class starts, or where the last match
@@ -38,18 +38,6 @@ SPANS = "array<struct<kind:int,start:int,end:int,value:string,before:string>>"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
-def let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
-def running_sums(values: Column) -> Column:
-    """Inclusive prefix sums of an array of numbers, in as many passes as its size has bits."""
-    steps = F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(values)))), lambda s: F.pow(F.lit(2), s).cast("int"))
-    return F.aggregate(steps, values, lambda sums, step: F.transform(
-        sums, lambda v, i: v + F.when(i >= step, F.get(sums, i - step)).otherwise(0)))
-
-
 def luhn(digits: Column) -> Column:
     """Whether a string of digits ends in the right check digit."""
     def add(total, i):

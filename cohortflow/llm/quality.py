@@ -155,6 +155,12 @@ def judge(docs: DataFrame, rules=RULES, text: str = "text", measures: bool = Fal
     return map_arrow(old, run, T.StructType([*old.schema.fields, *added]))
 
 
+def keep_good(docs: DataFrame, rules=RULES, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that no rule rejects, with all their columns."""
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(text).alias("_text"))
+    return judge(whole, rules, "_text").filter("kept").select("_doc.*")
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """The measures and the verdict of every document."""
     docs = table(spark, root, "documents").select("doc_id", "text")
