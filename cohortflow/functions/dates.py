@@ -23,6 +23,7 @@ _MONTH = r"^\d{4}-\d{2}$"
 _DAY = r"^\d{4}-\d{2}-\d{2}$"
 _TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?"
 _ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_HOUR_ZONE = r"[+-]\d{2}$"
 
 # Zone assumed for a date or time without one: the earliest on Earth.
 EARLIEST_ZONE = "+14:00"
@@ -41,6 +42,7 @@ def fhir_lo(text: Column | str) -> Column:
         .when(t.rlike(_DAY), F.concat(t, F.lit("T00:00:00" + EARLIEST_ZONE)))
         .when(t.rlike(_TIME + "$"), F.concat(t, F.lit(EARLIEST_ZONE)))
         .when(t.rlike(_TIME + _ZONE), t)
+        .when(t.rlike(_TIME + _HOUR_ZONE), F.concat(t, F.lit(":00")))
     )
     return iso.try_cast("timestamp")
 

@@ -93,7 +93,7 @@ def replaces_links(patient_rows: DataFrame, json_col: str = "body") -> DataFrame
     other = F.col("l.other.reference")
     return (
         links.filter((F.col("l.type") == "replaces") & other.startswith("Patient/"))
-        .select("patient_id", F.substring(strip_history(other), 9, 1 << 20).alias("replaced_id"))
+        .select("patient_id", F.regexp_extract(strip_history(other), "^Patient/(.*)$", 1).alias("replaced_id"))
         .distinct()
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import utc_instant
+from cohortflow.functions.dates import fhir_hi
 from cohortflow.operators import filters as flt
 from cohortflow.sources.records import linked_records
 
@@ -58,17 +59,22 @@ def extract_with_backfill(records: DataFrame, new_patients: DataFrame, since: st
     )
 
 
-def extract_incremental(linked: DataFrame, cutoffs: DataFrame, owed: DataFrame | None = None) -> DataFrame:
+def extract_incremental(linked: DataFrame, cutoffs: DataFrame, owed: DataFrame | None = None,
+                        mode: str = "updated") -> DataFrame:
     """Per-type incremental rows: updated strictly after the type's cutoff, or owed to their
     patient.
 
     ``linked`` has ``resource_type``, ``patient_id`` and ``body``; ``cutoffs`` is
     ``(resource_type, cutoff timestamp)`` with a null cutoff meaning all history (a type absent
     from it keeps all history too). ``owed`` is ``(resource_type, patient_id)`` of patients
-    still owed their history for that type. Adds ``backfill``: kept only because owed.
+    still owed their history for that type. With ``mode`` ``created`` the type's creation date
+    counts, and types without one come whole. Adds ``backfill``: kept only because owed.
     The cutoff table has one row per resource type, so it is broadcast.
     """
-    rows = linked.withColumn("updated_at", flt.updated_instant()).join(
+    if mode == "created":
+        cutoffs = cutoffs.withColumn("cutoff", F.when(flt.has_creation_search(F.col("resource_type")), F.col("cutoff")))
+    changed = flt.updated_instant() if mode == "updated" else fhir_hi(flt.creation_field_text())
+    rows = linked.withColumn("updated_at", changed).join(
         F.broadcast(cutoffs.select("resource_type", "cutoff")), "resource_type", "left"
     )
     if owed is not None:

@@ -42,6 +42,18 @@ _CODED = {
     "severity": "severity",
     "type": "type",
 }
+_PRESENCE = {"_id": "id", "identifier": "identifier", "patient": "patient", "subject": "subject",
+             "encounter": "encounter", "practitioner": "practitioner"}
+# What the search parameter ``date`` reads where that isn't the creation field.
+_DATE_ELEMENTS = {
+    "Observation": "effectiveDateTime",
+    "DiagnosticReport": "effectiveDateTime",
+    "Encounter": "period.start",
+    "EpisodeOfCare": "period.start",
+    "Procedure": "performedDateTime",
+    "Immunization": "occurrenceDateTime",
+    "AllergyIntolerance": "recordedDate",
+}
 _CREATION_SEARCH = {
     search: field for rtype, (field, search) in CREATION_FIELDS.items() if search is not None
 }
@@ -72,13 +84,11 @@ def _date_match(text: Column, value: str) -> Column:
 def _date_element(rtype: str, param: str) -> str:
     if param == "_lastUpdated":
         return "meta.lastUpdated"
-    if rtype == "Observation" and param == "date":
-        return "effectiveDateTime"
+    if param == "date" and rtype in _DATE_ELEMENTS:
+        return _DATE_ELEMENTS[rtype]
     field, search = CREATION_FIELDS.get(rtype, (None, None))
     if search == param:
         return field
-    if param in _CREATION_SEARCH:
-        return _CREATION_SEARCH[param]
     raise ValueError(f"Date parameter {param!r} is not defined for {rtype}")
 
 
@@ -87,7 +97,9 @@ def term_predicate(rtype: str, param: str, values: Sequence[str], json_col: str
     body = F.col(json_col)
     if param.endswith(":missing"):
         name = param[: -len(":missing")]
-        element = _CODED.get(name) or _SCALARS.get(name) or name
+        element = _CODED.get(name) or _SCALARS.get(name) or _PRESENCE.get(name)
+        if element is None:
+            element = _date_element(rtype, name)
         present = field_text(body, element).isNotNull()
         wanted = [v.lower() == "true" for v in values]
         return F.lit(False) if not wanted else (~present if all(wanted) else present if not any(wanted) else F.lit(True))

@@ -19,6 +19,7 @@ import functools
 import logging
 import time
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -258,7 +259,7 @@ def reverse_roles(practitioner_keys: DataFrame, store: DataFrame) -> DataFrame:
 
 def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
             held: DataFrame | None = None, failures: DataFrame | None = None,
-            reverse: bool = True, searched: DataFrame | None = None, max_rounds: int = 64,
+            reverse: bool = True, searched: DataFrame | None = None,
             json_col: str = "body"):
     """Follow the rules from ``sources`` to a fixpoint.
 
@@ -270,7 +271,7 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
 
     Returns ``(added, outcomes)``: ``added`` holds each newly found store row once per origin
     with the ``task`` that first reached it; ``outcomes`` holds one row per reference with its
-    status. Exceeding ``max_rounds`` raises instead of returning a partial result.
+    status. The rounds end when one adds nothing: keys held are never added again.
     """
     src = sources.select("ref", "resource_type", F.col(json_col).alias("body"))
     # Only the rules' target types can be added: on a store partitioned by type the scan of
@@ -289,7 +290,7 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
     to_search = have_parts[0].filter(F.col("ref").startswith("Practitioner/"))
     frontier = src
     added_parts, outcome_parts = [], []
-    for round_no in range(max_rounds):
+    for round_no in count():
         round_start = time.perf_counter()
         have = _union(have_parts, None).distinct()
         edges = reference_edges(frontier.filter(F.col("resource_type").isin(*rule_sources)), rules)
@@ -335,8 +336,6 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
         # Roles found again by the reverse search are not followed twice.
         frontier = found.join(have, "ref", "left_anti").select("ref", "resource_type", "body")
         have_parts.append(found.select("ref"))
-    else:
-        raise RuntimeError(f"Hydration did not reach a fixpoint in {max_rounds} rounds")
     added = _union(added_parts, found)
     return added, _union(outcome_parts, None)
 
@@ -350,7 +349,7 @@ def _union(parts, empty):
     return out
 
 
-def closure_depths(starts: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def closure_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first reach over ``edges (src, dst)`` from ``starts (node)``.
 
     Returns ``(node, depth)`` with the fewest hops from any start; cycles end because reached
@@ -360,7 +359,7 @@ def closure_depths(starts: DataFrame, edges: DataFrame, max_rounds: int = 1000)
     edges = _checkpoint(edges.select(F.col("src").alias("node"), "dst").distinct())
     parts = [_checkpoint(starts.select("node").distinct().withColumn("depth", F.lit(0)))]
     frontier = parts[0]
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         visited = _union(parts, None).select("node")
         nxt = _checkpoint(
             frontier.join(edges, "node")
@@ -372,17 +371,16 @@ def closure_depths(starts: DataFrame, edges: DataFrame, max_rounds: int = 1000)
             return _union(parts, None)
         parts.append(nxt)
         frontier = nxt
-    raise RuntimeError(f"Closure did not end in {max_rounds} rounds")
 
 
-def ancestor_pairs(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def ancestor_pairs(edges: DataFrame) -> DataFrame:
     """All ``(node, ancestor, depth)`` over ``edges (src, dst)`` (dst is the parent), with the
     fewest hops; a node on a cycle lists itself."""
     edges = _checkpoint(edges.select(F.col("src").alias("ancestor"), "dst").distinct())
     parts = [_checkpoint(edges.select(F.col("ancestor").alias("node"), F.col("dst").alias("ancestor"))
                          .withColumn("depth", F.lit(1)))]
     frontier = parts[0]
-    for depth in range(2, max_rounds + 2):
+    for depth in count(2):
         visited = _union(parts, None).select("node", "ancestor")
         nxt = _checkpoint(
             frontier.join(edges, "ancestor")
@@ -394,7 +392,6 @@ def ancestor_pairs(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             return _union(parts, None)
         parts.append(nxt)
         frontier = nxt
-    raise RuntimeError(f"Ancestor walk did not end in {max_rounds} rounds")
 
 
 def same_type_edges(rows: DataFrame, element: str, target_type: str) -> DataFrame:

@@ -4,17 +4,19 @@ existing export folder.
 A managed export writes into an output folder of its own::
 
     out/resources/export_seq=N/resource_type=T/origin=O/   gzipped NDJSON records
-    out/tombstones/export_seq=N/                           deletion Bundles
+    out/tombstones/export_seq=N/resource_type=T/           deletion Bundles
     out/log/export_seq=N/                                  bulk-style log events
-    out/new_patients/                                      (export_seq, patient_id)
+    out/new_patients/export_seq=N/                         patients first seen
+    out/requests/                                          what each run was asked for
     out/ledger/                                            one row per export and finished type
 
 The steps are DataFrame jobs: cutoffs from the ledger, the cohort, patient changes, one
 extraction join, watermarks, the hydration loop, note inlining, tombstones and the summary.
 The ledger rows are appended last, so readers that trust the ledger never see a half-written
-export. Each type is marked done only when its rows are written; a rerun of the same request
-into the same folder skips finished types and rewrites the partitions of unfinished ones.
-Resuming with other filters or another since setting fails.
+export. Each type is marked done only when its rows are written. A run continues the newest
+export of its nickname if that is unfinished or was started at the same instant: it skips
+finished types, writes the others again from the start and adds to the hydrated records. Otherwise
+it is a new export. Continuing with other filters, another cohort or since setting fails.
 
 The driver only reads the ledger (bounded by exports x resource types) and the per-type
 cutoffs; records never leave the executors.
@@ -22,15 +24,16 @@ cutoffs; records never leave the executors.
 
 from __future__ import annotations
 
+import json
 import logging
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.fhir import resolve_types
+from cohortflow.fhir import CREATION_FIELDS, resolve_types
 from cohortflow.operators import attachments as A
 from cohortflow.operators import cohorts as co
 from cohortflow.operators import extract as ex
@@ -53,6 +56,10 @@ LEDGER_SCHEMA = (
     "export_seq int, folder string, nickname string, resource_type string, filters array<string>, "
     "since string, since_mode string, is_full boolean, done_text string, done_at timestamp, complete boolean"
 )
+REQUEST_SCHEMA = (
+    "export_seq int, nickname string, started_at string, settings string, types array<string>, "
+    "filters array<array<string>>"
+)
 
 
 @dataclass(frozen=True)
@@ -62,7 +69,8 @@ class ExportRequest:
     ``since`` is ``None`` for a full export, ``"auto"`` for per-type cutoffs from matching
     earlier exports, or an instant. ``group_suffix`` picks the Groups whose id ends with it;
     ``None`` exports every Patient. Observations without a user filter keep the default
-    categories.
+    categories. ``since_mode`` compares the cutoffs with ``updated`` or ``created`` dates; ``auto``
+    takes the one that the source can search.
     """
 
     nickname: str
@@ -85,26 +93,42 @@ def _own_ledger(spark: SparkSession, out: str) -> DataFrame | None:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
+def _settings(request: ExportRequest) -> str:
+    """What must not change while an export is unfinished, as text."""
+    return json.dumps([request.since, request.since_mode, request.group_suffix])
+
+
 def _resume_point(spark: SparkSession, archive_ledger: DataFrame, own: DataFrame | None,
-                  request: ExportRequest, types: list[str]) -> tuple[int, set[str]]:
-    """The export number and the types already finished by an earlier run of this request."""
-    if own is not None:
-        mine = own.filter(F.col("nickname") == request.nickname).collect()
-        if mine:
-            seq = mine[0]["export_seq"]
-            for row in mine:
-                t = row["resource_type"]
-                if t in types and list(row["filters"]) != _filter_texts(request, t):
+                  request: ExportRequest, types: list[str], out: str) -> tuple[int, set[str]]:
+    """The export number and the types already finished, noting what this run was asked for.
+
+    The requests and the ledger have a row per export and type at most.
+    """
+    path = f"{out}/requests"
+    asked = spark.read.schema(REQUEST_SCHEMA).parquet(path).collect() if path_exists(spark, path) else []
+    finished = own.collect() if own is not None else []
+    mine = [a for a in asked if a["nickname"] == request.nickname]
+    seq, done, known = None, set(), {}
+    if mine:
+        last = max(a["export_seq"] for a in mine)
+        runs = [a for a in mine if a["export_seq"] == last]
+        known = {t: list(f) for a in runs for t, f in zip(a["types"], a["filters"])}
+        done = {row["resource_type"] for row in finished if row["export_seq"] == last}
+        if known.keys() - done or any(a["started_at"] == request.started_at for a in runs):
+            seq = last
+            for t in known.keys() & set(types):
+                if known[t] != _filter_texts(request, t):
                     raise ValueError(f"Export {request.nickname!r} was started with other filters for {t}")
-                wanted_mode = None if request.since is None else request.since_mode
-                if row["since_mode"] != wanted_mode:
-                    raise ValueError(f"Export {request.nickname!r} was started with another since setting")
-            return seq, {row["resource_type"] for row in mine}
-    seqs = archive_ledger.select("export_seq")
-    if own is not None:
-        seqs = seqs.unionByName(own.select("export_seq"))
-    last = seqs.agg(F.max("export_seq")).first()[0]
-    return (last or 0) + 1, set()
+            if any(a["settings"] != _settings(request) for a in runs):
+                raise ValueError(f"Export {request.nickname!r} was started with another since setting or cohort")
+    if seq is None:
+        last = archive_ledger.agg(F.max("export_seq")).first()[0]
+        seq, done, known = max([last or 0, *(a["export_seq"] for a in asked)]) + 1, set(), {}
+    new = [t for t in types if t not in known]
+    if new:
+        row = (seq, request.nickname, request.started_at, _settings(request), new, [_filter_texts(request, t) for t in new])
+        spark.createDataFrame([row], REQUEST_SCHEMA).write.mode("append").parquet(path)
+    return seq, done
 
 
 def _cutoffs(spark: SparkSession, ledger_rows: DataFrame, request: ExportRequest,
@@ -119,7 +143,10 @@ def _cutoffs(spark: SparkSession, ledger_rows: DataFrame, request: ExportRequest
         rows = [(r["resource_type"], r["cutoff"]) for r in found.collect()]
     else:
         rows = [(t, request.since) for t in types]
-    rows = [(t, None if t == "Patient" else c) for t, c in rows]
+    undated = {"Patient"}
+    if request.since_mode == "created":
+        undated |= {t for t in types if CREATION_FIELDS.get(t, (None, None))[1] is None}
+    rows = [(t, None if t in undated else c) for t, c in rows]
     return spark.createDataFrame(rows, "resource_type string, cutoff_text string").withColumn(
         "cutoff", F.col("cutoff_text").try_cast("timestamp")
     )
@@ -153,10 +180,12 @@ def _own_lines(spark: SparkSession, out: str) -> DataFrame | None:
     )
 
 
-def managed_export(spark: SparkSession, root: str, request: ExportRequest, out: str) -> DataFrame:
+def managed_export(spark: SparkSession, root: str, request: ExportRequest, out: str,
+                   cohort: DataFrame | None = None) -> DataFrame:
     """Run one managed export of the landed source at ``root`` into ``out``.
 
-    Returns the rows written by type and origin, with each type's watermark.
+    ``cohort`` (``patient_id``) names the patients, as from a roster, record numbers or an earlier
+    export; without it the request's Groups do. Returns the rows written by type and origin, with each type's watermark.
     """
     out = out.rstrip("/")
     started = time.perf_counter()
@@ -165,11 +194,14 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     archive_ledger = H.ledger(contexts)
     own = _own_ledger(spark, out)
     ledger_all = archive_ledger if own is None else archive_ledger.unionByName(own)
-    declared = caps.declared_types(T.read_table(spark, root, T.SERVER_CAPABILITIES))
+    statements = T.read_table(spark, root, T.SERVER_CAPABILITIES)
+    declared = caps.declared_types(statements)
+    if request.since_mode == "auto":
+        request = replace(request, since_mode=caps.capability_table(statements).agg(F.max("since_mode_auto")).first()[0])
     wanted = [r["resource_type"] for r in
               flt.select_types(spark.createDataFrame([(t,) for t in resolve_types(request.types)], "resource_type string"),
                                request.types, declared).collect()]
-    seq, done = _resume_point(spark, archive_ledger, own, request, wanted)
+    seq, done = _resume_point(spark, archive_ledger, own, request, wanted, out)
     _step(started, "resume point")
     todo = [t for t in wanted if t not in done]
     if not todo:
@@ -177,11 +209,16 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
 
     # Cutoffs, cohort and patient changes.
     cutoffs = _cutoffs(spark, ledger_all, request, todo)
-    cohort = checkpointed(_cohort(recs, request))
+    cohort = checkpointed(_cohort(recs, request) if cohort is None else cohort.select("patient_id").distinct())
     _step(started, "cutoffs and cohort")
     archive = resource_lines(spark, root).select("export_seq", "resource_type", "id", "line", "origin")
     own_lines = _own_lines(spark, out)
+    earlier = None
     if own_lines is not None:
+        # What this export holds already: its finished types, and hydrated records of any type.
+        earlier = own_lines.filter((F.col("export_seq") == seq) & (
+            (F.col("origin") != "export") | F.col("resource_type").isin(*done))).select(
+            F.concat_ws("/", "resource_type", "id").alias("ref"), "resource_type", F.col("line").alias("body"), "origin")
         archive = archive.unionByName(own_lines.filter(F.col("export_seq") != seq))
     current_patients = co.patients(recs).join(cohort, "patient_id", "left_semi").select(
         "resource_type", F.col("patient_id").alias("id"), F.col("body").alias("line")
@@ -192,7 +229,9 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     ).distinct()
     flagged = T.read_table(spark, root, T.EXPORT_NEW_PATIENTS).select("export_seq", "patient_id")
     if path_exists(spark, f"{out}/new_patients"):
-        flagged = flagged.unionByName(spark.read.parquet(f"{out}/new_patients").select("export_seq", "patient_id"))
+        flagged = flagged.unionByName(
+            spark.read.schema("patient_id string, export_seq int").parquet(f"{out}/new_patients")
+            .select("export_seq", "patient_id"))
     owed = H.pending_backfill(ledger_all, flagged.unionByName(new_patients), todo, request.since_mode)
     _step(started, "changes")
 
@@ -205,7 +244,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     linked = ex.with_patient_link(chosen).filter(F.col("patient_id").isNotNull())
     linked = linked.join(cohort, "patient_id", "left_semi")
     extracted = checkpointed(
-        ex.extract_incremental(linked, cutoffs, owed).select("ref", "resource_type", "body", "patient_id")
+        ex.extract_incremental(linked, cutoffs, owed, request.since_mode).select("ref", "resource_type", "body", "patient_id")
     )
     _step(started, "extraction")
 
@@ -216,15 +255,18 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     # Hydration to a fixpoint, then note inlining.
     written = extracted.select("ref", "resource_type", "body", F.lit("export").alias("origin"))
     if request.hydrate:
-        added, _ = Hy.hydrate(extracted, recs, RULES, failures=failures(spark, root))
+        added, _ = Hy.hydrate(
+            extracted, recs, RULES, held=earlier, failures=failures(spark, root),
+            # Hydrated records are only written whole, so roles were searched for all of these.
+            searched=None if earlier is None else earlier.filter("resource_type = 'Practitioner'").select("ref"))
         _step(started, "references followed")
         written = written.unionByName(added.select("ref", "resource_type", "body", "origin"))
         notes = written.filter(F.col("resource_type").isin(*A.NOTE_TYPES))
         resolved = A.resolve(A.classify(A.attachment_rows(notes)), blobs(spark, root), failures(spark, root))
-        inlined = A.inline(notes, resolved).filter("changed").select("ref", "body")
-        written = written.join(inlined.withColumnRenamed("body", "inlined"), "ref", "left").select(
-            "ref", "resource_type", F.coalesce("inlined", "body").alias("body"), "origin"
-        )
+        written = written.filter(~F.col("resource_type").isin(*A.NOTE_TYPES)).unionByName(
+            A.inline(notes, resolved).drop("changed"))
+    if earlier is not None:
+        written = written.unionByName(earlier.filter("origin <> 'export'"))
     written = checkpointed(written.withColumn("export_seq", F.lit(seq)))
     _step(started, "hydration and inlining")
     (
@@ -251,15 +293,17 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     new_rows = checkpointed(new_rows)
     _step(started, "watermarks")
 
-    # Tombstones for types written in full.
+    # Tombstones for the types that this run wrote in full.
     all_lines = archive.select("export_seq", "resource_type", "id").unionByName(
         written.select("export_seq", "resource_type", F.get_json_object("body", "$.id").alias("id"))
     )
-    tombs = H.deleted_resources(all_lines, ledger_all.select(*new_rows.columns).unionByName(new_rows), seq)
-    sinks.write_tombstones(
-        tombs.select(F.lit(seq).alias("export_seq"), F.concat_ws("/", "resource_type", "id").alias("url")),
-        f"{out}/tombstones",
-    )
+    tombs = H.deleted_resources(all_lines, ledger_all.select(*new_rows.columns).filter(
+        F.col("export_seq") != seq).unionByName(new_rows), seq)
+    tombs.select(
+        F.lit(seq).alias("export_seq"), "resource_type", F.concat_ws("/", "resource_type", "id").alias("url")
+    ).distinct().select("export_seq", "resource_type", sinks.tombstone_bundle().alias("value")).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_seq", "resource_type").text(
+        f"{out}/tombstones")
     _step(started, "tombstones")
 
     # Summary log of the files just written.
@@ -272,7 +316,8 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     _step(started, "summary")
 
     # New patients, then the ledger rows, last.
-    new_patients.write.mode("append").parquet(f"{out}/new_patients")
+    new_patients.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "export_seq").parquet(f"{out}/new_patients")
     new_rows.select(*[c.split(" ")[0] for c in LEDGER_SCHEMA.split(", ")]).write.mode("append").parquet(f"{out}/ledger")
     return _report(spark, out, seq)
 

@@ -101,10 +101,11 @@ def recrawl_previous_cohort(spark: SparkSession, root: str, export_seq: int = 6,
 
 
 def roster_cohort(recs: DataFrame, lines: DataFrame, system: str = RECORD_NUMBER_SYSTEM) -> DataFrame:
-    """Patients named by a text roster id or by a CSV record number."""
+    """Patients named by a text roster id or by a CSV record number, whether its column is headed
+    ``MRN`` or ``id``."""
     pts = co.patients(recs).select("patient_id")
     by_id = pts.join(ro.roster_ids(lines).select(F.col("value").alias("patient_id")), "patient_id", "left_semi")
-    by_mrn = co.cohort_by_identifier(recs, ro.roster_cells(lines, prefer=("mrn",)), system).select("patient_id")
+    by_mrn = co.cohort_by_identifier(recs, ro.roster_cells(lines, prefer=("mrn", "id")), system).select("patient_id")
     return by_id.unionByName(by_mrn).distinct()
 
 

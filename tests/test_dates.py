@@ -21,6 +21,7 @@ LO_CASES = [
     ("2020-01", utc(2019, 12, 31, 10, 0)),
     ("2020-01-01", utc(2019, 12, 31, 10, 0)),
     ("2020-01-01T10:00:60-10:00", utc(2020, 1, 1, 20, 0, 59)),
+    ("2020-01-01T10:00:60-10", utc(2020, 1, 1, 20, 0, 59)),
     ("2020-01-01T10:00:00Z", utc(2020, 1, 1, 10, 0)),
     ("2020-01-01T10:00:00", utc(2019, 12, 31, 20, 0)),
     ("2020-01-01T00:00:00+14:00", utc(2019, 12, 31, 10, 0)),

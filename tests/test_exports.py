@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import json
 import os
 
 import pytest
@@ -75,3 +76,74 @@ def test_hydrating_an_export_folder_reaches_a_fixpoint(spark, sf0001, tmp_path):
         F.concat_ws("/", "resource_type", F.get_json_object("value", "$.id")).alias("ref"))
     again, _ = Hy.hydrate(sources, records(spark, sf0001), RULES, reverse=False, searched=searched)
     assert again.count() == 0
+
+
+SMALL = dataclasses.replace(exports.FULL_REQUEST, types=["Patient", "Encounter"])
+
+
+def _rows(spark, out, seq=None):
+    rows = spark.read.text(f"{out}/resources")
+    return sorted((r["resource_type"], r["origin"], r["value"]) for r in rows.collect() if seq in (None, r["export_seq"]))
+
+
+def _texts(spark, path):
+    return sorted(r["value"] for r in spark.read.text(path).collect()) if os.path.isdir(path) else []
+
+
+def test_adding_a_type_keeps_hydrated_rows_and_deletes_nothing_live(spark, sf0001, tmp_path):
+    out = str(tmp_path / "exports")
+    exports.managed_export(spark, sf0001, SMALL, out)
+    before, gone = _rows(spark, out), _texts(spark, f"{out}/tombstones")
+    more = dataclasses.replace(SMALL, types=["Patient", "Encounter", "Condition"])
+    exports.managed_export(spark, sf0001, more, out)
+    after = _rows(spark, out)
+    assert set(before) < set(after) and len(set(after)) == len(after)
+    live = {f"{json.loads(v)['resourceType']}/{json.loads(v)['id']}" for _, _, v in after}
+    deleted = [e["request"]["url"] for b in _texts(spark, f"{out}/tombstones") for e in json.loads(b)["entry"]]
+    assert set(gone) <= set(_texts(spark, f"{out}/tombstones")) and not live & set(deleted)
+
+
+def test_an_interrupted_export_resumes_to_the_same_rows(spark, sf0001, tmp_path, monkeypatch):
+    whole, parted = str(tmp_path / "whole"), str(tmp_path / "parted")
+    exports.managed_export(spark, sf0001, SMALL, whole)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(exports.Hy, "hydrate", stop)
+        with pytest.raises(InterruptedError):
+            exports.managed_export(spark, sf0001, SMALL, parted)
+    later = dataclasses.replace(SMALL, started_at="2024-07-09T00:00:00Z")
+    exports.managed_export(spark, sf0001, later, parted)
+    assert _rows(spark, parted) == _rows(spark, whole)
+    for name, column in (("new_patients", "patient_id"), ("ledger", "resource_type")):
+        held = [sorted(r[0] for r in spark.read.schema(f"{column} string").parquet(f"{out}/{name}").collect())
+                for out in (whole, parted)]
+        assert held[0] == held[1]
+
+
+def test_the_next_week_is_a_new_export_and_created_mode_takes_undated_types_whole(spark, sf0001, tmp_path):
+    out = str(tmp_path / "exports")
+    week = dataclasses.replace(exports.INCREMENTAL_REQUEST, types=["Patient", "Condition", "Encounter"], hydrate=False,
+                               since="2023-01-01T00:00:00Z", since_mode="created")
+    exports.managed_export(spark, sf0001, week, out)
+    exports.managed_export(spark, sf0001, dataclasses.replace(week, started_at="2024-07-15T00:00:00Z"), out)
+    ledger = spark.read.parquet(f"{out}/ledger").collect()
+    first, second = sorted({r["export_seq"] for r in ledger})
+    full = {r["resource_type"]: r["is_full"] for r in ledger if r["export_seq"] == first}
+    assert full == {"Patient": True, "Condition": False, "Encounter": True}
+    assert _rows(spark, out, first) == _rows(spark, out, second)
+    every = str(tmp_path / "every")
+    exports.managed_export(spark, sf0001, dataclasses.replace(week, since=None), every)
+    encounters = lambda rows: [r for r in rows if r[0] == "Encounter"]
+    assert encounters(_rows(spark, out, first)) == encounters(_rows(spark, every))
+    assert len(_rows(spark, out, first)) < len(_rows(spark, every))
+
+
+def test_any_cohort_can_be_exported(spark, sf0001, tmp_path):
+    out = str(tmp_path / "exports")
+    patients = exports.co.patients(exports.records(spark, sf0001)).select("patient_id").orderBy("patient_id").limit(3)
+    request = dataclasses.replace(SMALL, types=["Patient"], hydrate=False)
+    exports.managed_export(spark, sf0001, request, out, cohort=patients)
+    assert [json.loads(v)["id"] for *_, v in _rows(spark, out)] == sorted(r[0] for r in patients.collect())
