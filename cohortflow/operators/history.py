@@ -249,11 +249,14 @@ def union_dedup(lines: DataFrame) -> DataFrame:
     sortable struct), so a key repeated millions of times never gathers in one sort.
     """
     meta = F.from_json("line", "meta struct<lastUpdated:string, versionId:string>")["meta"]
+    # Numbers of any size, in order: those with more digits before the point, then by text.
+    version = F.regexp_extract(F.coalesce(meta["versionId"], F.lit("")), r"^\s*0*([0-9]+(?:\.[0-9]+)?)\s*$", 1)
     ranked = lines.select(
         "resource_type", "id", "line",
         F.struct(
             F.coalesce(fhir_lo(meta["lastUpdated"]), F.lit("0001-01-01T00:00:00Z").cast("timestamp")).alias("u"),
-            F.coalesce(meta["versionId"].try_cast("decimal(38,0)"), F.lit(-1).cast("decimal(38,0)")).alias("v"),
+            F.length(F.substring_index(version, ".", 1)).alias("digits"),
+            version.alias("v"),
             F.col("line").alias("l"),
         ).alias("rank"),
     )

@@ -110,7 +110,8 @@ def path_references(parsed: Column, path: str) -> Column:
 
 @functools.lru_cache(maxsize=64)
 def _edge_expressions(rules: tuple[Rule, ...], json_col: str, path_prefix: bool, context: int):
-    """The edge array and source-id expressions for a rule set, built once per session.
+    """A rule set's parsed columns, and the edge array and source id read from them, built once
+    per session.
 
     Building them takes thousands of calls into the JVM, so a loop that reads edges every
     round reuses them; ``context`` keys the cache to the running Spark context.
@@ -119,12 +120,14 @@ def _edge_expressions(rules: tuple[Rule, ...], json_col: str, path_prefix: bool,
     for r in rules:
         for p in r.paths:
             by_source.setdefault(r.source, {}).setdefault(p, []).append(r)
+    if not by_source:
+        raise ValueError("No rules given")
     rt = F.col("resource_type")
     empty = F.array().cast(EDGE_TYPE)
-    edges = None
-    parsed_id = None
+    parses, edges, ids = [], [], []
     for source, by_path in by_source.items():
-        parsed = F.from_json(F.col(json_col), path_schema(sorted(by_path)))
+        parses.append(F.when(rt == source, F.from_json(F.col(json_col), path_schema(sorted(by_path)))).alias(source))
+        parsed = F.col(f"parsed.{source}")
         parts = []
         for p, path_rules in by_path.items():
             label = f"{source}.{p}" if path_prefix else p
@@ -141,11 +144,9 @@ def _edge_expressions(rules: tuple[Rule, ...], json_col: str, path_prefix: bool,
             parts.append(F.coalesce(_walk(parsed, _steps(p), None, leaf, empty), empty))
         arr = F.concat(*parts) if len(parts) > 1 else parts[0]
         arr = F.filter(arr, lambda e: e["reference"].isNotNull() & (e["reference"] != ""))
-        edges = F.when(rt == source, arr) if edges is None else edges.when(rt == source, arr)
-        parsed_id = F.when(rt == source, parsed["id"]) if parsed_id is None else parsed_id.when(rt == source, parsed["id"])
-    if edges is None:
-        raise ValueError("No rules given")
-    return edges.cast(EDGE_TYPE), parsed_id, tuple(by_source)
+        edges.append(F.when(rt == source, arr))
+        ids.append(parsed["id"])
+    return parses, F.coalesce(*edges).cast(EDGE_TYPE), F.coalesce(*ids), tuple(by_source)
 
 
 def reference_edges(rows: DataFrame, rules: Sequence[Rule] = RULES, json_col: str = "body",
@@ -159,14 +160,14 @@ def reference_edges(rows: DataFrame, rules: Sequence[Rule] = RULES, json_col: st
     rules walk, and exploded once.
     """
     context = id(rows.sparkSession.sparkContext)
-    edges, parsed_id, sources = _edge_expressions(tuple(rules), json_col, path_prefix, context)
+    parses, edges, parsed_id, sources = _edge_expressions(tuple(rules), json_col, path_prefix, context)
     rt = F.col("resource_type")
-    src = rows.filter(rt.isin(*sources))
-    exploded = src.select(
-        rt.alias("source_type"),
-        parsed_id.alias("source_id"),
-        F.explode(edges).alias("e"),
-    )
+    # A struct with one field per source type holds the parsed row, and the paths are walked from
+    # there. Exploding it as a single element keeps Spark from repeating the parse for each path.
+    parsed = rows.filter(rt.isin(*sources)).select(rt, F.explode(F.array(F.struct(*parses))).alias("parsed"))
+    exploded = parsed.select(
+        rt.alias("source_type"), parsed_id.alias("source_id"), edges.alias("edges"),
+    ).select("source_type", "source_id", F.explode("edges").alias("e"))
     return exploded.select(
         "e.task", "source_type", "source_id",
         F.concat_ws("/", "source_type", "source_id").alias("source_ref"),
@@ -278,7 +279,8 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
     # every round reads just those partitions.
     targets = {r.target for r in rules} | ({"PractitionerRole"} if reverse else set())
     store = store.filter(F.col("resource_type").isin(*sorted(targets)))
-    held_refs = src.select("ref")
+    # So only keys of those types need to be known as held.
+    held_refs = src.filter(F.col("resource_type").isin(*sorted(targets))).select("ref")
     if held is not None:
         held_refs = held_refs.unionByName(held.select("ref"))
     # Keys held so far, as a list of written tables: each round adds the rows it found.

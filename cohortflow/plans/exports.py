@@ -41,7 +41,7 @@ from cohortflow.operators import filters as flt
 from cohortflow.operators import history as H
 from cohortflow.operators import hydrate as Hy
 from cohortflow.operators.rules import RULES
-from cohortflow.plans.common import failures, records, resource_lines
+from cohortflow.plans.common import export_lines, failures, records, resource_lines
 from cohortflow.plans.hydration import searched_practitioners
 from cohortflow.plans.notes import blobs
 from cohortflow.session import checkpointed, path_exists, scratch_path
@@ -374,13 +374,13 @@ def hydrate_export_folder(spark: SparkSession, root: str, export_seq: int = 6,
     status the items and the source rows with at least one such item.
     """
     target = (out or scratch_path(spark, "hydrate-export")).rstrip("/")
-    lines = resource_lines(spark, root).filter(F.col("export_seq") == export_seq)
-    sources = lines.select(
+    landed = export_lines(spark, root).filter(F.col("export_seq") == export_seq)
+    sources = L.resource_lines(landed).select(
         F.concat_ws("/", "resource_type", "id").alias("ref"), "resource_type", F.col("line").alias("body")
     ).dropDuplicates(["ref", "body"])
     recs = records(spark, root)
     added, outcomes = Hy.hydrate(sources, recs, RULES, failures=failures(spark, root),
-                                 searched=searched_practitioners(spark, root, export_seq))
+                                 searched=searched_practitioners(landed))
     sinks.write_ndjson(added, f"{target}/added", compress=True, mode="overwrite")
     held = sources.unionByName(added.select("ref", "resource_type", "body"))
     resolved = A.resolve(A.classify(A.attachment_rows(held, keep_empty=True)), blobs(spark, root),

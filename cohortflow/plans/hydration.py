@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.fhir import NEWLY_DONE
+from cohortflow.fhir import ALREADY_DONE, NEWLY_DONE
 from cohortflow.functions.refs import typed_key
 from cohortflow.operators import hydrate as H
 from cohortflow.operators.rules import Rule, rules_for
-from cohortflow.plans.common import failures, records, resource_lines
+from cohortflow.plans.common import export_lines, failures, records, resource_lines
 from cohortflow.session import scratch_path
+from cohortflow.sources import lines as L
 from cohortflow.sources import sinks
 
 EPISODE_TASKS = ("docref-epofcare", "enc-epofcare", "meddisp-epofcare")
@@ -41,13 +44,10 @@ def missing_medications(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _export_sources(spark: SparkSession, root: str, export_seq: int) -> DataFrame:
-    """Resource lines of one export as ``(ref, resource_type, body)``, one row per key."""
-    lines = resource_lines(spark, root).filter(F.col("export_seq") == export_seq)
-    return (
-        lines.select(F.concat_ws("/", "resource_type", "id").alias("ref"), "resource_type",
-                     F.col("line").alias("body"))
-        .dropDuplicates(["ref", "body"])
-    )
+    """Resource lines of one export as ``(ref, resource_type, body)``; repeats are kept."""
+    lines = L.resource_lines(export_lines(spark, root).filter(F.col("export_seq") == export_seq))
+    return lines.select(F.concat_ws("/", "resource_type", "id").alias("ref"), "resource_type",
+                        F.col("line").alias("body"))
 
 
 def hydrate_medications(spark: SparkSession, root: str, export_seq: int = 6,
@@ -187,38 +187,60 @@ def roles_for_practitioners(spark: SparkSession, root: str) -> DataFrame:
     return pending.join(roles, "practitioner_id").select("export_seq", "practitioner_id", "role_id")
 
 
-def searched_practitioners(spark: SparkSession, root: str, export_seq: int) -> DataFrame:
-    """``ref`` of the Practitioners an export already searched roles for: those named by the
-    lines of its ``PractitionerRole.searched`` files."""
-    lines = resource_lines(spark, root, extra="practitioner struct<reference:string>").filter(
-        (F.col("export_seq") == export_seq) & (F.col("resource_type") == "PractitionerRole")
-        & (F.col("origin") == "searched")
-    )
-    return lines.select(typed_key(F.col("j.practitioner.reference"), "Practitioner").alias("ref")).filter(
-        F.col("ref").isNotNull()
-    ).distinct()
+def searched_practitioners(lines: DataFrame) -> DataFrame:
+    """``ref`` of the Practitioners whose roles were searched before: those named by the lines
+    of ``PractitionerRole.searched`` files. ``lines`` are landed lines of one export or many."""
+    roles = L.resource_lines(lines.filter(L.origin_of() == "searched"), "practitioner struct<reference:string>")
+    return roles.filter(F.col("resource_type") == "PractitionerRole").select(
+        typed_key(F.col("j.practitioner.reference"), "Practitioner").alias("ref")
+    ).filter(F.col("ref").isNotNull()).distinct()
 
 
-def _family_job(spark: SparkSession, root: str, families, export_seq: int) -> DataFrame:
-    src = _export_sources(spark, root, export_seq)
-    added, outcomes = H.hydrate(src, records(spark, root), rules_for(families=families),
-                                failures=failures(spark, root),
-                                searched=searched_practitioners(spark, root, export_seq))
-    per_target = outcomes.groupBy("task", "target_key", "status").agg(
-        F.count("*").alias("mentions"), F.countDistinct("source_ref").alias("sources")
-    )
-    return per_target.join(
-        added.select(F.col("ref").alias("target_key"), F.col("origin")), "target_key", "left"
-    ).select(F.col("task"), F.col("target_key").alias("target_ref"), "status", "mentions",
-             "sources", "origin")
+def _complete(sources: DataFrame, store: DataFrame, rules: Sequence[Rule], failed: DataFrame, out: str,
+              searched: DataFrame | None = None) -> DataFrame:
+    """Follow ``rules`` from ``sources``, write the records that adds under ``out``, and report
+    every key: ``target_ref, origin, status, n_sources``.
 
+    A key named by references has one row with origin ``referenced``; its status is what became
+    of its first mention, or ``already_done`` if it was held. With ``searched``, roles found by
+    their practitioner have one row with origin ``searched``.
+    """
+    added, outcomes = H.hydrate(sources, store, rules, failures=failed, reverse=searched is not None,
+                                searched=searched)
+    sinks.write_ndjson(added, out, compress=True)
+    resolution = F.max(F.when(F.col("status") != ALREADY_DONE, F.col("status")))
+    named = outcomes.groupBy(F.col("target_key").alias("target_ref")).agg(
+        F.coalesce(resolution, F.lit(ALREADY_DONE)).alias("status"), F.countDistinct("source_ref").alias("n_sources"))
+    found = added.filter(F.col("origin") == "searched").select(
+        F.col("ref").alias("target_ref"), F.lit(NEWLY_DONE).alias("status"), F.lit(1).cast("long").alias("n_sources"))
+    rows = named.withColumn("origin", F.lit("referenced")).unionByName(found.withColumn("origin", F.lit("searched")))
+    return rows.select("target_ref", "origin", "status", "n_sources")
+
+
+def hydrate_organizations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Organizations named by the current records of fifteen types, and their ``partOf``
+    ancestors: one row per Organization with its status and the number of records naming it.
+
+    The Organizations found are written as gzipped NDJSON under ``out`` (a fresh folder in the
+    shared checkpoint area by default).
+    """
+    recs = records(spark, root)
+    return _complete(recs.filter(F.col("resource_type") != "Organization"), recs, rules_for(families=("org",)),
+                     failures(spark, root), out or scratch_path(spark, "hydrate-organizations"))
 
-def hydrate_organizations(spark: SparkSession, root: str, export_seq: int = 6) -> DataFrame:
-    """Organizations (and their ancestors) named by one export's records, with outcomes."""
-    return _family_job(spark, root, ("org",), export_seq)
 
+def hydrate_practitioners(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Practitioners and roles that the archive's exports name but don't hold.
 
-def hydrate_practitioners(spark: SparkSession, root: str, export_seq: int = 6) -> DataFrame:
-    """Practitioners and roles named by one export's records, plus roles found by reverse
-    search for every held Practitioner, with outcomes."""
-    return _family_job(spark, root, ("pract",), export_seq)
+    Follows the references of thirteen types and of each role to its practitioner, and searches
+    the roles of every held or added Practitioner not searched before. One row per key and
+    origin with its status and the number of records naming it. The records found are written
+    as gzipped NDJSON under ``out`` (a fresh folder in the shared checkpoint area by default).
+    """
+    rules = rules_for(families=("pract",))
+    types = {r.source for r in rules} | {r.target for r in rules}
+    held = resource_lines(spark, root).filter(F.col("resource_type").isin(*sorted(types))).select(
+        F.concat_ws("/", "resource_type", "id").alias("ref"), "resource_type", F.col("line").alias("body"))
+    return _complete(held, records(spark, root), rules, failures(spark, root),
+                     out or scratch_path(spark, "hydrate-practitioners"),
+                     searched_practitioners(export_lines(spark, root)))

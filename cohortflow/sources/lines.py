@@ -19,6 +19,8 @@ from cohortflow.session import path_exists
 
 # Fields every resource line is parsed for. Jobs add their own fields through `extra`.
 HEADER_FIELDS = "resourceType string, id string"
+# Embedded documents make single strings of any length.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 def file_name(path: Column | str = "file_path") -> Column:
@@ -59,7 +61,10 @@ def parse_lines(lines: DataFrame, extra: str | None = None, line_col: str = "lin
     Blank, truncated and non-object lines give a null ``j.resourceType``.
     """
     schema = HEADER_FIELDS + (", " + extra if extra else "")
-    return lines.withColumn("j", F.from_json(F.col(line_col), schema))
+    # One element exploded: filters on the parsed fields then can't be moved below the parse,
+    # where they would parse each line again.
+    parsed = F.from_json(F.col(line_col), schema, ANY_LENGTH)
+    return lines.select(*(c for c in lines.columns if c != "j"), F.explode(F.array(parsed)).alias("j"))
 
 
 def resource_lines(lines: DataFrame, extra: str | None = None) -> DataFrame:
@@ -168,8 +173,10 @@ OUTCOME_SCHEMA = (
 
 
 def is_json_object(line: Column) -> Column:
-    """The text is one well-formed JSON object."""
-    return F.ltrim(line).startswith("{") & F.try_parse_json(line).isNotNull()
+    """The text is one well-formed JSON object, of any length."""
+    parsed = F.from_json(line, "resourceType string, unreadable string",
+                         {"columnNameOfCorruptRecord": "unreadable", **ANY_LENGTH})
+    return F.ltrim(line).startswith("{") & parsed["unreadable"].isNull()
 
 
 def split_errors(lines: DataFrame) -> DataFrame:
@@ -180,7 +187,7 @@ def split_errors(lines: DataFrame) -> DataFrame:
     ``exception``. Every other object is a resource, and continues.
     """
     rows = lines.filter(is_ndjson() & (F.trim(F.col("line")) != ""))
-    o = F.from_json("line", OUTCOME_SCHEMA)
+    o = F.from_json("line", OUTCOME_SCHEMA, ANY_LENGTH)
     readable = is_json_object(F.col("line"))
     outcome = readable & (o["resourceType"] == "OperationOutcome")
     first = F.get(o["issue"], 0)

@@ -2,8 +2,7 @@
 
 A search page is a ``searchset`` Bundle (or an OperationOutcome) with ``entry[].resource`` and
 ``link[]`` of ``relation`` and ``url``. A search is reassembled by walking each first page's
-``next`` links; the walk is a loop of joins over a narrow ``(page_url, is_bundle, next_url)``
-table, one round per step of the longest chain, with lineage cut each round.
+``next`` links, all at once, by jumps that double in length each round.
 
 A bulk manifest lists the files of one export under ``output``, ``error`` and ``deleted``;
 landed lines carry the url they were downloaded from (``source_url``).
@@ -11,9 +10,7 @@ landed lines carry the url they were downloaded from (``source_url``).
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import fhir_lo, utc_instant
@@ -55,141 +52,101 @@ def unbundle(pages: DataFrame) -> DataFrame:
     )
 
 
-def follow_pages(pages: DataFrame, starts: DataFrame, step_rounds: int = 32) -> DataFrame:
+def follow_pages(pages: DataFrame, starts: DataFrame) -> DataFrame:
     """Walk each search from its first page along ``next`` links.
 
     ``starts`` has ``page_url``. Returns ``(start_url, step, page_url, status)``: ``ok`` for a
     Bundle, ``not_bundle`` or ``missing`` (the url is not landed); the walk stops at either, at a
-    page without a next link, or at a url already visited in the chain.
-
-    Chains are walked one step per round for ``step_rounds`` rounds; the searches still
-    unfinished then (very long ones) are walked whole by pointer doubling
-    (:func:`walk_by_doubling`), in a number of rounds logarithmic in the number of pages.
-    """
-    links = checkpointed(page_links(pages))
-    first = starts.select(F.col("page_url").alias("start_url"), "page_url").distinct()
-
-    def visit(rows: DataFrame) -> DataFrame:
-        found = rows.join(links, "page_url", "left")
-        status = (
-            F.when(F.col("is_bundle").isNull(), F.lit(MISSING))
-            .when(F.col("is_bundle"), F.lit(OK))
-            .otherwise(F.lit(NOT_BUNDLE))
-        )
-        return found.select("start_url", "step", "page_url", status.alias("status"), "next_url")
-
-    frontier = checkpointed(visit(first.withColumn("step", F.lit(0))))
-    walked = [frontier]
-    for _ in range(step_rounds):
-        # Pages already visited by each chain: the union of the written steps so far.
-        visited = walked[0].select("start_url", "page_url")
-        for part in walked[1:]:
-            visited = visited.unionByName(part.select("start_url", "page_url"))
-        nxt = frontier.filter((F.col("status") == OK) & F.col("next_url").isNotNull()).select(
-            "start_url", (F.col("step") + 1).alias("step"), F.col("next_url").alias("page_url")
-        ).join(visited, ["start_url", "page_url"], "left_anti")
-        frontier = checkpointed(visit(nxt))
-        if frontier.count() == 0:
-            break
-        walked.append(frontier)
-    out = walked[0]
-    for part in walked[1:]:
-        out = out.unionByName(part)
-    out = out.select("start_url", F.col("step").cast("int").alias("step"), "page_url", "status")
-    if frontier.count() == 0:
-        return out
-    unfinished = frontier.select("start_url").distinct()
-    done = out.join(unfinished, "start_url", "left_anti")
-    return done.unionByName(walk_by_doubling(links, unfinished.select(F.col("start_url").alias("page_url"))))
-
-
-def walk_by_doubling(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """The same walks as :func:`follow_pages`, in ``3 * ceil(log2(pages + 1))`` rounds.
-
-    Next links make each page point to at most one page, so a walk either ends at a page
-    where it must stop (missing, not a Bundle, no next link) or runs into a loop and stops
-    after the loop's last new page. With jump tables ``J_k(u)`` (the page ``2^k`` links ahead;
-    an end page points to itself) the job finds, for every page, the loop pages, each loop's
-    length, and the distance to the first loop page or end page; that gives every walk's
-    length, and each step ``i`` of a walk is reached by composing the jumps of ``i``'s bits.
+    page without a next link, or at a url already visited in the chain. Of pages landed twice
+    under one url, one counts.
+
+    Each page points to at most one next page, so a walk either ends at a page where it must
+    stop or runs into a loop and stops after the loop's last new page. Jump tables give, for
+    every page, the page ``2^k`` links ahead (an end page points to itself). From them follow
+    the loop pages, each loop's length and the distance to the first loop page or end page, and
+    so every walk's length; step ``i`` of a walk is reached by composing the jumps of ``i``'s
+    bits. The number of rounds grows with the logarithm of the longest walk.
     """
+    links = page_links(pages).groupBy("page_url").agg(F.max(F.struct("is_bundle", "next_url")).alias("p")).select(
+        F.col("page_url").alias("node"), "p.*")
+    firsts = starts.select(F.col("page_url").alias("node")).distinct()
     nodes = (
-        links.select(F.col("page_url").alias("node"))
-        .unionByName(links.filter(F.col("next_url").isNotNull()).select(F.col("next_url").alias("node")))
-        .unionByName(starts.select(F.col("page_url").alias("node")))
-        .distinct()
+        links.select("node")
+        .unionByName(links.select(F.col("next_url").alias("node")))
+        .unionByName(firsts)
+        .filter(F.col("node").isNotNull()).distinct()
     )
     base = checkpointed(
-        nodes.join(links.withColumnRenamed("page_url", "node"), "node", "left").select(
+        nodes.join(links, "node", "left").select(
             "node",
             F.when(F.col("is_bundle").isNull(), F.lit(MISSING))
             .when(F.col("is_bundle"), F.lit(OK)).otherwise(F.lit(NOT_BUNDLE)).alias("status"),
-            F.when(F.col("is_bundle") == F.lit(True), F.col("next_url")).alias("succ"),
+            F.when(F.col("is_bundle"), F.col("next_url")).alias("succ"),
         )
     )
-    n = base.count()
-    levels = max(1, math.ceil(math.log2(n + 1)))
-
-    # J_k with the smallest page of each window of 2^k pages (it names a loop once the
-    # window spans the whole loop).
-    jumps = [checkpointed(base.select(
-        "node", F.coalesce("succ", "node").alias("to"), F.col("node").alias("low")
-    ))]
-    for _ in range(levels):
-        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
-        jumps.append(checkpointed(a.join(b, F.col("a.to") == F.col("b.node")).select(
-            F.col("a.node").alias("node"), F.col("b.to").alias("to"),
-            F.least(F.col("a.low"), F.col("b.low")).alias("low"),
-        )))
+    jumps = _jump_tables(base)
     far = jumps[-1]
-    ends = base.filter(F.col("succ").isNull()).select(F.col("node").alias("to"))
-    # Pages whose walk never ends land on a loop after 2^levels >= pages links; every loop
-    # page is such a landing point.
-    loop_pages = far.join(ends, "to", "left_anti").select(F.col("to").alias("node")).distinct()
-    loops = checkpointed(
-        loop_pages.join(far.select("node", F.col("low").alias("loop")), "node")
-        .withColumn("loop_len", F.count(F.lit(1)).over(Window.partitionBy("loop")))
-        .select("node", "loop_len")
-    )
-
-    # Distance to the first loop page or end page: ranking where loop pages stop too.
-    rank = checkpointed(
-        base.join(loops.select("node", F.lit(True).alias("on_loop")), "node", "left").select(
-            "node",
-            F.when(F.col("on_loop").isNull() & F.col("succ").isNotNull(), F.col("succ"))
-            .otherwise(F.col("node")).alias("to"),
-            F.when(F.col("on_loop").isNull() & F.col("succ").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("d"),
-        )
-    )
-    for _ in range(levels):
-        a, b = rank.alias("a"), rank.alias("b")
-        rank = checkpointed(a.join(b, F.col("a.to") == F.col("b.node")).select(
-            F.col("a.node").alias("node"), F.col("b.to").alias("to"),
-            (F.col("a.d") + F.col("b.d")).alias("d"),
-        ))
-    lengths = rank.join(loops.withColumnRenamed("node", "to"), "to", "left").select(
-        "node", (F.col("d") + F.coalesce(F.col("loop_len"), F.lit(1))).alias("length")
-    )
+    # The last jump is longer than any way into a loop, so all it reaches are ends and loop pages.
+    stops = far.select(F.col("to").alias("node")).distinct()
+    on_loop = stops.join(base.filter(F.col("succ").isNotNull()), "node", "left_semi").join(
+        far.select("node", F.col("low").alias("loop")), "node")
+    stops = checkpointed(stops.join(on_loop, "node", "left").join(
+        on_loop.groupBy("loop").agg(F.count(F.lit(1)).alias("loop_len")), "loop", "left").select("node", "loop_len"))
+
+    # Each search's last page before an end or a loop, by jumps that get shorter.
+    near = firsts.select("node", F.col("node").alias("cur"), F.lit(0).cast("long").alias("d"))
+    stop = stops.select(F.col("node").alias("to"), F.lit(True).alias("stop"))
+    for k in reversed(range(len(jumps))):
+        ahead = jumps[k].join(stop, "to", "left").filter(F.col("stop").isNull()).select(
+            F.col("node").alias("cur"), "to")
+        near = near.join(ahead, "cur", "left").select(
+            "node", F.coalesce("to", "cur").alias("cur"),
+            (F.col("d") + F.when(F.col("to").isNotNull(), 1 << k).otherwise(0)).alias("d"))
+    # From there one more link reaches the end, or the loop and all its pages.
+    own = stops.select(F.col("node").alias("cur"), F.coalesce("loop_len", F.lit(1)).alias("own"))
+    then = jumps[0].join(stops.withColumnRenamed("node", "to"), "to").select(
+        F.col("node").alias("cur"), (F.coalesce("loop_len", F.lit(1)) + 1).alias("more"))
+    lengths = near.join(own, "cur", "left").join(then, "cur").select(
+        "node", (F.col("d") + F.coalesce("own", "more")).alias("length"))
 
     # Every step of every walk, then each step's page by composing jumps bit by bit.
-    steps = checkpointed(
-        starts.select(F.col("page_url").alias("node")).distinct().join(lengths, "node").select(
-            F.col("node").alias("start_url"),
-            F.explode(F.sequence(F.lit(0), F.col("length") - 1)).alias("step"),
-            F.col("node").alias("cur"),
-        )
-    )
-    for k in range(levels):
-        j = jumps[k].select(F.col("node").alias("cur"), F.col("to").alias("next_cur"))
+    steps = checkpointed(lengths.select(
+        F.col("node").alias("start_url"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1)).alias("step"),
+        F.col("node").alias("cur"),
+    ))
+    for k, jump in enumerate(jumps[:-1]):
+        ahead = jump.select(F.col("node").alias("cur"), F.col("to").alias("next_cur"))
         bit = F.shiftright(F.col("step"), k).bitwiseAND(1) == 1
-        steps = checkpointed(steps.join(j, "cur", "left").select(
-            "start_url", "step", F.when(bit, F.col("next_cur")).otherwise(F.col("cur")).alias("cur")
-        ))
+        steps = steps.join(ahead, "cur").select(
+            "start_url", "step", F.when(bit, F.col("next_cur")).otherwise(F.col("cur")).alias("cur"))
     return steps.join(base.select(F.col("node").alias("cur"), "status"), "cur").select(
         "start_url", F.col("step").cast("int").alias("step"), F.col("cur").alias("page_url"), "status"
     )
 
 
+def _jump_tables(base: DataFrame) -> list[DataFrame]:
+    """``(node, to, low)`` for jumps of 1, 2, 4, ... links; ``low`` is the smallest page passed.
+
+    Doubling ends once it changes neither how many pages are still reached (every way into a
+    loop or to an end is then shorter than a jump) nor any ``low`` (a jump then passes a whole
+    loop, and its smallest page names the loop).
+    """
+    jumps = [checkpointed(base.select("node", F.coalesce("succ", "node").alias("to"), F.col("node").alias("low")))]
+    reached = jumps[0].select("to").distinct().count()
+    while True:
+        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
+        longer = checkpointed(a.join(b, F.col("a.to") == F.col("b.node")).select(
+            F.col("a.node").alias("node"), F.col("b.to").alias("to"), F.least("a.low", "b.low").alias("low"),
+            (F.col("b.low") < F.col("a.low")).alias("fell"),
+        ))
+        jumps.append(longer.drop("fell"))
+        now, fell = longer.agg(F.countDistinct("to"), F.bool_or("fell")).first()
+        if now == reached and not fell:
+            return jumps
+        reached = now
+
+
 def first_pages(pages: DataFrame) -> DataFrame:
     """Pages that start a search: urls without a ``&page=`` part."""
     return pages.filter(~F.col("page_url").contains("&page=")).select("page_url")

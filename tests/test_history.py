@@ -149,3 +149,15 @@ def test_active_resources_keep_hydrated_rows_through_the_rule_graph(spark):
     active = H.active_exports(H.ledger(contexts))
     got = sorted((r["export_seq"], r["id"]) for r in H.active_resources(lines, active, producers).collect())
     assert got == [(1, "i1"), (1, "o1"), (1, "r1"), (2, "c2"), (2, "l1")]
+
+
+def test_newest_version_by_numbers_of_any_size(spark):
+    # Made-up versions of one record, the newest first.
+    versions = ["1" + "0" * 40, "9" * 40, "0012", "11.5", "11", "9", "0", "draft", None]
+    rows = [(v, json.dumps({"meta": {"versionId": v}})) for v in versions]
+    for i in range(len(versions) - 1):
+        lines = spark.createDataFrame(
+            [("Patient", "p", line) for _, line in rows[i:i + 2]] * 2, "resource_type string, id string, line string")
+        kept = H.union_dedup(lines).collect()
+        assert [(r["n_copies"], json.loads(r["line"])["meta"]["versionId"]) for r in kept] in (
+            [[(4, versions[i])]] if versions[i] != "draft" else [[(4, "draft")], [(4, None)]])

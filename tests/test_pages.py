@@ -54,7 +54,7 @@ def _brute_force(pages, starts):
     return sorted(out)
 
 
-def test_long_walks_by_doubling_match_step_by_step(spark):
+def test_long_walks_match_page_by_page(spark):
     import random
 
     rng = random.Random(11)
@@ -74,7 +74,10 @@ def test_long_walks_by_doubling_match_step_by_step(spark):
     starts = sorted(["long0", "q0", "q7", "q50", "q99", "nowhere"])
     start_df = spark.createDataFrame([(s,) for s in starts], "page_url string")
     want = _brute_force(pages, starts)
-    by_doubling = sorted(tuple(r) for r in P.follow_pages(df, start_df, step_rounds=0).collect())
-    mixed = sorted(tuple(r) for r in P.follow_pages(df, start_df, step_rounds=3).collect())
-    assert by_doubling == want
-    assert mixed == want
+    # Pages landed twice count once.
+    assert sorted(tuple(r) for r in P.follow_pages(df.unionAll(df), start_df).collect()) == want
+
+
+def test_no_pages(spark):
+    empty = spark.createDataFrame([], "page_url string, body string")
+    assert P.follow_pages(empty, P.first_pages(empty)).count() == 0
