@@ -63,7 +63,7 @@ DEFAULT_OBSERVATION_CATEGORIES = (
 DEFAULT_NOTE_MIMETYPES = ("text/plain", "text/html", "application/xhtml+xml")
 
 # Origins of hydrated files, named after the second part of the file name.
-HYDRATED_ORIGINS = ("referenced", "members", "searched")
+HYDRATED_ORIGINS = ("referenced", "results", "members", "searched")
 
 # Hydration outcome statuses.
 ALREADY_DONE = "already_done"

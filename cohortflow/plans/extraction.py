@@ -68,10 +68,11 @@ def extract_cohort(spark: SparkSession, root: str, group_suffix: str = "00",
                    types=("Patient", "Condition", "Observation", "MedicationRequest"),
                    filters=None) -> DataFrame:
     """Records of ``types`` of the chosen Groups' patients that pass the filters (laboratory
-    Observations by default)."""
+    Observations by default). Members without a Patient record bring in nothing."""
     filters = filters if filters is not None else {"Observation": [{"category": ["laboratory"]}]}
     recs = records(spark, root)
-    out = ex.extract_cohort(recs, _group_cohort(recs, group_suffix), list(types), filters)
+    cohort = _group_cohort(recs, group_suffix).join(co.patients(recs).select("patient_id"), "patient_id", "left_semi")
+    out = ex.extract_cohort(recs, cohort, list(types), filters)
     return out.select("ref", "resource_type", "patient_id")
 
 
@@ -143,7 +144,6 @@ def extract_with_backfill(spark: SparkSession, root: str, since: str = "2023-04-
 
 def bundle_patient_collections(spark: SparkSession, root: str,
                                timestamp: str = "2024-07-01T00:00:00Z") -> DataFrame:
-    """One collection Bundle per patient holding every record linked to them."""
+    """Collection Bundles of every record linked to each patient, at most 1,000 records in one."""
     linked = ex.with_patient_link(records(spark, root)).filter(F.col("patient_id").isNotNull())
     return col.bundle_collections(linked, timestamp)
-

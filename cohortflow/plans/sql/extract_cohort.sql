@@ -1,10 +1,12 @@
 -- Patient, Condition, laboratory Observation and MedicationRequest records of the patient
--- members of Groups whose id ends in '00'.
+-- members of Groups whose id ends in '00' and who have a Patient record.
 WITH cohort AS (
   SELECT DISTINCT regexp_extract(r, '^Patient/([^/]+)(/_history/[^/]*)?$', 1) AS patient_id
   FROM (SELECT unnest(json_extract_string(body, '$.member[*].entity.reference')) AS r
         FROM server_records WHERE resource_type = 'Group' AND ends_with(json_extract_string(body, '$.id'), '00'))
   WHERE regexp_matches(r, '^Patient/([^/]+)(/_history/[^/]*)?$')
+    AND regexp_extract(r, '^Patient/([^/]+)(/_history/[^/]*)?$', 1) IN (
+      SELECT json_extract_string(body, '$.id') FROM server_records WHERE resource_type = 'Patient')
 ), r AS (
   SELECT ref, resource_type, body, CASE WHEN resource_type = 'Patient' THEN json_extract_string(body, '$.id')
        WHEN resource_type IN ('AllergyIntolerance', 'Device', 'EpisodeOfCare', 'Immunization')

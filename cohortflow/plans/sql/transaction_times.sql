@@ -22,7 +22,7 @@ WITH rl AS (
       WHEN 'ServiceRequest' THEN json_extract_string(line, '$.authoredOn')
       WHEN 'Immunization' THEN json_extract_string(line, '$.recorded')
     END, ':60', ':59') AS c
-  FROM rl WHERE split_part(fname, '.', 2) NOT IN ('referenced', 'members', 'searched')
+  FROM rl WHERE split_part(fname, '.', 2) NOT IN ('referenced', 'results', 'members', 'searched')
 ), p AS (
   SELECT resource_type,
     try_cast(CASE

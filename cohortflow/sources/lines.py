@@ -34,7 +34,7 @@ def export_folder(path: Column | str = "file_path") -> Column:
 
 
 def origin_of(path: Column | str = "file_path") -> Column:
-    """``referenced``, ``members`` or ``searched`` from the file name's second part, else ``export``."""
+    """``referenced``, ``results``, ``members`` or ``searched`` from the file name's second part, else ``export``."""
     second = F.element_at(F.split(file_name(path), r"\."), 2)
     return F.when(second.isin(*HYDRATED_ORIGINS), second).otherwise(F.lit("export"))
 

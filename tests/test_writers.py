@@ -55,19 +55,21 @@ def test_tombstone_bundles(spark, tmp_path):
 
 
 def test_collection_bundles_hold_every_linked_record(spark):
-    # A made-up patient owning many records, to exercise the two-level packing.
+    # A made-up patient owning many records, which fill several Bundles.
     recs = [resource("Patient", "p1")] + [
         resource("Observation", f"o{i}", subject=ref("Patient/p1" if i % 5 else "Patient/p2/_history/2"))
         for i in range(300)
     ] + [resource("Organization", "org")]
-    df = with_patient_link(records_df(spark, recs)).filter("patient_id is not null")
-    out = {r["patient_id"]: r for r in bundle_collections(df, "2024-07-01T00:00:00Z", buckets=8).collect()}
-    assert set(out) == {"p1", "p2"}
-    for pid, row in out.items():
-        bundle = json.loads(row["bundle"])
-        assert bundle["type"] == "collection" and bundle["timestamp"] == "2024-07-01T00:00:00Z"
-        ids = sorted(e["resource"]["id"] for e in bundle["entry"])
-        want = sorted(r["id"] for r in recs if r["resourceType"] != "Organization" and (
+    df = with_patient_link(records_df(spark, recs)).filter("patient_id is not null").repartition(7)
+    out = {(r["patient_id"], r["part"]): r for r in bundle_collections(df, "2024-07-01T00:00:00Z", entries=50).collect()}
+    assert sorted(out) == [("p1", n) for n in range(1, 6)] + [("p2", 1), ("p2", 2)]
+    for pid in ("p1", "p2"):
+        rows = [out[k] for k in sorted(out) if k[0] == pid]
+        bundles = [json.loads(r["bundle"]) for r in rows]
+        assert all(b["type"] == "collection" and b["timestamp"] == "2024-07-01T00:00:00Z" for b in bundles)
+        assert [r["n_entries"] for r in rows] == [len(b["entry"]) for b in bundles]
+        assert all(r["n_entries"] == 50 for r in rows[:-1])
+        refs = [f"{e['resource']['resourceType']}/{e['resource']['id']}" for b in bundles for e in b["entry"]]
+        assert refs == sorted(f"{r['resourceType']}/{r['id']}" for r in recs if r["resourceType"] != "Organization" and (
             (r["resourceType"] == "Patient" and r["id"] == pid)
             or r.get("subject", {}).get("reference", "").split("/")[1:2] == [pid]))
-        assert ids == want and row["n_entries"] == len(want)
