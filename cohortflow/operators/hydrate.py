@@ -261,7 +261,7 @@ def reverse_roles(practitioner_keys: DataFrame, store: DataFrame) -> DataFrame:
 def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
             held: DataFrame | None = None, failures: DataFrame | None = None,
             reverse: bool = True, searched: DataFrame | None = None,
-            json_col: str = "body"):
+            json_col: str = "body", report: bool = True):
     """Follow the rules from ``sources`` to a fixpoint.
 
     ``sources`` and ``store`` are ``(ref, resource_type, body)`` frames (``json_col`` names the
@@ -272,7 +272,8 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
 
     Returns ``(added, outcomes)``: ``added`` holds each newly found store row once per origin
     with the ``task`` that first reached it; ``outcomes`` holds one row per reference with its
-    status. The rounds end when one adds nothing: keys held are never added again.
+    status, or is None without ``report``. The rounds end when one adds nothing: keys held are
+    never added again.
     """
     src = sources.select("ref", "resource_type", F.col(json_col).alias("body"))
     # Only the rules' target types can be added: on a store partitioned by type the scan of
@@ -305,8 +306,9 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
             .join(store.select(F.col("ref").alias("target_key"), F.col("resource_type").alias("found_type"),
                                "body", F.lit(True).alias("found")), "target_key", "left")
         )
-        resolved = _key_statuses(looked.select("target_key", "first", "found"), failures)
-        outcomes = _checkpoint(_item_statuses(items, resolved, have))
+        if report:
+            resolved = _key_statuses(looked.select("target_key", "first", "found"), failures)
+            outcome_parts.append(_checkpoint(_item_statuses(items, resolved, have)))
         found = looked.filter(F.col("found") & F.col("is_held").isNull()).select(
             F.col("target_key").alias("ref"), F.col("found_type").alias("resource_type"), "body",
             F.col("first.task").alias("task"),
@@ -325,7 +327,6 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
         n_found = found.count()
         log.info("hydration round %d: %d rows added in %.1fs", round_no + 1, n_found,
                  time.perf_counter() - round_start)
-        outcome_parts.append(outcomes)
         if want_roles:
             # Every Practitioner found this round has now been searched.
             searched_parts.append(found.filter(F.col("resource_type") == "Practitioner").select("ref"))

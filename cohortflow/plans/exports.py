@@ -256,7 +256,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     written = extracted.select("ref", "resource_type", "body", F.lit("export").alias("origin"))
     if request.hydrate:
         added, _ = Hy.hydrate(
-            extracted, recs, RULES, held=earlier, failures=failures(spark, root),
+            extracted, recs, RULES, held=earlier, report=False,
             # Hydrated records are only written whole, so roles were searched for all of these.
             searched=None if earlier is None else earlier.filter("resource_type = 'Practitioner'").select("ref"))
         _step(started, "references followed")
