@@ -1,366 +1,306 @@
 """Language-model scores by prediction by partial matching (PPM).
 
-The model is a trie of byte contexts. A text is cut after each white-space character, and a
-byte is predicted from the text's language and all bytes of its piece before it, at most 15. The
-language is told by stop words and paid for once a text. A context that never saw the
-byte escapes to a shorter one, the last two bytes, then one, then none; bytes that the longer
-context did see are excluded from the shorter. The escape from a long context is estimated from
-contexts alike: leaving out each of their bytes in turn, how often was it new? Short ones use the
-number of different bytes they saw (method C). Beside this pretrained model stands an adaptive
-one, the pieces that the text itself held so far, with a fixed small weight. A text's score is the log10 probability of its
-language, its bytes and its end.
-
-Nothing that grows with the corpus is sent to every task. Each task lists the distinct pieces of
-a few megabytes of text with their counts. These lists are dealt out by the first bytes of the
-pieces, so that a branch of the trie meets in one place; there the pieces are scored and the
-scores go back to the lists that asked for them. Only the counts of three-byte runs, at most
-2^24 for each language, go everywhere.
+The model is a trie of byte contexts. Each byte of a text, and the text's end, is predicted from
+the bytes before it, at most 15, across words and lines. A context gives up a part of its counts
+to escape to the context one byte shorter, down to none; the part is estimated for each length
+from how many bytes were seen once, twice and more often (modified Kneser-Ney). A shorter context
+counts in how many different longer ones it saw a byte. Beside this pretrained model stands an
+adaptive one, the words that the text itself held so far, with a fixed small weight.
+
+Nothing that grows with the corpus is sent to every task. Each task sums the distinct windows, a
+byte and the 15 before it, of a few megabytes of text. These lists are dealt out by the three
+bytes before the predicted one, so that a branch of the trie meets in one place; there the windows
+are scored and the scores go back to the lists that asked for them. Only the probabilities of
+three-byte runs, at most 2^24, go everywhere.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
+import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import STOP_WORDS, group_arrow, map_arrow, table, text_slices
+from cohortflow.llm.common import group_arrow, map_arrow, table, text_slices
 from cohortflow.session import checkpointed
 
-DEPTH = 16
+ORDER = 15
 ADAPTIVE = 1 / 32
 BRANCH = 3
-SLICE = 16 << 20
-SHARD = 4 << 20
-# Bytes that UTF-8 never uses: the end of a text, and the gap between listed pieces.
+SLICE = 2 << 20
+SHARD = 1 << 20
+# Bytes that UTF-8 never uses: the end of a text, and the gap between listed words.
 END, GAP = b"\xff", b"\xfe"
-_BREAKS = b"\t\n\x0b\x0c\r"
-_START = 0x20
-# Runs above this are the start of a piece: its language and three bytes.
-HEAD = 1 << 32
-# Stop words of one language only.
-_TELLING = {
-    word.encode(): n for n, (name, words) in enumerate(STOP_WORDS.items(), 1) for word in words.split()
-    if sum(word in other.split() for other in STOP_WORDS.values()) == 1}
-LANGUAGES = len(STOP_WORDS) + 1
-
-
-def pieces(text: bytes) -> list[bytes]:
-    """A text cut after each white-space character; a closing space is left out, and the last
-    piece closes with ``END``."""
-    for mark in _BREAKS:
-        if mark in text:
-            text = text.replace(bytes([mark]), bytes([mark, _START]))
-    out = text.split(b" ")
-    out[-1] += END
-    return out
-
-
-def closed(piece: bytes) -> bytes:
-    """A piece with its closing space. Pieces start with the number of their language."""
-    return piece if piece[-1] in b"\t\n\x0b\x0c\r\xff" and len(piece) > 1 else piece + b" "
-
-
-def word_of(piece: bytes) -> bytes:
-    return piece[1:].rstrip(b"\t\n\x0b\x0c\r\xff")
-
-
-def by_language(listed: list[bytes], places: list[np.ndarray]):
-    """Each text's language, and the pieces and places told apart by it."""
-    telling = np.array([_TELLING.get(p, 0) for p in listed], np.int64)
-    language = [int(np.bincount(telling[own], minlength=LANGUAGES)[1:].argmax()) + 1
-                if telling[own].any() else 0 for own in places]
-    used = np.zeros((LANGUAGES, len(listed)), bool)
-    for n, own in zip(language, places):
-        used[n, own] = True
-    rank = np.cumsum(used).reshape(used.shape) - 1
-    marked = [bytes([n]) + listed[i] for n, i in zip(*(x.tolist() for x in np.nonzero(used)))]
-    return language, marked, [rank[n, own].astype(np.uint32) for n, own in zip(language, places)]
-
-
-class ShortContexts:
-    """Counts of a byte after the last two, one and no bytes."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        """``keys``: sorted three-byte runs as 24-bit numbers, then the starts of pieces, a language
-        and three bytes, with ``HEAD`` added."""
-        split = np.searchsorted(keys, HEAD)
-        heads, head_counts = keys[split:] - HEAD, counts[split:]
-        keys, counts = keys[:split], counts[:split]
-        self.levels = []
-        for order, mask in ((2, 0xFFFFFF), (1, 0xFFFF), (0, 0xFF)):
-            level, at = np.unique(keys & mask, return_inverse=True)
-            n = np.bincount(at, counts, len(level))
-            contexts, of = np.unique(level >> 8, return_inverse=True)
-            self.levels.append({
-                "keys": level, "n": n, "mask": mask, "contexts": contexts, "of": of,
-                "total": np.bincount(of, n, len(contexts)), "kinds": np.bincount(of, minlength=len(contexts))})
-        for longer, shorter in zip(self.levels, self.levels[1:]):
-            below = self._look_up(shorter["keys"], shorter["n"], longer["keys"] & shorter["mask"])
-            longer["below"] = np.bincount(longer["of"], below, len(longer["contexts"]))
-        self.levels[-1]["below"] = np.zeros(len(self.levels[-1]["contexts"]))
-        contexts, of = np.unique(heads >> 8, return_inverse=True)
-        self.heads = heads, head_counts
-        self.head_contexts = contexts, [
-            np.bincount(of, x, len(contexts)) for x in (head_counts, np.ones(len(heads)), self.count(heads & 0xFFFFFF))]
-
-    def head(self, keys: np.ndarray):
-        """For a piece's third byte: its count, and of the language and two bytes before it the
-        total, the number of different third bytes, and their count after these two anywhere."""
-        contexts, values = self.head_contexts
-        return self._look_up(*self.heads, keys), *(self._look_up(contexts, v, keys >> 8) for v in values)
-
-    @staticmethod
-    def _look_up(keys, values, wanted):
-        if not len(keys):
-            return np.zeros(len(wanted))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, values[at], 0)
-
-    def count(self, keys: np.ndarray) -> np.ndarray:
-        return self._look_up(self.levels[0]["keys"], self.levels[0]["n"], keys)
-
-    def log10(self, keys: np.ndarray, excluded=0.0, kinds=0.0) -> np.ndarray:
-        """Log10 probability of each run's last byte. ``excluded`` and ``kinds`` are the count and
-        number of the bytes that a longer context has ruled out."""
-        out = np.zeros(len(keys))
-        left = np.arange(len(keys))
-        excluded, kinds = np.broadcast_to(excluded, len(keys)), np.broadcast_to(kinds, len(keys))
-        for level in self.levels:
-            own = keys[left] & level["mask"]
-            n = self._look_up(level["keys"], level["n"], own)
-            total, seen, below = (self._look_up(level["contexts"], level[c], own >> 8) for c in ("total", "kinds", "below"))
-            mass, escape = total - excluded, seen - kinds
-            hit, miss = n > 0, (n == 0) & (mass > 0)
-            out[left[hit]] += np.log10(n[hit] / (mass[hit] + escape[hit]))
-            out[left[miss]] += np.log10(escape[miss] / (mass[miss] + escape[miss]))
-            left, excluded, kinds = left[~hit], below[~hit], seen[~hit]
-        return out - np.bincount(left, minlength=len(keys)) * np.log10(np.maximum(1, 256 - len(self.levels[-1]["keys"])))
-
-
-def _runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The three-byte run that ends in each byte of the texts, and the texts' lengths."""
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    flat = np.frombuffer(b"".join(b"  " + t for t in texts), np.uint8).astype(np.int64)
-    key = np.zeros(len(flat), np.int64)
-    key[2:] = flat[:-2] << 16 | flat[1:-1] << 8 | flat[2:]
-    inside = np.ones(len(flat), bool)
-    starts = np.cumsum(sizes + 2) - sizes - 2
-    inside[starts] = inside[starts + 1] = False
-    return key[inside], sizes
-
+# A word with the white space or end that closes it.
+_PIECE = re.compile(rb"[^\t-\r \xff]*[\t-\r \xff]")
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+RUNS, WINDOWS, WORDS, TEXTS = range(4)
 
-def run_counts(texts: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Three-byte runs and how often they occur, each text counted ``counts`` times."""
-    keys, sizes = _runs(texts)
-    weight = np.repeat(counts, sizes)
-    third = (np.cumsum(sizes) - sizes + BRANCH)[sizes > BRANCH]
-    keys = np.concatenate([keys, HEAD + (keys[third - BRANCH] & 0xFF) * (1 << 24) + keys[third]])
-    weight = np.concatenate([weight, weight[third]])
-    found, at = np.unique(keys[weight > 0], return_inverse=True)
-    return found, np.bincount(at, weight[weight > 0], len(found)).astype(np.int64)
 
+def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each byte of the texts and their ends: the eight bytes before it, nearest first, and
+    the seven before those with the byte itself last; then the number of windows of each text."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    flat = np.frombuffer(b"".join(END * ORDER + t + END for t in texts), np.uint8).astype(np.uint64)
 
-def escape_rates(count: np.ndarray, total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """How likely a new byte is in each node's context.
+    def before(values, n):
+        return np.concatenate([np.zeros(n, np.uint64), values[:-n]])
 
-    Contexts are alike if their totals, in powers of two, and their different bytes, up to seven,
-    are. Each byte is left out once: it would have been new if it was the only one of its kind.
-    Where few contexts are alike, the estimate leans on method C.
+    near = before(flat, 1)
+    for n in (1, 2, 4):
+        near = near << np.uint64(8 * n) | before(near, n)
+    far = before(near, 8) & ~np.uint64(0xFF) | flat
+    inside = np.ones(len(flat), bool)
+    inside[((np.cumsum(sizes + ORDER) - sizes - ORDER)[:, None] + np.arange(ORDER)).ravel()] = False
+    return near[inside], far[inside], sizes
+
+
+def in_order(near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """The order that sorts the windows."""
+    order = np.argsort(near)
+    key = near[order]
+    for part in (far >> np.uint64(32), far & np.uint64(0xFFFFFFFF)):
+        group = np.zeros(len(key), np.uint64)
+        np.cumsum(key[1:] != key[:-1], out=group[1:])
+        key = group << np.uint64(32) | part[order]
+        again = np.argsort(key)
+        order, key = order[again], key[again]
+    return order
+
+
+def distinct(near: np.ndarray, far: np.ndarray, shards: int):
+    """The distinct windows by shard, their shards, and the place of each window among them."""
+    order = in_order(near, far)
+    near, far = near[order], far[order]
+    new = np.ones(len(near), bool)
+    new[1:] = (near[1:] != near[:-1]) | (far[1:] != far[:-1])
+    place = np.empty(len(near), np.int64)
+    place[order] = np.cumsum(new) - 1
+    near, far = near[new], far[new]
+    shard = ((near >> np.uint64(64 - 8 * BRANCH)) * _MIX >> np.uint64(32)) % np.uint64(shards)
+    dealt = np.argsort(shard << np.uint64(32) | np.arange(len(near), dtype=np.uint64))
+    rank = np.empty(len(near), np.int64)
+    rank[dealt] = np.arange(len(near))
+    return near[dealt], far[dealt], shard[dealt].astype(np.int64), rank[place]
+
+
+def run_of(near: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """The three-byte run that ends in the predicted byte, as a number."""
+    near = (near >> np.uint64(48)).astype(np.int64)
+    return (near & 0xFF) << 16 | (near >> 8) << 8 | byte
+
+
+def blend(n: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The probability of each byte in its context, given that in the next shorter context.
+
+    ``n`` are the bytes' counts. A context without any leaves it to the shorter one.
     """
-    def group(total, kinds):
-        return np.log2(np.maximum(total, 1)).astype(np.int64) * 8 + np.minimum(kinds, 7).astype(np.int64)
-
-    once = count == 1
-    use = (count > 0) & (total > 1)
-    without = group((total - 1)[use], (kinds - once)[use])
-    new = np.bincount(without, once[use], 512)
-    all_ = np.bincount(without, count[use], 512)
-    own = group(total, kinds)
-    plain = kinds / np.maximum(total + kinds, 1)
-    return (new[own] + 2 * plain) / (all_[own] + 2)
-
+    times = np.array([np.count_nonzero(n == i) for i in range(1, 5)]) + 1.0
+    rate = times[0] / (times[0] + 2 * times[1])
+    given = np.array([0, *(np.clip(i - (i + 1) * rate * times[i] / times[i - 1], 0.05, i - 0.05) for i in (1, 2, 3))])
+    given = given[np.minimum(n, 3).astype(np.int64)]
+    total = np.bincount(context, n)[context]
+    escape = np.bincount(context, given)[context]
+    return np.where(total > 0, (n - given + escape * shorter) / np.maximum(total, 1), shorter)
+
+
+def short_contexts(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The probability of each run's last byte after the two before it. ``runs`` are sorted."""
+    levels, n = [], counts
+    up = np.arange(len(runs))
+    for mask in (0xFFFFFF, 0xFFFF, 0xFF):
+        runs, up = np.unique(runs & mask, return_inverse=True)
+        n = np.bincount(up, n if mask == 0xFFFFFF else n > 0, len(runs))
+        levels.append((n, runs >> 8, up))
+    return _down(levels, np.full(len(runs), 1 / 256))
+
+
+def _down(levels, value: np.ndarray) -> np.ndarray:
+    for n, context, up in reversed(levels):
+        value = blend(n, context, value)[up]
+    return value
+
+
+def score_windows(near: np.ndarray, far: np.ndarray, counts: np.ndarray, runs: np.ndarray,
+                  chances: np.ndarray) -> np.ndarray:
+    """Log10 probability of each window's last byte after all bytes before it.
+
+    The windows are all those of some branches of the trie, repeated or not, with their counts in
+    the training texts, which may be zero. ``chances`` are the probabilities of the sorted ``runs``.
+    """
+    order = in_order(near, far)
+    near, far = near[order], far[order]
+    # How many bytes a window shares with the one before it, from the nearest on.
+    whole = np.stack([near, far], 1).astype(">u8").view(np.uint8)
+    differs = whole[1:] != whole[:-1]
+    common = np.concatenate([[0], np.where(near[1:] != near[:-1], differs[:, :8].argmax(1), np.where(
+        far[1:] != far[:-1], 8 + differs[:, 8:].argmax(1), ORDER + 1))]).astype(np.int8)
+    new = common <= ORDER
+    own = np.cumsum(new) - 1
+    n = np.bincount(own, counts[order])
+    common, near, byte = common[new], near[new], whole[new, -1].astype(np.int64)
+    row, levels = np.arange(len(near)), []
+    for length in range(ORDER, BRANCH - 1, -1):
+        starts = common < length
+        starts[0] = True
+        found, up = (np.cumsum(starts) - 1)[row] << 8 | byte, slice(None)
+        if length < ORDER:
+            found, up = np.unique(found, return_inverse=True)
+            n = np.bincount(up, n > 0, len(found))
+            up = up.astype(np.int32)
+        row, byte = (found >> 8).astype(np.int32), found & 0xFF
+        n = n.astype(np.uint32)
+        levels.append((n, row, up))
+        common, near = common[starts], near[starts]
+    value = _down(levels, chances[np.searchsorted(runs, run_of(near[row], byte))])
+    out = np.empty(len(order))
+    out[order] = np.log10(value)[own]
+    return out
 
-def score_pieces(texts: list[bytes], counts: np.ndarray, short: ShortContexts) -> np.ndarray:
-    """Log10 probability of each piece of one branch of the trie.
 
-    ``texts`` are all distinct pieces that share their first bytes, closed, with their counts in
-    the training texts, which may be zero.
-    """
-    size = np.fromiter(map(len, texts), np.int64, len(texts))
-    width = DEPTH + 1
-    flat = np.array([t[:width] for t in texts], f"S{width}")
-    order = np.argsort(flat)
-    grid = np.frombuffer(flat[order].tobytes(), np.uint8).reshape(-1, width).astype(np.int64)
-    n, long = counts[order].astype(float), size[order]
-    # The first column in which a row differs from the one before it.
-    differs = grid[1:] != grid[:-1]
-    common = np.concatenate([[0], np.where(differs.any(1), differs.argmax(1), width)])
-    out = np.zeros(len(texts))
-    start = np.full(len(grid), _START)
-    for at in range(1, min(width, int(size.max(initial=0)))):
-        # One node for each different beginning of at + 1 bytes, below one of ``at`` bytes.
-        first = np.flatnonzero((common <= at) | (np.arange(len(grid)) == 0))
-        node = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(grid))))
-        key = ((grid[first, at - 2] if at > 1 else start[first]) << 16
-               | grid[first, at - 1] << 8 | grid[first, at])
-        if at < BRANCH:
-            value = short.log10(key)
-        else:
-            if at == BRANCH:
-                count, total, kinds, excluded = short.head(grid[first, 0] << 24 | key)
-                escape = kinds / np.maximum(total + kinds, 1)
-            else:
-                parent = np.cumsum((common[first] < at) | (first == 0)) - 1
-                count = np.add.reduceat(n, first)
-                total = np.bincount(parent, count)[parent]
-                kinds = np.bincount(parent, count > 0)[parent]
-                excluded = np.bincount(parent, np.where(count > 0, short.count(key), 0))[parent]
-                escape = escape_rates(count, total, kinds)
-            value = np.zeros(len(first))
-            seen = count > 0
-            value[seen] = np.log10(count[seen] / total[seen] * (1 - escape[seen]))
-            value[~seen] = short.log10(key[~seen], excluded[~seen], kinds[~seen])
-            lost = ~seen & (total > 0)
-            value[lost] += np.log10(escape[lost])
-        out += np.where(long > at, value[node], 0)
-    scores = np.empty(len(texts))
-    scores[order] = out
-    tails = np.flatnonzero(size > width)
-    if len(tails):
-        keys, sizes = _runs([texts[i] for i in tails])
-        place = np.arange(len(keys)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        owner = np.repeat(tails, sizes)
-        deep = place >= width
-        scores += np.bincount(owner[deep], short.log10(keys[deep]), len(texts))
-    return scores
-
-
-def _branches(listed: list[bytes], shards: int) -> np.ndarray:
-    """The shard of each piece, by the first bytes of its word."""
-    head = np.array([word_of(p)[:BRANCH] for p in listed], f"S{BRANCH}")
-    code = np.frombuffer(head.tobytes(), np.uint8).reshape(-1, BRANCH).astype(np.uint64) @ np.array(
-        [1 << 16, 1 << 8, 1], np.uint64)
-    return ((code * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
-
-
-def with_repeats(places: np.ndarray, scores: np.ndarray) -> float:
-    """The log10 probability of a text's pieces, each predicted by the model and, with weight
-    ``ADAPTIVE``, by its share of the pieces before it."""
-    order = np.argsort(places, kind="stable")
-    new = np.diff(places[order], prepend=-1) != 0
-    earlier = np.empty(len(places))
-    earlier[order] = np.arange(len(places)) - np.flatnonzero(new)[np.cumsum(new) - 1]
-    share = ADAPTIVE * earlier / np.maximum(np.arange(len(places)), 1)
-    out = scores + np.log10(1 - ADAPTIVE) * (np.arange(len(places)) > 0)
+def deal_words(texts: list[bytes], shards: int):
+    """The distinct words of the texts by shard, their shards, and each text's places among them."""
+    split = [t.split() for t in texts]
+    listed = sorted(set(chain.from_iterable(split)))
+    shard = np.fromiter(map(zlib.crc32, listed), np.int64, len(listed)) % shards
+    order = np.argsort(shard, kind="stable")
+    listed = [listed[i] for i in order.tolist()]
+    place = {w: i for i, w in enumerate(listed)}
+    return listed, shard[order], [np.fromiter(map(place.__getitem__, own), np.int64, len(own)) for own in split]
+
+
+def with_repeats(text: bytes, scores: np.ndarray) -> float:
+    """The log10 probability of a text from those of its bytes and end, each word predicted by the
+    model and, with weight ``ADAPTIVE``, by its share of the words before it."""
+    known: dict[bytes, int] = {}
+    starts, earlier = [], []
+    for m in _PIECE.finditer(text + END):
+        starts.append(m.start())
+        earlier.append(known.get(m[0], 0))
+        known[m[0]] = earlier[-1] + 1
+    before = np.arange(len(starts))
+    share = ADAPTIVE * np.array(earlier) / np.maximum(before, 1)
+    out = np.add.reduceat(scores, starts) + np.log10(1 - ADAPTIVE) * (before > 0)
     again = share > 0
     out[again] = np.logaddexp2(out[again] / np.log10(2), np.log2(share[again])) * np.log10(2)
     return float(out.sum())
 
 
-_LISTS = ("slice long, shard long, first long, pieces binary, counts binary, row_id {key}, held_out boolean, "
-          "language long, words long, places binary")
+def _pack(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, all first bytes before all second ones."""
+    planes = values.view(np.uint8).reshape(len(values), -1).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def list_pieces(docs: DataFrame, shards: int) -> DataFrame:
-    """The distinct pieces of each slice of text by shard, and for each document its pieces'
-    places in the slice. ``docs`` has ``row_id, held_out, text``."""
+def _unpack(packed: bytes, kind) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+_LISTS = ("slice long, kind int, shard long, first long, near binary, far binary, counts binary, "
+          "row_ids array<{key}>, held_out array<boolean>, texts array<binary>")
+
+
+def list_windows(docs: DataFrame, shards: int) -> DataFrame:
+    """The distinct windows and words of each slice of text by shard, its three-byte runs, and the
+    texts themselves. ``docs`` has ``row_id, held_out, text``."""
 
     def run(batches):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, texts in text_slices(batch, "text", SLICE):
-                held = rows.column("held_out").to_pylist()
-                known: dict[bytes, int] = defaultdict(lambda: len(known))
-                places, words = [], []
-                for t in texts:
-                    t = t.lower()
-                    own = pieces(t)
-                    words.append(len(t.split()))
-                    places.append(np.fromiter(map(known.__getitem__, own), np.uint32, len(own)))
-                language, listed, places = by_language(list(known), places)
-                counts = np.zeros(len(listed), np.int64)
-                for out, own in zip(held, places):
-                    if not out:
+                texts = [t.lower() for t in texts]
+                learnt = ~np.array(rows.column("held_out").to_pylist(), bool)
+                near, far, sizes = windows(texts)
+                near, far, shard, place = distinct(near, far, shards)
+                counts = np.bincount(place, np.repeat(learnt, sizes)).astype(np.uint32)
+                runs = run_of(near, (far & np.uint64(0xFF)).astype(np.int64))
+                runs, at = np.unique(runs, return_inverse=True)
+                lists = [(RUNS, 0, 0, _pack(runs), None, _pack(np.bincount(at, counts).astype(np.int64)))]
+                bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
+                lists += [(WINDOWS, int(shard[a]), int(a), _pack(near[a:b]), _pack(far[a:b]), _pack(counts[a:b]))
+                          for a, b in zip(bounds, bounds[1:])]
+                words, shard, places = deal_words(texts, shards)
+                counts = np.zeros(len(words), np.int64)
+                for own, use in zip(places, learnt):
+                    if use:
                         np.add.at(counts, own, 1)
-                shard = _branches(listed, shards)
-                order = np.argsort(shard, kind="stable")
-                rank = np.empty(len(order), np.uint32)
-                rank[order] = np.arange(len(order), dtype=np.uint32)
-                keys, runs = run_counts([closed(p) for p in listed], counts)
-                bounds = np.flatnonzero(np.diff(shard[order], prepend=-1, append=shards))
-                lists = [(number, -1, 0, keys.tobytes(), runs.tobytes())] + [
-                    (number, int(shard[order[a]]), int(a), GAP.join([listed[i] for i in order[a:b]]),
-                     counts[order[a:b]].tobytes()) for a, b in zip(bounds, bounds[1:])]
-                k, d = len(lists), len(texts)
-                nothing = lambda kind, n: pa.nulls(n, kind)
+                bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
+                lists += [(WORDS, int(shard[a]), int(a), GAP.join(words[a:b]), None, _pack(counts[a:b]))
+                          for a, b in zip(bounds, bounds[1:])]
+                lists.append((TEXTS, 0, 0, None, None, None))
                 ids = rows.column("row_id")
-                columns = [pa.array([x[i] for x in lists], t) for i, t in enumerate(
-                    (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, nothing(ids.type, k), nothing(pa.bool_(), k), nothing(pa.int64(), k),
-                     nothing(pa.int64(), k), nothing(pa.binary(), k)],
-                    names=names)
+                ends = pa.array([0] * len(lists) + [len(texts)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number] * d, pa.int64()), *(nothing(t, d) for t in (
-                        pa.int64(), pa.int64(), pa.binary(), pa.binary())), ids, pa.array(held, pa.bool_()),
-                     pa.array(language, pa.int64()), pa.array(words, pa.int64()),
-                     pa.array([rank[p].tobytes() for p in places], pa.binary())],
+                    [pa.array([number] * len(lists), pa.int64()),
+                     *(pa.array([x[i] for x in lists], t) for i, t in enumerate(
+                         (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))),
+                     *(pa.ListArray.from_arrays(ends, x) for x in (
+                         ids, pa.array((~learnt).tolist(), pa.bool_()), pa.array(texts, pa.binary())))],
                     names=names)
                 number += 1
 
+    key = docs.schema["row_id"].dataType.simpleString()
     names = [c.split()[0] for c in _LISTS.split(", ")]
-    return map_arrow(docs, run, _LISTS.format(key=docs.schema["row_id"].dataType.simpleString()))
+    return map_arrow(docs, run, _LISTS.format(key=key))
 
 
-def short_contexts(lists: DataFrame) -> ShortContexts:
-    """The counts of all three-byte runs, summed in each task before they are moved."""
+def run_chances(lists: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All three-byte runs and the probabilities of their last bytes; each task sums its counts
+    before they are moved."""
 
     def add(batches):
-        total: dict[int, int] = defaultdict(int)
+        total, held = np.zeros(1 << 24, np.int64), np.zeros(1 << 24, bool)
         for batch in batches:
-            for keys, counts in zip(batch.column("pieces"), batch.column("counts")):
-                for key, n in zip(np.frombuffer(keys.as_py(), np.int64).tolist(), np.frombuffer(counts.as_py(), np.int64).tolist()):
-                    total[key] += n
-        yield pa.RecordBatch.from_pydict({"key": pa.array(list(total), pa.int64()), "n": pa.array(list(total.values()), pa.int64())})
+            for runs, counts in zip(batch.column("near"), batch.column("counts")):
+                runs = _unpack(runs.as_py(), np.int64)
+                total[runs] += _unpack(counts.as_py(), np.int64)
+                held[runs] = True
+        found = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["run", "n"])
 
-    runs = map_arrow(lists.filter("shard = -1").select("pieces", "counts"), add, "key long, n long")
-    rows = runs.groupBy("key").agg(F.sum("n").alias("n")).orderBy("key").toArrow()
-    return ShortContexts(rows["key"].to_numpy().astype(np.int64), rows["n"].to_numpy().astype(float))
+    runs = map_arrow(lists.filter(F.col("kind") == RUNS).select("near", "counts"), add, "run long, n long")
+    rows = runs.groupBy("run").agg(F.sum("n").alias("n")).orderBy("run").toArrow()
+    found = rows["run"].to_numpy().astype(np.int64)
+    return found.astype(np.int32), short_contexts(found, rows["n"].to_numpy().astype(float)).astype(np.float32)
 
 
-def score_lists(lists: DataFrame, short: ShortContexts) -> DataFrame:
-    """For every list its pieces' scores and their words' training counts, in the same order:
-    ``slice, shard, first, scores, words, vocabulary``, the last the shard's different words."""
+_ANSWERS = "slice long, kind int, first long, answers binary, vocabulary long"
+
+
+def answer_lists(lists: DataFrame, runs: np.ndarray, chances: np.ndarray) -> DataFrame:
+    """For every list its windows' scores or its words' training counts, in the same order:
+    ``slice, kind, first, answers, vocabulary``, the last the different words learnt in the shard."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        known: dict[bytes, int] = defaultdict(lambda: len(known))
-        places, counts = [], []
-        for listed, n in zip(asked["pieces"], asked["counts"]):
-            own = listed.as_py().split(GAP)
-            places.append(np.fromiter(map(known.__getitem__, own), np.int64, len(own)))
-            counts.append(np.frombuffer(n.as_py(), np.int64))
-        total = np.bincount(np.concatenate(places), np.concatenate(counts), len(known)).astype(np.int64)
-        words: dict[bytes, int] = defaultdict(lambda: len(words))
-        word = np.fromiter((words[word_of(p)] for p in known), np.int64, len(known))
-        of_word = np.bincount(word, total, len(words)).astype(np.int64)
-        # White space alone is a piece without a word.
-        vocabulary = int((of_word > 0).sum()) - int(b"" in words and of_word[words[b""]] > 0)
-        if b"" in words:
-            of_word[words[b""]] = -1
-        scores = score_pieces([closed(p) for p in known], total, short).astype(np.float32)
+        kind, vocabulary = asked["kind"][0].as_py(), 0
+        if kind == WINDOWS:
+            counts = [_unpack(x.as_py(), np.uint32) for x in asked["counts"]]
+            sizes = [len(x) for x in counts]
+            out = score_windows(
+                *(np.concatenate([_unpack(x.as_py(), np.uint64) for x in asked[c]]) for c in ("near", "far")),
+                np.concatenate(counts), runs, chances).astype(np.float32)
+        else:
+            listed = [x.as_py().split(GAP) for x in asked["near"]]
+            sizes = [len(x) for x in listed]
+            known = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(listed)))}
+            place = np.fromiter(map(known.__getitem__, chain.from_iterable(listed)), np.int64, sum(sizes))
+            total = np.bincount(place, np.concatenate([_unpack(x.as_py(), np.int64) for x in asked["counts"]]))
+            out, vocabulary = total[place].astype(np.int64), int((total > 0).sum())
+        parts = np.split(out, np.cumsum(sizes)[:-1])
         return pa.table({
-            "slice": asked["slice"], "shard": asked["shard"], "first": asked["first"],
-            "scores": pa.array([scores[p].tobytes() for p in places], pa.binary()),
-            "words": pa.array([of_word[word[p]].tobytes() for p in places], pa.binary()),
-            "vocabulary": pa.array([vocabulary] * len(places), pa.int64())})
+            "slice": asked["slice"], "kind": asked["kind"], "first": asked["first"],
+            "answers": pa.array([_pack(p) for p in parts], pa.binary()),
+            "vocabulary": pa.array([vocabulary] + [0] * (len(parts) - 1), pa.int64())})
 
-    asked = lists.filter("shard >= 0").select("slice", "shard", "first", "pieces", "counts")
-    return group_arrow(asked.groupBy("shard"), answer,
-                       "slice long, shard long, first long, scores binary, words binary, vocabulary long")
+    asked = lists.filter(F.col("kind").isin(WINDOWS, WORDS)).select("slice", "kind", "shard", "first", "near", "far", "counts")
+    return group_arrow(asked.groupBy("kind", "shard"), answer, _ANSWERS)
 
 
 def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -373,34 +313,42 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     """
     rows = docs.select(F.col(doc_id).alias("row_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text).alias("text"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    lists = checkpointed(list_pieces(rows, max(8, size // SHARD)))
-    answers = checkpointed(score_lists(lists, short_contexts(lists)))
-    texts = lists.filter("places is not null").select("slice", "row_id", "held_out", "language", "words", "places")
-    learnt = texts.filter("not held_out").groupBy("language").agg(F.count("*"), F.sum("words")).collect()
-    ends = sum(n for _, n, _ in learnt)
-    tokens = ends + sum(words for *_, words in learnt)
-    chosen = np.log10((np.array([sum(n for x, n, _ in learnt if x == i) for i in range(LANGUAGES)]) + 1) / (ends + LANGUAGES))
-    vocabulary = answers.groupBy("shard").agg(F.max("vocabulary").alias("v")).agg(F.sum("v")).first()[0] or 0
+    size, ends = rows.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
+    shards = max(8, (size or 0) // SHARD)
+    lists = checkpointed(list_windows(rows, shards))
+    answers = checkpointed(answer_lists(lists, *run_chances(lists)))
+    vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
+
+    def count(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array(
+                [int(_unpack(x.as_py(), np.int64).sum()) for x in batch.column("counts")], pa.int64())})
+
+    words = map_arrow(lists.filter(F.col("kind") == WORDS).select("counts"), count, "n long")
+    tokens = ends + (words.agg(F.sum("n")).first()[0] or 0)
     scale = np.log10(tokens + vocabulary + (ends > 0) + 1)
 
     def add(own: pa.Table, answered: pa.Table) -> pa.Table:
-        parts = sorted(zip(answered["first"].to_pylist(), answered["scores"].to_pylist(), answered["words"].to_pylist()))
-        value = np.frombuffer(b"".join(p[1] for p in parts), np.float32).astype(float)
-        count = np.frombuffer(b"".join(p[2] for p in parts), np.int64)
-        known, plain = count > 0, np.log10(np.maximum(count, 0) + 1)
-        out = []
-        for places, language in zip(own["places"], own["language"].to_pylist()):
-            at = np.frombuffer(places.as_py(), np.uint32)
-            out.append((int(known[at].sum()) + (ends > 0), plain[at].sum() + np.log10(ends + 1), with_repeats(at.astype(np.int64), value[at]) + chosen[language]))
-        n = np.array(own["words"].to_pylist(), np.int64) + 1
+        parts = sorted(zip(*(answered[c].to_pylist() for c in ("kind", "first", "answers"))))
+        value = np.concatenate([_unpack(x, np.float32) for kind, _, x in parts if kind == WINDOWS]).astype(float)
+        count = np.concatenate([np.zeros(0, np.int64), *(_unpack(x, np.int64) for kind, _, x in parts if kind == WORDS)])
+        texts = own["texts"][0].as_py()
+        near, far, sizes = windows(texts)
+        value = value[distinct(near, far, shards)[-1]]
+        places = deal_words(texts, shards)[-1]
+        n = np.array([len(at) + 1 for at in places], np.int64)
+        base = [np.log10(count[at] + 1).sum() + np.log10(ends + 1) for at in places] - n * scale
+        scores = [with_repeats(t, x) for t, x in zip(texts, np.split(value, np.cumsum(sizes)[:-1]))]
         return pa.table({
-            "doc_id": own["row_id"], "held_out": own["held_out"], "n_tokens": pa.array(n),
-            "n_known": pa.array([x[0] for x in out], pa.int64()), "train_tokens": pa.array([tokens] * len(n), pa.int64()),
-            "base_score": pa.array([x[1] for x in out] - n * scale), "score": pa.array([float(x[2]) for x in out], pa.float64())})
+            "doc_id": pa.chunked_array([own["row_ids"].combine_chunks().flatten()]),
+            "held_out": pa.chunked_array([own["held_out"].combine_chunks().flatten()]), "n_tokens": pa.array(n),
+            "n_known": pa.array([int((count[at] > 0).sum()) + (ends > 0) for at in places], pa.int64()),
+            "train_tokens": pa.array([tokens] * len(n), pa.int64()),
+            "base_score": pa.array(base), "score": pa.array(scores, pa.float64())})
 
     key = rows.schema["row_id"].dataType.simpleString()
-    paired = texts.groupBy("slice").cogroup(answers.select("slice", "first", "scores", "words").groupBy("slice"))
+    texts = lists.filter(F.col("kind") == TEXTS).select("slice", "row_ids", "held_out", "texts")
+    paired = texts.groupBy("slice").cogroup(answers.select("slice", "kind", "first", "answers").groupBy("slice"))
     return paired.applyInArrow(add, (
         f"doc_id {key}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double"))
