@@ -23,15 +23,25 @@ from cohortflow.llm.common import STOP_WORDS, map_arrow, table, text_slices
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(?P<raw>script|style|title|noscript|template|textarea|select|iframe|object|svg|math|button)\b.*?(?:</(?P=raw)\s*>|\Z)"""
     r"""|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
     r"""|<(?P<close2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)(?P<attributes2>[^>]*)(?:>|\Z)"""
     r"""|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE)
 
+# Text of these runs to their end tag, or to the end of the page without one.
+_RAW = frozenset("script style title textarea iframe".split())
+# Elements left out with all they hold, if they are closed.
+_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE)
+         for tag in (*_RAW, "noscript", "template", "select", "object", "svg", "button")}
+# A tag that ends in a slash which isn't part of an unquoted value.
+_UNQUOTED_END = re.compile(r"""=\s*[^\s"'=]+\Z""")
+
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter nobr output q "
-    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom mfenced menclose msub msup "
+    "msubsup munder mover munderover mmultiscripts mprescripts mtable mtr mtd maction semantics annotation "
+    "annotation-xml".split())
 _UNNESTED = INLINE | frozenset(
     "p li dt dd tr td th thead tbody tfoot caption option hr input meta link base area col embed param source track "
     "html body h1 h2 h3 h4 h5 h6".split())
@@ -93,13 +103,25 @@ def blocks(page: str) -> list[Block]:
         if was_main:
             main.pop()
 
-    for m in _MARKUP.finditer(page):
+    unclosed: set[str] = set()
+    while m := _MARKUP.search(page, at):
         add(page[at:m.start()])
         at = m.end()
         tag = (m["tag"] or m["tag2"] or "").lower()
         if not tag:
             continue
         closing = bool(m["close"] or m["close2"])
+        attributes = (m["attributes"] if m["tag"] else m["attributes2"]) or ""
+        empty = attributes.endswith("/") and not _UNQUOTED_END.search(attributes)
+        if tag in _ENDS:
+            if not closing and not empty and tag not in unclosed:
+                if end := _ENDS[tag].search(page, at):
+                    at = end.end()
+                elif tag in _RAW:
+                    at = len(page)
+                else:
+                    unclosed.add(tag)
+            continue
         if tag in INLINE:
             if tag == "a":
                 links = 0 if closing else 1
@@ -113,11 +135,10 @@ def blocks(page: str) -> list[Block]:
                 while stack[-1][0] != tag:
                     pop()
                 pop()
-        elif tag not in _UNNESTED:
-            attributes = m["attributes"] if m["tag"] else m["attributes2"]
+        elif tag not in _UNNESTED and not empty:
             is_main = tag in _MAIN and not aside
             is_aside = not is_main and (
-                tag in _BOILERPLATE or tag == "header" and not main[-1] or bool(attributes and _ASIDE.search(attributes)))
+                tag in _BOILERPLATE or tag == "header" and not main[-1] or bool(_ASIDE.search(attributes)))
             stack.append((tag, is_aside, is_main))
             aside += is_aside
             if is_main:

@@ -24,6 +24,14 @@ def test_blocks_without_an_article_inherit_from_neighbours():
     assert page_text.main_text("") == page_text.main_text("<p") == ""
 
 
+def test_only_whole_closed_elements_are_left_out():
+    for mark in ("<svg/>", '<svg class="i" />', "<button-group>", "<select-box>", "<svg>", "<object data=x>", "<svg><path/></svg>",
+                 '<div class="menu"/>', "<script>if (a < b) x</script>"):
+        assert page_text.main_text(f"<article><p>{LONG}{mark}<p>End.</article>") == f"{LONG.strip()}\n\nEnd.", mark
+    page = f"<article><p>{LONG}<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.<script>x</article>"
+    assert page_text.main_text(page) == f"{LONG.strip()}\n\nSo x=2 holds."
+
+
 def test_extract_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>x", "old")], "page_id long, html string, text string")
     assert [tuple(r) for r in page_text.extract(pages).orderBy("page_id").collect()] == [(1, ""), (2, "x")]
