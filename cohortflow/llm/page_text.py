@@ -2,7 +2,9 @@
 
 A page is cut into blocks of text. The first pass decides the clear ones by stop-word density,
 length and link density, and by the container they stand in: menus, page headers, footers,
-sidebars, forms, adverts, notices and reader comments are never main text. Blocks that are too
+sidebars, forms, adverts, notices and reader comments are never main text. A class name such as
+``content-sidebar-wrap`` may also name the layout around everything, so an ``article`` or ``main``
+element in such a wrapper, or text deeper in it that is clear by itself, counts. Blocks that are too
 short to tell then take the label of the nearest decided block. Neighbours count within one
 ``article`` or ``main`` element, if the page has any, so a short article isn't judged by the
 menu before it.
@@ -33,7 +35,7 @@ _RAW = frozenset("script style title textarea iframe".split())
 # Elements left out with all they hold, if they are closed.
 _ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE)
          for tag in (*_RAW, "noscript", "template", "select", "object", "svg", "button")}
-# A tag that ends in a slash which isn't part of an unquoted value.
+# An unquoted value at the end of a tag: a slash there is part of it.
 _UNQUOTED_END = re.compile(r"""=\s*[^\s"'=]+\Z""")
 
 INLINE = frozenset(
@@ -48,10 +50,13 @@ _UNNESTED = INLINE | frozenset(
 _BOILERPLATE = frozenset("nav footer aside form menu dialog fieldset head".split())
 _MAIN = frozenset(("article", "main"))
 # Words in a class, id or role that name a part of the page beside its main text.
+_NAME = r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:%s)(?![a-z])"""
 _ASIDE = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|"""
-    r"""consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|"""
-    r"""popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""",
+    _NAME % r"ads?|advert\w*|comments?|complementary|consent|contentinfo|cookies?|disqus|gdpr|modal|newsletter|notices?|"
+    r"popup|promo|related|sponsor\w*|subscribe", re.IGNORECASE)
+# Words that layouts also use for what stands around such a part and the main text.
+_AROUND = re.compile(
+    _NAME % "banner|breadcrumbs?|footer|masthead|menu|nav|navbar|navigation|share|sharing|sidebar|social|toolbar|widget",
     re.IGNORECASE)
 _STOPS = frozenset(" ".join(STOP_WORDS.values()).split())
 
@@ -62,29 +67,42 @@ STOP_LOW = 0.30
 MAX_LINKS = 0.2
 
 
+# How surely an element is beside the main text: by a word of layouts, by another word, by its tag.
+LAYOUT, NAMED, TAGGED = 1, 2, 3
+
+
 class Block(NamedTuple):
-    """``main``: the number of the article or main element it stands in, 0 outside of any."""
+    """``main``: the number of the article or main element it stands in, 0 outside of any.
+    ``wrapper``: the number of the layout wrapper around it, 0 outside of any."""
 
     text: str
     linked: int
     main: int
     aside: bool
+    wrapper: int = 0
+
+
+def _beside(tag: str, attributes: str, in_main: bool) -> int:
+    if tag in _BOILERPLATE or tag == "header" and not in_main:
+        return TAGGED
+    return NAMED if _ASIDE.search(attributes) else LAYOUT if _AROUND.search(attributes) else 0
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of text of a page in order, white space and character references resolved."""
     out: list[Block] = []
     text: list[str] = []
-    linked, links, mains, main = 0, 0, 0, [0]
-    stack: list[tuple[str, bool, bool]] = []
-    aside = 0
-    at = 0
+    linked, links, mains, wrappers, at = 0, 0, 0, 0, 0
+    # Of each open element: how surely it and all around it, and it alone, are beside the main
+    # text, then its article or main element and its layout wrapper.
+    stack: list[tuple[str, int, int, int, int]] = [("", 0, 0, 0, 0)]
 
     def flush():
         nonlocal linked
         body = " ".join("".join(text).split())
         if body:
-            out.append(Block(body, linked, main[-1], aside > 0))
+            _, aside, own, main, wrapper = stack[-1]
+            out.append(Block(body, linked, main, aside > LAYOUT or own > 0, wrapper if aside == LAYOUT else 0))
         text.clear()
         linked = 0
 
@@ -96,13 +114,6 @@ def blocks(page: str) -> list[Block]:
             if links:
                 linked += len(part)
 
-    def pop():
-        nonlocal aside
-        _, was_aside, was_main = stack.pop()
-        aside -= was_aside
-        if was_main:
-            main.pop()
-
     unclosed: set[str] = set()
     while m := _MARKUP.search(page, at):
         add(page[at:m.start()])
@@ -132,18 +143,20 @@ def blocks(page: str) -> list[Block]:
         links = 0
         if closing:
             if any(name == tag for name, *_ in stack):
-                while stack[-1][0] != tag:
-                    pop()
-                pop()
+                while stack.pop()[0] != tag:
+                    pass
         elif tag not in _UNNESTED and not empty:
-            is_main = tag in _MAIN and not aside
-            is_aside = not is_main and (
-                tag in _BOILERPLATE or tag == "header" and not main[-1] or bool(_ASIDE.search(attributes)))
-            stack.append((tag, is_aside, is_main))
-            aside += is_aside
-            if is_main:
-                mains += 1
-                main.append(main[-1] or mains)
+            _, aside, _, main, wrapper = stack[-1]
+            own = _beside(tag, attributes, main > 0)
+            if tag in _MAIN and (not aside or not main and (
+                    aside == LAYOUT and not own or tag == "main" and aside < TAGGED)):
+                mains += not main
+                stack.append((tag, 0, 0, main or mains, 0))
+            else:
+                if own == LAYOUT and not aside:
+                    wrappers += 1
+                    wrapper = wrappers
+                stack.append((tag, max(aside, own), own, main, wrapper))
     add(page[at:])
     flush()
     return out
@@ -158,7 +171,7 @@ def decide(block: Block) -> bool | None:
         return None if block.main else False
     if size < SHORT:
         return None
-    if block.main:
+    if block.main and not block.wrapper:
         return True
     words = block.text.lower().split()
     stops = sum(w in _STOPS for w in words) / len(words)
@@ -177,7 +190,7 @@ def main_text(page: str) -> str:
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
         last = None
         for i in order:
-            if last is not None and found[last].main != found[i].main:
+            if last is not None and (found[last].main, found[last].wrapper) != (found[i].main, found[i].wrapper):
                 last = None
             if labels[i] is not None and not (found[i].aside and found[i].main):
                 last = i
@@ -186,7 +199,7 @@ def main_text(page: str) -> str:
     kept = []
     for block, label, neighbour in zip(found, labels, near):
         if label is None:
-            label = neighbour[1] if neighbour else block.main > 0
+            label = neighbour[1] if neighbour else block.main > 0 and not block.wrapper
         if label:
             kept.append(block.text)
     return "\n\n".join(kept)

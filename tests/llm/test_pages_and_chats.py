@@ -32,6 +32,14 @@ def test_only_whole_closed_elements_are_left_out():
     assert page_text.main_text(page) == f"{LONG.strip()}\n\nSo x=2 holds."
 
 
+def test_text_in_a_layout_wrapper_is_kept():
+    for inner in (f"<main><p>{LONG}</main>", f"<article><p>{LONG}</article>", f"<div><p>{LONG}</div>"):
+        page = f'<div class="content-sidebar-wrap">{inner}<div class="sidebar"><p>{LONG}</div></div><div>Else</div>'
+        assert page_text.main_text(page) == LONG.strip()
+    assert page_text.main_text(f'<div class="has-comments"><main>{LONG}</main></div>') == LONG.strip()
+    assert page_text.main_text(f'<div id="comments"><div><p>{LONG}</div><article>{LONG}</article></div>') == ""
+
+
 def test_extract_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>x", "old")], "page_id long, html string, text string")
     assert [tuple(r) for r in page_text.extract(pages).orderBy("page_id").collect()] == [(1, ""), (2, "x")]
