@@ -5,7 +5,9 @@ length and link density, and by the container they stand in: menus, page headers
 sidebars, forms, adverts, notices and reader comments are never main text. A class name such as
 ``content-sidebar-wrap`` may also name the layout around everything, so an ``article`` or ``main``
 element in such a wrapper, or text deeper in it that is clear by itself, counts. Blocks that are too
-short to tell then take the label of the nearest decided block. Neighbours count within one
+short to tell then take the label of the nearest decided block. An ``article`` or ``main`` element
+speaks for the text in it, unless only text elsewhere is clear by itself: then it is a card beside
+the story. Neighbours count within one
 ``article`` or ``main`` element, if the page has any, so a short article isn't judged by the
 menu before it.
 """
@@ -162,16 +164,17 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-def decide(block: Block) -> bool | None:
-    """Whether a block is main text, None if it is too short to tell."""
+def decide(block: Block, trusted: bool) -> bool | None:
+    """Whether a block is main text, None if it is too short to tell. ``trusted``: whether the
+    element it stands in speaks for it."""
     if block.aside:
         return False
     size = len(block.text)
     if block.linked > MAX_LINKS * size:
-        return None if block.main else False
+        return None if trusted else False
     if size < SHORT:
         return None
-    if block.main and not block.wrapper:
+    if trusted:
         return True
     words = block.text.lower().split()
     stops = sum(w in _STOPS for w in words) / len(words)
@@ -183,8 +186,10 @@ def decide(block: Block) -> bool | None:
 def main_text(page: str) -> str:
     """The main text of a page, its blocks parted by an empty line."""
     found = blocks(page)
-    has_main = any(b.main for b in found)
-    labels = [False if has_main and not b.main else decide(b) for b in found]
+    labels = [decide(b, False) for b in found]
+    clear = {b.main for b, label in zip(found, labels) if label}
+    trusted = [b.main > 0 and not b.wrapper and (b.main in clear or 0 not in clear) for b in found]
+    labels = [decide(b, True) if trust else label for b, trust, label in zip(found, trusted, labels)]
     near: list[tuple[int, bool] | None] = [None] * len(found)
     # The nearest decided block on either side; one before wins over one as near after.
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
@@ -197,9 +202,9 @@ def main_text(page: str) -> str:
             elif last is not None and (near[i] is None or abs(last - i) < near[i][0]):
                 near[i] = (abs(last - i), labels[last])
     kept = []
-    for block, label, neighbour in zip(found, labels, near):
+    for block, label, neighbour, trust in zip(found, labels, near, trusted):
         if label is None:
-            label = neighbour[1] if neighbour else block.main > 0 and not block.wrapper
+            label = neighbour[1] if neighbour else trust
         if label:
             kept.append(block.text)
     return "\n\n".join(kept)

@@ -40,6 +40,13 @@ def test_text_in_a_layout_wrapper_is_kept():
     assert page_text.main_text(f'<div id="comments"><div><p>{LONG}</div><article>{LONG}</article></div>') == ""
 
 
+def test_a_story_beside_article_cards_is_kept():
+    card = "<article><h3><a href=1>More</a></h3><p>What the man in the town said of it and of us, in a few short words.</article>"
+    assert page_text.main_text(f"<div><h1>Title</h1><p>{LONG}</div>{card}{card}") == f"Title\n\n{LONG.strip()}"
+    page = f"<article><p>{LONG}</article><div><p>{LONG}</div>"
+    assert page_text.main_text(page) == f"{LONG.strip()}\n\n{LONG.strip()}"
+
+
 def test_extract_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>x", "old")], "page_id long, html string, text string")
     assert [tuple(r) for r in page_text.extract(pages).orderBy("page_id").collect()] == [(1, ""), (2, "x")]
