@@ -27,6 +27,8 @@ from cohortflow.session import checkpointed
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 SEPARATOR = 0
+# The vocabulary's special token, which the rank file doesn't list.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 CACHED_WORDS = 1 << 18
 _SPACE_RUN = re.compile(r" (?:\s|\Z)")
 
@@ -36,7 +38,8 @@ class WordTokenizer:
 
     The split pattern always breaks before a space that is followed by a visible character, so
     a text without longer runs of white space is the sum of its space-separated words. Other
-    texts are tokenized whole. Special-token strings in a text are ordinary text.
+    texts are tokenized whole. A special token in a text has its own id, and the text on either
+    side of it is tokenized by itself.
     """
 
     def __init__(self, path: str):
@@ -47,12 +50,16 @@ class WordTokenizer:
         self._encode = tiktoken.Encoding(
             "words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._words: dict[str, bytes] = {}
+        self._special = array.array("I", [SPECIAL_ID]).tobytes()
 
     def _ids(self, text: str) -> bytes:
         return array.array("I", self._encode(text)).tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        return self._special.join(map(self._plain, text.split(SPECIAL)))
+
+    def _plain(self, text: str) -> bytes:
         if _SPACE_RUN.search(text):
             return self._ids(text)
         first, *words = text.split(" ")
