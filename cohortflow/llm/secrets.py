@@ -1,14 +1,18 @@
 """Secrets in text and code: fixed forms, and strings that nothing around them explains.
 
-Keys and tokens of known forms are found by pattern. Other candidates are long strings beside a
-sensitive word. Each is compressed with Zstandard, primed with the text around it and with
+Keys and tokens of known forms are found by pattern. Other candidates are long strings near a
+sensitive word, on either side of it. Each is compressed with Zstandard, primed with the text around it and with
 common identifiers: names and words repeat what the compressor has already seen and cost a few
-bytes, while a random key costs nearly its length. Candidates that don't compress are reported.
+bytes, while a random key costs as much as any random string of its length and alphabet.
+Candidates that come near that cost are reported.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -39,19 +43,36 @@ IDENTIFIERS = (
     "string integer boolean object array return import export class module package version "
     "localhost example template placeholder https http www com org net index main test"
 ).encode()
+# From few characters to many; a key is compared with random strings of the first that holds it.
+ALPHABETS = [frozenset(a) for a in (
+    string.digits, string.digits + "abcdef", string.digits + "ABCDEF", string.ascii_lowercase, string.ascii_uppercase,
+    string.digits + string.ascii_lowercase, string.digits + string.ascii_uppercase, string.ascii_letters,
+    string.digits + string.ascii_letters, string.digits + string.ascii_letters + "+/_=-")]
 REACH = 64
 AROUND = 1024
 MIN_NOVELTY = 0.8
 
 
-def novelty(candidate: str, around: str) -> float:
-    """Compressed bytes that ``candidate`` adds to the text around it, per byte of its own."""
-    own = candidate.encode()
-    primed = zstandard.ZstdCompressionDict(
-        IDENTIFIERS + b" " + around.encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+def _cost(own: bytes, around: bytes) -> int:
+    """Compressed bytes that ``own`` adds to the text around it."""
+    primed = zstandard.ZstdCompressionDict(IDENTIFIERS + b" " + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(
         level=19, dict_data=primed, write_content_size=False, write_checksum=False, write_dict_id=False)
-    return (len(compressor.compress(own)) - len(compressor.compress(b""))) / len(own)
+    return len(compressor.compress(own)) - len(compressor.compress(b""))
+
+
+@lru_cache(4096)
+def _random_cost(alphabet: int, length: int) -> int:
+    letters = sorted(ALPHABETS[alphabet])
+    return _cost("".join(random.Random(length).choices(letters, k=length)).encode(), b"")
+
+
+def novelty(candidate: str, around: str) -> float:
+    """What ``candidate`` costs beside the text around it, as a share of what a random string of
+    its alphabet and length would."""
+    used = set(candidate)
+    alphabet = next(i for i, a in enumerate(ALPHABETS) if used <= a)
+    return _cost(candidate.encode(), around.encode("utf-8", "replace")) / _random_cost(alphabet, len(candidate))
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -69,17 +90,20 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def _novel(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    found, seen = [], 0
-    for word in _SENSITIVE.finditer(text):
-        for m in _CANDIDATE.finditer(text, max(seen, word.end()), word.end() + REACH):
-            # The search window may cut a string short; match it again in full.
-            start, end = m.start(), _CANDIDATE.match(text, m.start()).end()
-            seen = end
-            if any(a < end and start < b for a, b, _ in known) or not re.search("[0-9]", text[start:end]):
-                continue
-            around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
-            if novelty(text[start:end], around) >= MIN_NOVELTY:
-                found.append((start, end, 3))
+    found = []
+    words = _SENSITIVE.finditer(text)
+    word = next(words, None)
+    for m in _CANDIDATE.finditer(text):
+        start, end = m.span()
+        while word and word.end() + REACH < start:
+            word = next(words, None)
+        if not word:
+            break
+        if word.start() - REACH > end or any(a < end and start < b for a, b, _ in known):
+            continue
+        around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
+        if novelty(text[start:end], around) >= MIN_NOVELTY:
+            found.append((start, end, 3))
     return found
 
 
