@@ -16,7 +16,12 @@ The ledger rows are appended last, so readers that trust the ledger never see a
 export. Each type is marked done only when its rows are written. A run continues the newest
 export of its nickname if that is unfinished or was started at the same instant: it skips
 finished types, writes the others again from the start and adds to the hydrated records. Otherwise
-it is a new export. Continuing with other filters, another cohort or since setting fails.
+it is a new export. Continuing with other filters, other patients or another since setting fails.
+
+Exports of different cohorts can share an output folder. Each nickname belongs to one cohort: all
+Patients, the members of some Groups, or patients that the caller names. Cutoffs, new patients and
+deletions come only from exports of the same cohort, so an export of a few patients deletes nobody
+else's records.
 
 The driver only reads the ledger (bounded by exports x resource types) and the per-type
 cutoffs; records never leave the executors.
@@ -54,11 +59,12 @@ log = logging.getLogger(__name__)
 
 LEDGER_SCHEMA = (
     "export_seq int, folder string, nickname string, resource_type string, filters array<string>, "
-    "since string, since_mode string, is_full boolean, done_text string, done_at timestamp, complete boolean"
+    "since string, since_mode string, is_full boolean, done_text string, done_at timestamp, complete boolean, "
+    "cohort string"
 )
 REQUEST_SCHEMA = (
     "export_seq int, nickname string, started_at string, settings string, types array<string>, "
-    "filters array<array<string>>"
+    "filters array<array<string>>, cohort string"
 )
 
 
@@ -93,13 +99,23 @@ def _own_ledger(spark: SparkSession, out: str) -> DataFrame | None:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path) if path_exists(spark, path) else None
 
 
-def _settings(request: ExportRequest) -> str:
+def _settings(request: ExportRequest, cohort: DataFrame | None) -> str:
     """What must not change while an export is unfinished, as text."""
-    return json.dumps([request.since, request.since_mode, request.group_suffix])
+    patients = None if cohort is None else str(cohort.agg(
+        F.concat_ws(":", F.count("*"), F.sum(F.xxhash64("patient_id").cast("decimal(38,0)")))).first()[0])
+    return json.dumps([request.since, request.since_mode, request.group_suffix, patients])
+
+
+def _cohort_name(request: ExportRequest, cohort: DataFrame | None) -> str | None:
+    """What the exports of one cohort share: null for all Patients. Patients that the caller names
+    go by the nickname, since a roster may change from one export to the next."""
+    if cohort is not None:
+        return f"patients:{request.nickname}"
+    return None if request.group_suffix is None else f"group:{request.group_suffix}"
 
 
-def _resume_point(spark: SparkSession, archive_ledger: DataFrame, own: DataFrame | None,
-                  request: ExportRequest, types: list[str], out: str) -> tuple[int, set[str]]:
+def _resume_point(spark: SparkSession, archive_ledger: DataFrame, own: DataFrame | None, request: ExportRequest,
+                  settings: str, cohort: str | None, types: list[str], out: str) -> tuple[int, set[str]]:
     """The export number and the types already finished, noting what this run was asked for.
 
     The requests and the ledger have a row per export and type at most.
@@ -109,6 +125,8 @@ def _resume_point(spark: SparkSession, archive_ledger: DataFrame, own: DataFrame
     finished = own.collect() if own is not None else []
     mine = [a for a in asked if a["nickname"] == request.nickname]
     seq, done, known = None, set(), {}
+    if any(a["cohort"] != cohort for a in mine):
+        raise ValueError(f"The exports named {request.nickname!r} belong to another cohort")
     if mine:
         last = max(a["export_seq"] for a in mine)
         runs = [a for a in mine if a["export_seq"] == last]
@@ -119,14 +137,14 @@ def _resume_point(spark: SparkSession, archive_ledger: DataFrame, own: DataFrame
             for t in known.keys() & set(types):
                 if known[t] != _filter_texts(request, t):
                     raise ValueError(f"Export {request.nickname!r} was started with other filters for {t}")
-            if any(a["settings"] != _settings(request) for a in runs):
-                raise ValueError(f"Export {request.nickname!r} was started with another since setting or cohort")
+            if any(a["settings"] != settings for a in runs):
+                raise ValueError(f"Export {request.nickname!r} was started with another since setting or other patients")
     if seq is None:
         last = archive_ledger.agg(F.max("export_seq")).first()[0]
         seq, done, known = max([last or 0, *(a["export_seq"] for a in asked)]) + 1, set(), {}
     new = [t for t in types if t not in known]
     if new:
-        row = (seq, request.nickname, request.started_at, _settings(request), new, [_filter_texts(request, t) for t in new])
+        row = (seq, request.nickname, request.started_at, settings, new, [_filter_texts(request, t) for t in new], cohort)
         spark.createDataFrame([row], REQUEST_SCHEMA).write.mode("append").parquet(path)
     return seq, done
 
@@ -185,15 +203,21 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     """Run one managed export of the landed source at ``root`` into ``out``.
 
     ``cohort`` (``patient_id``) names the patients, as from a roster, record numbers or an earlier
-    export; without it the request's Groups do. Returns the rows written by type and origin, with each type's watermark.
+    export; without it the request's Groups do. Returns the rows written by type and origin, with
+    each type's watermark. An incremental export with automatic cutoffs needs an earlier export of
+    its cohort.
     """
     out = out.rstrip("/")
     started = time.perf_counter()
     recs = records(spark, root)
     contexts = T.read_table(spark, root, T.EXPORT_CONTEXTS)
-    archive_ledger = H.ledger(contexts)
+    cohort = None if cohort is None else checkpointed(cohort.select("patient_id").distinct())
+    cohort_name = _cohort_name(request, cohort)
+    archive_ledger = H.ledger(contexts).withColumn("cohort", F.lit(None).cast("string"))
     own = _own_ledger(spark, out)
-    ledger_all = archive_ledger if own is None else archive_ledger.unionByName(own)
+    # Only exports of the same cohort say what is new, changed or gone; landed exports hold all Patients.
+    ledger_all = (archive_ledger if own is None else archive_ledger.unionByName(own)).filter(
+        F.col("cohort").eqNullSafe(F.lit(cohort_name)))
     statements = T.read_table(spark, root, T.SERVER_CAPABILITIES)
     declared = caps.declared_types(statements)
     if request.since_mode == "auto":
@@ -201,7 +225,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
     wanted = [r["resource_type"] for r in
               flt.select_types(spark.createDataFrame([(t,) for t in resolve_types(request.types)], "resource_type string"),
                                request.types, declared).collect()]
-    seq, done = _resume_point(spark, archive_ledger, own, request, wanted, out)
+    seq, done = _resume_point(spark, archive_ledger, own, request, _settings(request, cohort), cohort_name, wanted, out)
     _step(started, "resume point")
     todo = [t for t in wanted if t not in done]
     if not todo:
@@ -209,7 +233,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
 
     # Cutoffs, cohort and patient changes.
     cutoffs = _cutoffs(spark, ledger_all, request, todo)
-    cohort = checkpointed(_cohort(recs, request) if cohort is None else cohort.select("patient_id").distinct())
+    cohort = checkpointed(_cohort(recs, request)) if cohort is None else cohort
     _step(started, "cutoffs and cohort")
     archive = resource_lines(spark, root).select("export_seq", "resource_type", "id", "line", "origin")
     own_lines = _own_lines(spark, out)
@@ -228,10 +252,12 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
         F.lit(seq).alias("export_seq"), "patient_id"
     ).distinct()
     flagged = T.read_table(spark, root, T.EXPORT_NEW_PATIENTS).select("export_seq", "patient_id")
+    if cohort_name is not None:
+        flagged = flagged.limit(0)
     if path_exists(spark, f"{out}/new_patients"):
         flagged = flagged.unionByName(
             spark.read.schema("patient_id string, export_seq int").parquet(f"{out}/new_patients")
-            .select("export_seq", "patient_id"))
+            .select("export_seq", "patient_id").join(F.broadcast(ledger_all.select("export_seq").distinct()), "export_seq", "left_semi"))
     owed = H.pending_backfill(ledger_all, flagged.unionByName(new_patients), todo, request.since_mode)
     _step(started, "changes")
 
@@ -289,6 +315,7 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
         F.date_format(F.to_utc_timestamp("watermark", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("done_text"),
         F.col("watermark").alias("done_at"),
         F.lit(True).alias("complete"),
+        F.lit(cohort_name).cast("string").alias("cohort"),
     )
     new_rows = checkpointed(new_rows)
     _step(started, "watermarks")

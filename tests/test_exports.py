@@ -147,3 +147,35 @@ def test_any_cohort_can_be_exported(spark, sf0001, tmp_path):
     request = dataclasses.replace(SMALL, types=["Patient"], hydrate=False)
     exports.managed_export(spark, sf0001, request, out, cohort=patients)
     assert [json.loads(v)["id"] for *_, v in _rows(spark, out)] == sorted(r[0] for r in patients.collect())
+
+
+def _deleted(spark, out, seq):
+    path = f"{out}/tombstones/export_seq={seq}"
+    return {e["request"]["url"] for b in _texts(spark, path) for e in json.loads(b)["entry"]}
+
+
+def test_cohorts_in_one_folder_delete_only_their_own_records(spark, sf0001, tmp_path):
+    out = str(tmp_path / "exports")
+    recs = exports.records(spark, sf0001)
+    everyone = [r[0] for r in exports.co.patients(recs).select("patient_id").orderBy("patient_id").collect()]
+    few = lambda ids: spark.createDataFrame([(i,) for i in ids], "patient_id string")
+    full = dataclasses.replace(SMALL, hydrate=False)
+    roster = dataclasses.replace(full, nickname="roster")
+    suffix = exports.co.group_members(recs).agg(F.min("group_id")).first()[0][-3:]
+    group = dataclasses.replace(full, nickname="group", group_suffix=suffix)
+    exports.managed_export(spark, sf0001, full, out)
+    first = spark.read.parquet(f"{out}/ledger").agg(F.max("export_seq")).first()[0]
+    live = {f"{t}/{json.loads(v)['id']}" for t, _, v in _rows(spark, out)}
+    exports.managed_export(spark, sf0001, roster, out, cohort=few(everyone[:3]))
+    exports.managed_export(spark, sf0001, group, out)
+    assert not live & (_deleted(spark, out, first + 1) | _deleted(spark, out, first + 2))
+
+    with pytest.raises(ValueError, match="other patients"):
+        exports.managed_export(spark, sf0001, roster, out, cohort=few(everyone[:2]))
+    with pytest.raises(ValueError, match="another cohort"):
+        exports.managed_export(spark, sf0001, dataclasses.replace(group, nickname="roster"), out)
+    # The roster's next export lacks one patient: gone from this series, and only here.
+    later = dataclasses.replace(roster, started_at="2024-07-15T00:00:00Z")
+    exports.managed_export(spark, sf0001, later, out, cohort=few(everyone[1:3]))
+    gone = _deleted(spark, out, first + 3)
+    assert f"Patient/{everyone[0]}" in gone and not gone & {f"Patient/{i}" for i in everyone[1:]}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cohortflow.operators import attachments as A
 from cohortflow.sources import lines as L
 from tests.conftest import lines_df
 
@@ -17,3 +18,23 @@ def test_long_records_are_read_and_broken_ones_reported(spark):
     kinds = {r["line_no"]: (r["kind"], r["code"]) for r in L.split_errors(rows).select("line_no", "kind", "code").collect()}
     assert kinds == {1: ("resource", None), 2: ("error", "exception")}
     assert [r["line_no"] for r in L.resource_lines(rows).select("line_no").collect()] == [1]
+
+
+def test_embedded_files_of_any_length(spark):
+    """A made-up Binary and a note that embed the same 25 MB, and a note that names the Binary."""
+    data = F.expr("repeat('QUJD', 8400000)")
+    bodies = [("Binary/b", "Binary", '{"resourceType":"Binary","id":"b","contentType":"text/plain","data":"', '"}'),
+              ("DocumentReference/d", "DocumentReference",
+               '{"resourceType":"DocumentReference","id":"d","content":[{"attachment":{"contentType":"text/plain","data":"', '"}}]}'),
+              ("DocumentReference/e", "DocumentReference",
+               '{"resourceType":"DocumentReference","id":"e","content":[{"attachment":{"contentType":"text/plain","url":"Binary/b"}}]}', None)]
+    recs = spark.createDataFrame(bodies, "ref string, resource_type string, head string, tail string").select(
+        "ref", "resource_type", F.when(F.col("tail").isNull(), F.col("head")).otherwise(
+            F.concat("head", data, "tail")).alias("body"))
+    blobs = A.binary_blobs(recs)
+    assert [(r[0], r[1]) for r in blobs.select("url", F.octet_length("content")).collect()] == [("Binary/b", 25_200_000)]
+    resolved = A.resolve(A.classify(A.attachment_rows(recs)), blobs)
+    found = {r[0]: tuple(r)[1:] for r in resolved.select("source_ref", "status", "size").collect()}
+    assert found == {"DocumentReference/d": ("already_done", None), "DocumentReference/e": ("newly_done", 25_200_000)}
+    texts = A.note_texts(recs, blobs).select("source_ref", F.octet_length("text")).collect()
+    assert sorted(map(tuple, texts)) == [("DocumentReference/d", 25_200_000), ("DocumentReference/e", 25_200_000)]
