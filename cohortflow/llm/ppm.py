@@ -1,17 +1,18 @@
 """Language-model scores by prediction by partial matching (PPM).
 
-The model is a trie of byte contexts. Each byte of a text, and the text's end, is predicted from
-the bytes before it, at most 15, across words and lines. A context gives up a part of its counts
-to escape to the context one byte shorter, down to none; the part is estimated for each length
-from how many bytes were seen once, twice and more often (modified Kneser-Ney). A shorter context
-counts in how many different longer ones it saw a byte. Beside this pretrained model stands an
+The model is a trie of byte contexts, pretrained on the corpus. Each byte of a text, and the text's
+end, is predicted from the six bytes before it, across words and lines. If that context never saw the
+byte, the model escapes to the context one byte shorter, and so on down to none. The chance to escape
+follows from how many different bytes a context saw (method D), and a shorter context leaves out
+those that the longer one saw: they would have been predicted there. Beside this model stands an
 adaptive one, the words that the text itself held so far, with a fixed small weight.
 
 Nothing that grows with the corpus is sent to every task. Each task sums the distinct windows, a
-byte and the 15 before it, of a few megabytes of text. These lists are dealt out by the three
-bytes before the predicted one, so that a branch of the trie meets in one place; there the windows
-are scored and the scores go back to the lists that asked for them. Only the probabilities of
-three-byte runs, at most 2^24, go everywhere.
+byte and the six before it, of a few megabytes of text. These lists are dealt out by context, so that
+a branch of the trie meets in one place; there the windows are scored and the scores go back to the
+lists that asked for them. Contexts that hold more than one in ``SHARE`` of all bytes would make hot
+branches. They are cut off as the top of the trie, which every task gets, and the branches below them
+are dealt out on their own. A sample says which contexts these are; their counts come from all texts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import re
 import zlib
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,138 +32,162 @@ from pyspark.sql import functions as F
 from cohortflow.llm.common import group_arrow, map_arrow, table, text_slices
 from cohortflow.session import checkpointed
 
-ORDER = 15
+ORDER = 6
 ADAPTIVE = 1 / 32
-BRANCH = 3
-SLICE = 2 << 20
-SHARD = 1 << 20
+SHARE = 2048
+# Texts, and characters of each, that show which contexts are frequent.
+SAMPLE, SAMPLE_CHARS = 2048, 4096
+SLICE = 6 << 20
+SHARD = 8 << 20
+# Scores travel as whole steps of this size.
+STEP = 1 / 2048
 # Bytes that UTF-8 never uses: the end of a text, and the gap between listed words.
 END, GAP = b"\xff", b"\xfe"
 # A word with the white space or end that closes it.
 _PIECE = re.compile(rb"[^\t-\r \xff]*[\t-\r \xff]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-RUNS, WINDOWS, WORDS, TEXTS = range(4)
+TOP, WINDOWS, WORDS, TEXTS = range(4)
 
 
-def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each byte of the texts and their ends: the eight bytes before it, nearest first, and
-    the seven before those with the byte itself last; then the number of windows of each text."""
+def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each byte of the texts and their ends, and how many each text has.
+
+    From the highest byte down, a number holds the six bytes before, nearest first, the length of
+    the context and the byte itself.
+    """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     flat = np.frombuffer(b"".join(END * ORDER + t + END for t in texts), np.uint8).astype(np.uint64)
-
-    def before(values, n):
-        return np.concatenate([np.zeros(n, np.uint64), values[:-n]])
-
-    near = before(flat, 1)
-    for n in (1, 2, 4):
-        near = near << np.uint64(8 * n) | before(near, n)
-    far = before(near, 8) & ~np.uint64(0xFF) | flat
+    out = flat | np.uint64(ORDER << 8)
+    for i in range(1, ORDER + 1):
+        out[i:] |= flat[:-i] << np.uint64(64 - 8 * i)
     inside = np.ones(len(flat), bool)
     inside[((np.cumsum(sizes + ORDER) - sizes - ORDER)[:, None] + np.arange(ORDER)).ravel()] = False
-    return near[inside], far[inside], sizes
-
-
-def in_order(near: np.ndarray, far: np.ndarray) -> np.ndarray:
-    """The order that sorts the windows."""
-    order = np.argsort(near)
-    key = near[order]
-    for part in (far >> np.uint64(32), far & np.uint64(0xFFFFFFFF)):
-        group = np.zeros(len(key), np.uint64)
-        np.cumsum(key[1:] != key[:-1], out=group[1:])
-        key = group << np.uint64(32) | part[order]
-        again = np.argsort(key)
-        order, key = order[again], key[again]
-    return order
-
-
-def distinct(near: np.ndarray, far: np.ndarray, shards: int):
-    """The distinct windows by shard, their shards, and the place of each window among them."""
-    order = in_order(near, far)
-    near, far = near[order], far[order]
-    new = np.ones(len(near), bool)
-    new[1:] = (near[1:] != near[:-1]) | (far[1:] != far[:-1])
-    place = np.empty(len(near), np.int64)
-    place[order] = np.cumsum(new) - 1
-    near, far = near[new], far[new]
-    shard = ((near >> np.uint64(64 - 8 * BRANCH)) * _MIX >> np.uint64(32)) % np.uint64(shards)
-    dealt = np.argsort(shard << np.uint64(32) | np.arange(len(near), dtype=np.uint64))
-    rank = np.empty(len(near), np.int64)
-    rank[dealt] = np.arange(len(near))
-    return near[dealt], far[dealt], shard[dealt].astype(np.int64), rank[place]
-
-
-def run_of(near: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    """The three-byte run that ends in the predicted byte, as a number."""
-    near = (near >> np.uint64(48)).astype(np.int64)
-    return (near & 0xFF) << 16 | (near >> 8) << 8 | byte
-
-
-def blend(n: np.ndarray, context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """The probability of each byte in its context, given that in the next shorter context.
-
-    ``n`` are the bytes' counts. A context without any leaves it to the shorter one.
+    return out[inside], sizes
+
+
+def shorten(found: np.ndarray, length: int) -> np.ndarray:
+    """The windows with a context of only ``length`` bytes."""
+    return found & np.uint64((1 << 64) - (1 << 64 - 8 * length) | 0xFF) | np.uint64(length << 8)
+
+
+def _among(values: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are in the sorted list, and where."""
+    at = np.minimum(np.searchsorted(listed, values), max(len(listed) - 1, 0))
+    return (listed[at] == values if len(listed) else np.zeros(len(values), bool)), at
+
+
+class Level(NamedTuple):
+    """What the contexts of one length say: an element for each different window, sorted.
+
+    ``n`` counts the byte in its context, ``total`` all bytes there and ``kinds`` the different ones.
+    ``low`` is the byte's probability in shorter contexts, without the bytes seen in this one.
     """
-    times = np.array([np.count_nonzero(n == i) for i in range(1, 5)]) + 1.0
-    rate = times[0] / (times[0] + 2 * times[1])
-    given = np.array([0, *(np.clip(i - (i + 1) * rate * times[i] / times[i - 1], 0.05, i - 0.05) for i in (1, 2, 3))])
-    given = given[np.minimum(n, 3).astype(np.int64)]
-    total = np.bincount(context, n)[context]
-    escape = np.bincount(context, given)[context]
-    return np.where(total > 0, (n - given + escape * shorter) / np.maximum(total, 1), shorter)
-
-
-def short_contexts(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The probability of each run's last byte after the two before it. ``runs`` are sorted."""
-    levels, n = [], counts
-    up = np.arange(len(runs))
-    for mask in (0xFFFFFF, 0xFFFF, 0xFF):
-        runs, up = np.unique(runs & mask, return_inverse=True)
-        n = np.bincount(up, n if mask == 0xFFFFFF else n > 0, len(runs))
-        levels.append((n, runs >> 8, up))
-    return _down(levels, np.full(len(runs), 1 / 256))
-
-
-def _down(levels, value: np.ndarray) -> np.ndarray:
-    for n, context, up in reversed(levels):
-        value = blend(n, context, value)[up]
-    return value
-
-
-def score_windows(near: np.ndarray, far: np.ndarray, counts: np.ndarray, runs: np.ndarray,
-                  chances: np.ndarray) -> np.ndarray:
-    """Log10 probability of each window's last byte after all bytes before it.
-
-    The windows are all those of some branches of the trie, repeated or not, with their counts in
-    the training texts, which may be zero. ``chances`` are the probabilities of the sorted ``runs``.
+
+    window: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
+    kinds: np.ndarray
+    low: np.ndarray
+
+
+def chance(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The probability of a byte in a context: from its own count, or by escaping to ``low``."""
+    total = np.maximum(total, 0.5)
+    return np.where(n > 0, (n - 0.5) / total, np.where(kinds > 0, kinds / (2 * total), 1) * low)
+
+
+def next_level(window: np.ndarray, n: np.ndarray, shorter: Level | None) -> Level:
+    """The level of these sorted windows with counts ``n``, given that of one byte less."""
+    new = np.diff(window >> np.uint64(8), prepend=np.uint64(0)) > 0
+    new[:1] = True
+    context = np.cumsum(new) - 1
+    seen = n > 0
+    total, kinds = np.bincount(context, n)[context], np.bincount(context, seen)[context]
+    if shorter is None:
+        return Level(window, n, total, kinds, 1 / np.maximum(256 - kinds, 1))
+    up = np.searchsorted(shorter.window, shorten(window, int(window[0] >> np.uint64(8) & np.uint64(0xFF)) - 1))
+    n_up = shorter.n[up]
+    # Bytes seen here are excluded there.
+    left = shorter.total[up] - np.bincount(context, np.where(seen, n_up, 0))[context]
+    low = chance(n_up, left, shorter.kinds[up] - kinds, shorter.low[up])
+    return Level(window, n, total, kinds, low)
+
+
+def top_levels(window: np.ndarray, n: np.ndarray) -> Level:
+    """The levels of the trie's top as one, sorted. It holds the frequent contexts whole."""
+    length, levels = window >> np.uint64(8) & np.uint64(0xFF), []
+    for i in range(ORDER + 1):
+        own = np.flatnonzero(length == i)
+        if len(own):
+            own = own[np.argsort(window[own])]
+            levels.append(next_level(window[own], n[own], levels[-1] if levels else None))
+    if not levels:
+        return Level(np.zeros(0, np.uint64), *[np.zeros(0)] * 4)
+    joined = [np.concatenate(x) for x in zip(*levels)]
+    order = np.argsort(joined[0])
+    return Level(*(x[order] for x in joined))
+
+
+def score_windows(found: np.ndarray, counts: np.ndarray, top: Level) -> np.ndarray:
+    """Log10 probability of each window's byte after those before it.
+
+    The windows are all those of some branches below the trie's ``top``, repeated or not, with their
+    counts in the training texts, which may be zero.
+    """
+    found, at = np.unique(found, return_inverse=True)
+    counts = np.bincount(at, counts)
+    level = None
+    for length in range(ORDER + 1):
+        window, up = np.unique(shorten(found, length), return_inverse=True)
+        level = next_level(window, np.bincount(up, counts), level)
+        known, place = _among(window, top.window)
+        if known.any():
+            level = Level(window, *(np.where(known, whole[place], own) for own, whole in zip(level[1:], top[1:])))
+    return np.log10(chance(*level[1:]))[up][at]
+
+
+def frequent_contexts(texts: list[bytes]) -> np.ndarray:
+    """The contexts of each length that hold at least one in ``SHARE`` of all bytes, sorted. The
+    empty context is always one."""
+    found = windows(texts)[0]
+    out = [np.zeros(1, np.uint64)]
+    for length in range(1, ORDER + 1):
+        context, n = np.unique(shorten(found, length) >> np.uint64(8), return_counts=True)
+        out.append(context[n * SHARE >= len(found)])
+    return np.sort(np.concatenate(out))
+
+
+def top_windows(found: np.ndarray, counts: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of the frequent contexts of every length, and their counts."""
+    tops = []
+    for length in range(ORDER + 1):
+        window = shorten(found, length)
+        inside, _ = _among(window >> np.uint64(8), frequent)
+        found, counts = found[inside], counts[inside]
+        own, at = np.unique(window[inside], return_inverse=True)
+        tops.append((own, np.bincount(at, counts, len(own))))
+    windows_, sums = zip(*tops)
+    return np.concatenate(windows_), np.concatenate(sums)
+
+
+def deal_windows(found: np.ndarray, frequent: np.ndarray, shards: int):
+    """The distinct windows by shard, their shards, and the place of each window among them.
+
+    A branch starts with a window's first context that isn't frequent. Windows without one are all
+    in the top, so any shard can score them.
     """
-    order = in_order(near, far)
-    near, far = near[order], far[order]
-    # How many bytes a window shares with the one before it, from the nearest on.
-    whole = np.stack([near, far], 1).astype(">u8").view(np.uint8)
-    differs = whole[1:] != whole[:-1]
-    common = np.concatenate([[0], np.where(near[1:] != near[:-1], differs[:, :8].argmax(1), np.where(
-        far[1:] != far[:-1], 8 + differs[:, 8:].argmax(1), ORDER + 1))]).astype(np.int8)
-    new = common <= ORDER
-    own = np.cumsum(new) - 1
-    n = np.bincount(own, counts[order])
-    common, near, byte = common[new], near[new], whole[new, -1].astype(np.int64)
-    row, levels = np.arange(len(near)), []
-    for length in range(ORDER, BRANCH - 1, -1):
-        starts = common < length
-        starts[0] = True
-        found, up = (np.cumsum(starts) - 1)[row] << 8 | byte, slice(None)
-        if length < ORDER:
-            found, up = np.unique(found, return_inverse=True)
-            n = np.bincount(up, n > 0, len(found))
-            up = up.astype(np.int32)
-        row, byte = (found >> 8).astype(np.int32), found & 0xFF
-        n = n.astype(np.uint32)
-        levels.append((n, row, up))
-        common, near = common[starts], near[starts]
-    value = _down(levels, chances[np.searchsorted(runs, run_of(near[row], byte))])
-    out = np.empty(len(order))
-    out[order] = np.log10(value)[own]
-    return out
+    own, at = np.unique(found, return_inverse=True)
+    branch, above = own.copy(), np.arange(len(own))
+    for length in range(ORDER + 1):
+        context = shorten(own[above], length) >> np.uint64(8)
+        inside, _ = _among(context, frequent)
+        branch[above[~inside]] = context[~inside]
+        above = above[inside]
+    shard = ((branch * _MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+    dealt = np.argsort(shard, kind="stable")
+    rank = np.empty(len(own), np.int64)
+    rank[dealt] = np.arange(len(own))
+    return own[dealt], shard[dealt], rank[at]
 
 
 def deal_words(texts: list[bytes], shards: int):
@@ -203,13 +229,26 @@ def _unpack(packed: bytes, kind) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-_LISTS = ("slice long, kind int, shard long, first long, near binary, far binary, counts binary, "
-          "row_ids array<{key}>, held_out array<boolean>, texts array<binary>")
+def _pack_windows(values: np.ndarray) -> bytes:
+    """Sorted windows as their steps, which are small."""
+    return _pack(np.diff(values, prepend=np.uint64(0)))
+
 
+def _unpack_windows(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
 
-def list_windows(docs: DataFrame, shards: int) -> DataFrame:
-    """The distinct windows and words of each slice of text by shard, its three-byte runs, and the
-    texts themselves. ``docs`` has ``row_id, held_out, text``."""
+
+_LISTS = ("slice long, kind int, shard long, first long, listed binary, counts binary, row_ids array<{key}>, "
+          "held_out array<boolean>, texts array<binary>")
+
+
+def list_windows(docs: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
+    """The distinct windows and words of each slice of text by shard, its windows of the trie's top,
+    and the texts themselves. ``docs`` has ``row_id, held_out, text``."""
+
+    def by_shard(kind, shard, listed, counts, pack):
+        bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
+        return [(kind, int(shard[a]), int(a), pack(listed[a:b]), _pack(counts[a:b])) for a, b in zip(bounds, bounds[1:])]
 
     def run(batches):
         number = TaskContext.get().partitionId() << 32
@@ -217,30 +256,26 @@ def list_windows(docs: DataFrame, shards: int) -> DataFrame:
             for rows, texts in text_slices(batch, "text", SLICE):
                 texts = [t.lower() for t in texts]
                 learnt = ~np.array(rows.column("held_out").to_pylist(), bool)
-                near, far, sizes = windows(texts)
-                near, far, shard, place = distinct(near, far, shards)
+                found, sizes = windows(texts)
+                own, shard, place = deal_windows(found, frequent, shards)
                 counts = np.bincount(place, np.repeat(learnt, sizes)).astype(np.uint32)
-                runs = run_of(near, (far & np.uint64(0xFF)).astype(np.int64))
-                runs, at = np.unique(runs, return_inverse=True)
-                lists = [(RUNS, 0, 0, _pack(runs), None, _pack(np.bincount(at, counts).astype(np.int64)))]
-                bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
-                lists += [(WINDOWS, int(shard[a]), int(a), _pack(near[a:b]), _pack(far[a:b]), _pack(counts[a:b]))
-                          for a, b in zip(bounds, bounds[1:])]
+                lists = by_shard(WINDOWS, shard, own, counts, _pack_windows)
+                own, counts = top_windows(own, counts, frequent)
+                order = np.argsort(own)
+                lists.append((TOP, 0, 0, _pack_windows(own[order]), _pack(counts[order].astype(np.int64))))
                 words, shard, places = deal_words(texts, shards)
                 counts = np.zeros(len(words), np.int64)
                 for own, use in zip(places, learnt):
                     if use:
                         np.add.at(counts, own, 1)
-                bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
-                lists += [(WORDS, int(shard[a]), int(a), GAP.join(words[a:b]), None, _pack(counts[a:b]))
-                          for a, b in zip(bounds, bounds[1:])]
-                lists.append((TEXTS, 0, 0, None, None, None))
+                lists += by_shard(WORDS, shard, words, counts, GAP.join)
+                lists.append((TEXTS, 0, 0, None, None))
                 ids = rows.column("row_id")
                 ends = pa.array([0] * len(lists) + [len(texts)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number] * len(lists), pa.int64()),
                      *(pa.array([x[i] for x in lists], t) for i, t in enumerate(
-                         (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))),
+                         (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))),
                      *(pa.ListArray.from_arrays(ends, x) for x in (
                          ids, pa.array((~learnt).tolist(), pa.bool_()), pa.array(texts, pa.binary())))],
                     names=names)
@@ -251,56 +286,58 @@ def list_windows(docs: DataFrame, shards: int) -> DataFrame:
     return map_arrow(docs, run, _LISTS.format(key=key))
 
 
-def run_chances(lists: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All three-byte runs and the probabilities of their last bytes; each task sums its counts
-    before they are moved."""
+def trie_top(lists: DataFrame) -> Level:
+    """The top of the trie, from the counts of all texts; each task sums its own before they move."""
 
     def add(batches):
-        total, held = np.zeros(1 << 24, np.int64), np.zeros(1 << 24, bool)
+        own, n = np.zeros(0, np.uint64), np.zeros(0)
         for batch in batches:
-            for runs, counts in zip(batch.column("near"), batch.column("counts")):
-                runs = _unpack(runs.as_py(), np.int64)
-                total[runs] += _unpack(counts.as_py(), np.int64)
-                held[runs] = True
-        found = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["run", "n"])
+            for listed, counts in zip(batch.column("listed"), batch.column("counts")):
+                own, at = np.unique(np.concatenate([own, _unpack_windows(listed.as_py())]), return_inverse=True)
+                n = np.bincount(at, np.concatenate([n, _unpack(counts.as_py(), np.int64)]))
+        yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(n.astype(np.int64))], names=["window", "n"])
 
-    runs = map_arrow(lists.filter(F.col("kind") == RUNS).select("near", "counts"), add, "run long, n long")
-    rows = runs.groupBy("run").agg(F.sum("n").alias("n")).orderBy("run").toArrow()
-    found = rows["run"].to_numpy().astype(np.int64)
-    return found.astype(np.int32), short_contexts(found, rows["n"].to_numpy().astype(float)).astype(np.float32)
+    sums = map_arrow(lists.filter(F.col("kind") == TOP).select("listed", "counts"), add, "window long, n long")
+    rows = sums.groupBy("window").agg(F.sum("n").alias("n")).toArrow()
+    return top_levels(rows["window"].to_numpy().astype(np.int64).view(np.uint64), rows["n"].to_numpy().astype(float))
 
 
-_ANSWERS = "slice long, kind int, first long, answers binary, vocabulary long"
+_ANSWERS = "slice long, kind int, first long, answers binary"
 
 
-def answer_lists(lists: DataFrame, runs: np.ndarray, chances: np.ndarray) -> DataFrame:
-    """For every list its windows' scores or its words' training counts, in the same order:
-    ``slice, kind, first, answers, vocabulary``, the last the different words learnt in the shard."""
+def window_scores(lists: DataFrame, top: Level) -> DataFrame:
+    """The scores of every list's windows, in the same order: ``slice, kind, first, answers``."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        kind, vocabulary = asked["kind"][0].as_py(), 0
-        if kind == WINDOWS:
-            counts = [_unpack(x.as_py(), np.uint32) for x in asked["counts"]]
-            sizes = [len(x) for x in counts]
-            out = score_windows(
-                *(np.concatenate([_unpack(x.as_py(), np.uint64) for x in asked[c]]) for c in ("near", "far")),
-                np.concatenate(counts), runs, chances).astype(np.float32)
-        else:
-            listed = [x.as_py().split(GAP) for x in asked["near"]]
-            sizes = [len(x) for x in listed]
-            known = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(listed)))}
-            place = np.fromiter(map(known.__getitem__, chain.from_iterable(listed)), np.int64, sum(sizes))
-            total = np.bincount(place, np.concatenate([_unpack(x.as_py(), np.int64) for x in asked["counts"]]))
-            out, vocabulary = total[place].astype(np.int64), int((total > 0).sum())
-        parts = np.split(out, np.cumsum(sizes)[:-1])
-        return pa.table({
-            "slice": asked["slice"], "kind": asked["kind"], "first": asked["first"],
-            "answers": pa.array([_pack(p) for p in parts], pa.binary()),
-            "vocabulary": pa.array([vocabulary] + [0] * (len(parts) - 1), pa.int64())})
+        listed = [_unpack_windows(x.as_py()) for x in asked["listed"]]
+        counts = np.concatenate([_unpack(x.as_py(), np.uint32) for x in asked["counts"]])
+        steps = np.rint(score_windows(np.concatenate(listed), counts, top) / -STEP)
+        parts = np.split(np.minimum(steps, 0xFFFF).astype(np.uint16), np.cumsum([len(x) for x in listed])[:-1])
+        return pa.table({"slice": asked["slice"], "kind": asked["kind"], "first": asked["first"],
+                         "answers": pa.array([_pack(p) for p in parts], pa.binary())})
+
+    asked = lists.filter(F.col("kind") == WINDOWS).select("slice", "kind", "shard", "first", "listed", "counts")
+    return group_arrow(asked.groupBy("shard"), answer, _ANSWERS)
 
-    asked = lists.filter(F.col("kind").isin(WINDOWS, WORDS)).select("slice", "kind", "shard", "first", "near", "far", "counts")
-    return group_arrow(asked.groupBy("kind", "shard"), answer, _ANSWERS)
+
+def word_counts(lists: DataFrame) -> DataFrame:
+    """The training counts of every list's words, in the same order, as :func:`window_scores` gives
+    scores. One row of each shard says how many different words were learnt there, and how many in all."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        listed = [x.as_py().split(GAP) for x in asked["listed"]]
+        known = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(listed)))}
+        place = np.fromiter(map(known.__getitem__, chain.from_iterable(listed)), np.int64)
+        total = np.bincount(place, np.concatenate([_unpack(x.as_py(), np.int64) for x in asked["counts"]]))
+        parts = np.split(total[place].astype(np.int64), np.cumsum([len(x) for x in listed])[:-1])
+        more = [0] * (len(parts) - 1)
+        return pa.table({"slice": asked["slice"], "kind": asked["kind"], "first": asked["first"],
+                         "answers": pa.array([_pack(p) for p in parts], pa.binary()),
+                         "vocabulary": pa.array([int((total > 0).sum()), *more], pa.int64()),
+                         "tokens": pa.array([int(total.sum()), *more], pa.int64())})
+
+    asked = lists.filter(F.col("kind") == WORDS).select("slice", "kind", "shard", "first", "listed", "counts")
+    return group_arrow(asked.groupBy("shard"), answer, _ANSWERS + ", vocabulary long, tokens long")
 
 
 def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -313,28 +350,25 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
     """
     rows = docs.select(F.col(doc_id).alias("row_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                        F.col(text).alias("text"))
-    size, ends = rows.agg(F.sum(F.octet_length("text")), F.count_if(~F.col("held_out"))).first()
+    size, rows_, ends = rows.agg(
+        F.sum(F.octet_length("text")), F.count("*"), F.count_if(~F.col("held_out"))).first()
     shards = max(8, (size or 0) // SHARD)
-    lists = checkpointed(list_windows(rows, shards))
-    answers = checkpointed(answer_lists(lists, *run_chances(lists)))
-    vocabulary = answers.agg(F.sum("vocabulary")).first()[0] or 0
-
-    def count(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_pydict({"n": pa.array(
-                [int(_unpack(x.as_py(), np.int64).sum()) for x in batch.column("counts")], pa.int64())})
-
-    words = map_arrow(lists.filter(F.col("kind") == WORDS).select("counts"), count, "n long")
-    tokens = ends + (words.agg(F.sum("n")).first()[0] or 0)
+    sample = rows.sample(min(1.0, SAMPLE / max(rows_, 1)), 1).select(F.substring("text", 1, SAMPLE_CHARS))
+    frequent = frequent_contexts([(r[0] or "").lower().encode() for r in sample.limit(2 * SAMPLE).collect()])
+    lists = checkpointed(list_windows(rows, frequent, shards))
+    words = checkpointed(word_counts(lists))
+    vocabulary, tokens = (x or 0 for x in words.agg(F.sum("vocabulary"), F.sum("tokens")).first())
+    tokens += ends
     scale = np.log10(tokens + vocabulary + (ends > 0) + 1)
+    answers = words.select("slice", "kind", "first", "answers").unionAll(window_scores(lists, trie_top(lists)))
 
     def add(own: pa.Table, answered: pa.Table) -> pa.Table:
         parts = sorted(zip(*(answered[c].to_pylist() for c in ("kind", "first", "answers"))))
-        value = np.concatenate([_unpack(x, np.float32) for kind, _, x in parts if kind == WINDOWS]).astype(float)
+        value = np.concatenate([_unpack(x, np.uint16) for kind, _, x in parts if kind == WINDOWS]) * -STEP
         count = np.concatenate([np.zeros(0, np.int64), *(_unpack(x, np.int64) for kind, _, x in parts if kind == WORDS)])
         texts = own["texts"][0].as_py()
-        near, far, sizes = windows(texts)
-        value = value[distinct(near, far, shards)[-1]]
+        found, sizes = windows(texts)
+        value = value[deal_windows(found, frequent, shards)[-1]]
         places = deal_words(texts, shards)[-1]
         n = np.array([len(at) + 1 for at in places], np.int64)
         base = [np.log10(count[at] + 1).sum() + np.log10(ends + 1) for at in places] - n * scale
@@ -348,7 +382,7 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
 
     key = rows.schema["row_id"].dataType.simpleString()
     texts = lists.filter(F.col("kind") == TEXTS).select("slice", "row_ids", "held_out", "texts")
-    paired = texts.groupBy("slice").cogroup(answers.select("slice", "kind", "first", "answers").groupBy("slice"))
+    paired = texts.groupBy("slice").cogroup(answers.groupBy("slice"))
     return paired.applyInArrow(add, (
         f"doc_id {key}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double"))
