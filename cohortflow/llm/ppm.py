@@ -3,7 +3,7 @@
 The model is a trie of byte contexts, pretrained on the corpus. Each byte of a text, and the text's
 end, is predicted from the six bytes before it, across words and lines. If that context never saw the
 byte, the model escapes to the context one byte shorter, and so on down to none. The chance to escape
-follows from how many different bytes a context saw (method D), and a shorter context leaves out
+follows from how many different bytes a context saw, and a shorter context leaves out
 those that the longer one saw: they would have been predicted there. Beside this model stands an
 adaptive one, the words that the text itself held so far, with a fixed small weight.
 
@@ -33,6 +33,8 @@ from cohortflow.llm.common import group_arrow, map_arrow, table, text_slices
 from cohortflow.session import checkpointed
 
 ORDER = 6
+# What each different byte of a context gives up to the escape.
+GIVEN = 0.3
 ADAPTIVE = 1 / 32
 SHARE = 2048
 # Texts, and characters of each, that show which contexts are frequent.
@@ -92,8 +94,8 @@ class Level(NamedTuple):
 
 def chance(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, low: np.ndarray) -> np.ndarray:
     """The probability of a byte in a context: from its own count, or by escaping to ``low``."""
-    total = np.maximum(total, 0.5)
-    return np.where(n > 0, (n - 0.5) / total, np.where(kinds > 0, kinds / (2 * total), 1) * low)
+    total = np.maximum(total, GIVEN)
+    return np.where(n > 0, (n - GIVEN) / total, np.where(kinds > 0, GIVEN * kinds / total, 1) * low)
 
 
 def next_level(window: np.ndarray, n: np.ndarray, shorter: Level | None) -> Level:
