@@ -150,13 +150,13 @@ def _edge_expressions(rules: tuple[Rule, ...], json_col: str, path_prefix: bool,
 
 
 def reference_edges(rows: DataFrame, rules: Sequence[Rule] = RULES, json_col: str = "body",
-                    path_prefix: bool = False) -> DataFrame:
+                    path_prefix: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty reference at the rules' paths.
 
     Columns: ``task, source_type, source_id, source_ref, path, pos, reference, target_type,
     target_key``. ``target_key`` is ``Type/id`` when the reference names the rule's target
     type (history suffix removed), else null. With ``path_prefix`` the path reads
-    ``Type.element[]``. Every source row is parsed once, for only the elements its type's
+    ``Type.element[]``; the ``carry`` columns of ``rows`` follow. Every source row is parsed once, for only the elements its type's
     rules walk, and exploded once.
     """
     context = id(rows.sparkSession.sparkContext)
@@ -164,15 +164,16 @@ def reference_edges(rows: DataFrame, rules: Sequence[Rule] = RULES, json_col: st
     rt = F.col("resource_type")
     # A struct with one field per source type holds the parsed row, and the paths are walked from
     # there. Exploding it as a single element keeps Spark from repeating the parse for each path.
-    parsed = rows.filter(rt.isin(*sources)).select(rt, F.explode(F.array(F.struct(*parses))).alias("parsed"))
+    parsed = rows.filter(rt.isin(*sources)).select(
+        rt, *carry, F.explode(F.array(F.struct(*parses))).alias("parsed"))
     exploded = parsed.select(
-        rt.alias("source_type"), parsed_id.alias("source_id"), edges.alias("edges"),
-    ).select("source_type", "source_id", F.explode("edges").alias("e"))
+        rt.alias("source_type"), parsed_id.alias("source_id"), edges.alias("edges"), *carry,
+    ).select("source_type", "source_id", *carry, F.explode("edges").alias("e"))
     return exploded.select(
         "e.task", "source_type", "source_id",
         F.concat_ws("/", "source_type", "source_id").alias("source_ref"),
         "e.path", "e.pos", "e.reference", "e.target_type",
-        typed_key(F.col("e.reference"), F.col("e.target_type")).alias("target_key"),
+        typed_key(F.col("e.reference"), F.col("e.target_type")).alias("target_key"), *carry,
     )
 
 
