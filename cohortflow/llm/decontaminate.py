@@ -229,12 +229,15 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id",
-                        text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text holds no window of an item, with all their columns."""
-    found = contamination(docs, items, doc_id, text).filter("n_hit > 0").select(
-        F.col("doc_id").alias("_contaminated")).distinct()
-    return docs.join(found, docs[doc_id].eqNullSafe(found["_contaminated"]), "left_anti")
+def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text holds no window of an item, with all their columns.
+
+    Rows go by their text alone: ids may be null or repeated. Repeated rows stay or go together, a
+    null text holds nothing, and a table without rows gives none.
+    """
+    texts = docs.select(F.md5(text).alias("digest"), F.col(text).alias("text"))
+    found = contamination(texts, items, "digest").filter("n_hit > 0").select(F.col("doc_id").alias("_contaminated")).distinct()
+    return docs.join(found, F.md5(docs[text]) == found["_contaminated"], "left_anti")
 
 
 def decontaminate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -164,20 +164,27 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-def decide(block: Block, trusted: bool) -> bool | None:
+def _stop_share(words: list[str]) -> float:
+    return sum(w in _STOPS for w in words) / max(len(words), 1)
+
+
+def decide(block: Block, trusted: bool, known: bool = True) -> bool | None:
     """Whether a block is main text, None if it is too short to tell. ``trusted``: whether the
-    element it stands in speaks for it."""
+    element it stands in speaks for it. ``known``: whether any block of the page reads like a
+    language with a list of stop words; if none does, length and links decide alone."""
     if block.aside:
         return False
-    size = len(block.text)
+    # Letters outside ASCII say more: a Chinese sentence has few.
+    size = len(block.text) if known else len(block.text.encode())
     if block.linked > MAX_LINKS * size:
         return None if trusted else False
     if size < SHORT:
         return None
     if trusted:
         return True
-    words = block.text.lower().split()
-    stops = sum(w in _STOPS for w in words) / len(words)
+    if not known:
+        return True if size > LONG // 2 else None
+    stops = _stop_share(block.text.lower().split())
     if stops >= STOP_HIGH:
         return True if size > LONG else None
     return None if stops >= STOP_LOW else False
@@ -186,10 +193,11 @@ def decide(block: Block, trusted: bool) -> bool | None:
 def main_text(page: str) -> str:
     """The main text of a page, its blocks parted by an empty line."""
     found = blocks(page)
-    labels = [decide(b, False) for b in found]
+    known = any(len(b.text) >= SHORT and not b.aside and _stop_share(b.text.lower().split()) >= STOP_LOW for b in found)
+    labels = [decide(b, False, known) for b in found]
     clear = {b.main for b, label in zip(found, labels) if label}
     trusted = [b.main > 0 and not b.wrapper and (b.main in clear or 0 not in clear) for b in found]
-    labels = [decide(b, True) if trust else label for b, trust, label in zip(found, trusted, labels)]
+    labels = [decide(b, True, known) if trust else label for b, trust, label in zip(found, trusted, labels)]
     near: list[tuple[int, bool] | None] = [None] * len(found)
     # The nearest decided block on either side; one before wins over one as near after.
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):

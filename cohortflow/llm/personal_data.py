@@ -27,8 +27,10 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# A word with a digit and at least six characters from there on.
-IDENTIFIER = r"(?<![A-Za-z0-9-])[A-Za-z-]{0,8}+[0-9][A-Za-z0-9-]{5,}+"
+# A word of at least six characters with a digit.
+IDENTIFIER = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]{6,}+"
+# A word as a pattern: a label ends with its colon or equals sign, even if its value follows at once.
+LABEL = r"[^\s:=]+[:=]?|[:=]"
 KINDS = (*PATTERNS, "id")
 CONTEXT = 40
 MIN_VALUES = 5
@@ -73,7 +75,7 @@ def matches(text: Column, kind: str) -> Column:
             F.get(ends, i).alias("end"),
             value.alias("value"),
             F.lower(F.regexp_extract(
-                F.substring(F.get(between, i), -CONTEXT, CONTEXT), r"(\S+)\s*$", 1)).alias("before")))
+                F.substring(F.get(between, i), -CONTEXT, CONTEXT), rf"({LABEL})\s*$", 1)).alias("before")))
 
     def locate(found):
         return let(F.split(text, pattern, -1), lambda between: let(
@@ -108,7 +110,7 @@ def discover(marked: DataFrame, docs: DataFrame, text: str = "text", min_values:
         F.col("values") >= min_values).select("before"))
     # How often each pattern occurs at all. Spark sends the patterns to the words where they are
     # few, and counts words before moving them where they are not.
-    words = docs.select(F.explode(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")).alias("before"))
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(LABEL), F.lit(0))).alias("before"))
     totals = checkpointed(words.join(support, "before", "left_semi").groupBy("before").agg(F.count("*").alias("total")))
     edges = checkpointed(edges.join(totals, "before"))
     fixed = F.col("kind") < KINDS.index("id")

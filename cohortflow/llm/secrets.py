@@ -24,7 +24,7 @@ from cohortflow.llm.common import map_arrow, table, text_slices
 
 KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN = re.compile(
-    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
@@ -89,8 +89,21 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _joined(spans: list[tuple[int, int, int]]) -> list[list[int]]:
+    """Sorted spans with those that overlap made one."""
+    out: list[list[int]] = []
+    for start, end, _ in spans:
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
+
+
 def _novel(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     found = []
+    taken = iter(_joined(known))
+    held = next(taken, None)
     words = _SENSITIVE.finditer(text)
     word = next(words, None)
     for m in _CANDIDATE.finditer(text):
@@ -99,7 +112,9 @@ def _novel(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int,
             word = next(words, None)
         if not word:
             break
-        if word.start() - REACH > end or any(a < end and start < b for a, b, _ in known):
+        while held and held[1] <= start:
+            held = next(taken, None)
+        if word.start() - REACH > end or held and held[0] < end:
             continue
         around = text[max(0, start - AROUND):start] + text[end:end + AROUND]
         if novelty(text[start:end], around) >= MIN_NOVELTY:

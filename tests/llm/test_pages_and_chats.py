@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import hashlib
 
+import pytest
+
 from cohortflow.llm import chat, page_text, warc
 
 LONG = "It was the best of times and it was the worst of times for all of us who were in the city then. " * 3
@@ -47,6 +49,18 @@ def test_a_story_beside_article_cards_is_kept():
     assert page_text.main_text(page) == f"{LONG.strip()}\n\n{LONG.strip()}"
 
 
+@pytest.mark.parametrize("story", [
+    "La mattina dopo il mercante tornò alla bottega vicino al porto, dove aveva lasciato le casse di spezie e di stoffe.",
+    "Na manhã seguinte, o mercador voltou à loja perto do porto, onde tinha deixado as caixas de especiarias e tecidos.",
+    "На следующее утро купец вернулся в лавку у порта, где оставил ящики с пряностями и цветными тканями.",
+    "第二天早上，商人回到港口附近的商店，他在那里留下了装满香料和彩色布料的箱子，发现一切都在原来的地方。",
+])
+def test_languages_without_stop_words_are_kept(story):
+    """Made-up stories in a plain element, beside a menu."""
+    page = f"<body><ul><li><a href=x>{story[:20]}</a></li></ul><div><p>{story}</p><p>{story}</p></div></body>"
+    assert page_text.main_text(page) == f"{story}\n\n{story}"
+
+
 def test_extract_keeps_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>x", "old")], "page_id long, html string, text string")
     assert [tuple(r) for r in page_text.extract(pages).orderBy("page_id").collect()] == [(1, ""), (2, "x")]
