@@ -17,7 +17,6 @@ are dealt out on their own. A sample says which contexts these are; their counts
 
 from __future__ import annotations
 
-import re
 import zlib
 from itertools import chain
 from typing import NamedTuple
@@ -45,8 +44,8 @@ SHARD = 8 << 20
 STEP = 1 / 2048
 # Bytes that UTF-8 never uses: the end of a text, and the gap between listed words.
 END, GAP = b"\xff", b"\xfe"
-# A word with the white space or end that closes it.
-_PIECE = re.compile(rb"[^\t-\r \xff]*[\t-\r \xff]")
+# White space and ends, between words.
+_BREAKS = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r " + END))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 TOP, WINDOWS, WORDS, TEXTS = range(4)
 
@@ -172,13 +171,22 @@ def top_windows(found: np.ndarray, counts: np.ndarray, frequent: np.ndarray) ->
     return np.concatenate(windows_), np.concatenate(sums)
 
 
-def deal_windows(found: np.ndarray, frequent: np.ndarray, shards: int):
-    """The distinct windows by shard, their shards, and the place of each window among them.
+def count_windows(found: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows, sorted, and how often each is ``learnt``."""
+    rest, byte, shift = np.uint64((1 << 64) - (1 << 16)), np.uint64(0xFF), np.uint64(8)
+    # The flag takes the place of the length, which is the same for all.
+    key = np.sort(found & rest | (found & byte) << shift | learnt)
+    starts = np.flatnonzero(np.diff(key >> shift, prepend=~np.uint64(0)))
+    own = key[starts]
+    return own & rest | np.uint64(ORDER << 8) | own >> shift & byte, np.add.reduceat(key & byte, starts).astype(np.uint32)
+
+
+def deal_windows(own: np.ndarray, frequent: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shard of each distinct window, and the order that sorts them by shard.
 
     A branch starts with a window's first context that isn't frequent. Windows without one are all
     in the top, so any shard can score them.
     """
-    own, at = np.unique(found, return_inverse=True)
     branch, above = own.copy(), np.arange(len(own))
     for length in range(ORDER + 1):
         context = shorten(own[above], length) >> np.uint64(8)
@@ -186,16 +194,37 @@ def deal_windows(found: np.ndarray, frequent: np.ndarray, shards: int):
         branch[above[~inside]] = context[~inside]
         above = above[inside]
     shard = ((branch * _MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
-    dealt = np.argsort(shard, kind="stable")
-    rank = np.empty(len(own), np.int64)
-    rank[dealt] = np.arange(len(own))
-    return own[dealt], shard[dealt], rank[at]
+    return shard, np.argsort(shard, kind="stable")
+
+
+def in_order(found: np.ndarray) -> np.ndarray:
+    """The order that sorts the windows: by the lower half of their bits, then by the upper one.
+
+    Sorting numbers that end in their own place is several times as fast as ``np.argsort``.
+    """
+    bits, place = np.uint64(36), np.arange(len(found), dtype=np.uint64)
+    mask = (np.uint64(1) << bits) - np.uint64(1)
+    low = (found >> np.uint64(16) & np.uint64(0xFFFFF)) << np.uint64(8) | found & np.uint64(0xFF)
+    order = np.sort(low << bits | place) & mask
+    return order[np.sort(found[order] >> bits << bits | place) & mask].astype(np.int64)
+
+
+def spread_scores(found: np.ndarray, scores: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
+    """The score of each window, repeated or not, from those of the distinct ones by shard."""
+    order = in_order(found)
+    new = np.diff(found[order], prepend=~found[order[:1]]) != 0
+    _, dealt = deal_windows(found[order[new]], frequent, shards)
+    own = np.empty(len(dealt))
+    own[dealt] = scores
+    out = np.empty(len(found))
+    out[order] = own[np.cumsum(new) - 1]
+    return out
 
 
 def deal_words(texts: list[bytes], shards: int):
     """The distinct words of the texts by shard, their shards, and each text's places among them."""
     split = [t.split() for t in texts]
-    listed = sorted(set(chain.from_iterable(split)))
+    listed = list(dict.fromkeys(chain.from_iterable(split)))
     shard = np.fromiter(map(zlib.crc32, listed), np.int64, len(listed)) % shards
     order = np.argsort(shard, kind="stable")
     listed = [listed[i] for i in order.tolist()]
@@ -203,21 +232,32 @@ def deal_words(texts: list[bytes], shards: int):
     return listed, shard[order], [np.fromiter(map(place.__getitem__, own), np.int64, len(own)) for own in split]
 
 
-def with_repeats(text: bytes, scores: np.ndarray) -> float:
-    """The log10 probability of a text from those of its bytes and end, each word predicted by the
-    model and, with weight ``ADAPTIVE``, by its share of the words before it."""
-    known: dict[bytes, int] = {}
-    starts, earlier = [], []
-    for m in _PIECE.finditer(text + END):
-        starts.append(m.start())
-        earlier.append(known.get(m[0], 0))
-        known[m[0]] = earlier[-1] + 1
-    before = np.arange(len(starts))
-    share = ADAPTIVE * np.array(earlier) / np.maximum(before, 1)
-    out = np.add.reduceat(scores, starts) + np.log10(1 - ADAPTIVE) * (before > 0)
-    again = share > 0
-    out[again] = np.logaddexp2(out[again] / np.log10(2), np.log2(share[again])) * np.log10(2)
-    return float(out.sum())
+def with_repeats(texts: list[bytes], scores: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
+    """The log10 probability of each text from those of its bytes and end, each word predicted by the
+    model and, with weight ``ADAPTIVE``, by its share of the words before it.
+
+    ``scores`` are those of all texts in turn, ``places`` tell each text's words apart.
+    """
+    flat = np.frombuffer(END.join(texts) + END, np.uint8)
+    inside = ~_BREAKS[flat]
+    edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    sums = np.concatenate([[0], np.cumsum(scores)])
+    word = sums[edge[1::2]] - sums[edge[::2]]
+    size = np.fromiter(map(len, places), np.int64, len(places))
+    text = np.repeat(np.arange(len(texts)), size)
+    before = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
+    # How often each word stood earlier in its text: its place among equal ones.
+    key = text << 32 | np.concatenate([*places, np.zeros(0, np.int64)])
+    order = np.argsort(key, kind="stable")
+    starts = np.flatnonzero(np.diff(key[order], prepend=-1))
+    earlier = np.empty(len(key), np.int64)
+    earlier[order] = np.arange(len(key)) - np.repeat(starts, np.diff(starts, append=len(key)))
+    mixed = word + np.log10(1 - ADAPTIVE) * (before > 0)
+    again = earlier > 0
+    share = ADAPTIVE * earlier[again] / before[again]
+    mixed[again] = np.logaddexp2(mixed[again] / np.log10(2), np.log2(share)) * np.log10(2)
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    return np.diff(sums[ends], prepend=0) + np.bincount(text, mixed - word, len(texts))
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -259,9 +299,9 @@ def list_windows(docs: DataFrame, frequent: np.ndarray, shards: int) -> DataFram
                 texts = [t.lower() for t in texts]
                 learnt = ~np.array(rows.column("held_out").to_pylist(), bool)
                 found, sizes = windows(texts)
-                own, shard, place = deal_windows(found, frequent, shards)
-                counts = np.bincount(place, np.repeat(learnt, sizes)).astype(np.uint32)
-                lists = by_shard(WINDOWS, shard, own, counts, _pack_windows)
+                own, counts = count_windows(found, np.repeat(learnt, sizes))
+                shard, dealt = deal_windows(own, frequent, shards)
+                lists = by_shard(WINDOWS, shard[dealt], own[dealt], counts[dealt], _pack_windows)
                 own, counts = top_windows(own, counts, frequent)
                 order = np.argsort(own)
                 lists.append((TOP, 0, 0, _pack_windows(own[order]), _pack(counts[order].astype(np.int64))))
@@ -369,18 +409,17 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
         value = np.concatenate([_unpack(x, np.uint16) for kind, _, x in parts if kind == WINDOWS]) * -STEP
         count = np.concatenate([np.zeros(0, np.int64), *(_unpack(x, np.int64) for kind, _, x in parts if kind == WORDS)])
         texts = own["texts"][0].as_py()
-        found, sizes = windows(texts)
-        value = value[deal_windows(found, frequent, shards)[-1]]
+        value = spread_scores(windows(texts)[0], value, frequent, shards)
         places = deal_words(texts, shards)[-1]
         n = np.array([len(at) + 1 for at in places], np.int64)
         base = [np.log10(count[at] + 1).sum() + np.log10(ends + 1) for at in places] - n * scale
-        scores = [with_repeats(t, x) for t, x in zip(texts, np.split(value, np.cumsum(sizes)[:-1]))]
+        scores = with_repeats(texts, value, places)
         return pa.table({
             "doc_id": pa.chunked_array([own["row_ids"].combine_chunks().flatten()]),
             "held_out": pa.chunked_array([own["held_out"].combine_chunks().flatten()]), "n_tokens": pa.array(n),
             "n_known": pa.array([int((count[at] > 0).sum()) + (ends > 0) for at in places], pa.int64()),
             "train_tokens": pa.array([tokens] * len(n), pa.int64()),
-            "base_score": pa.array(base), "score": pa.array(scores, pa.float64())})
+            "base_score": pa.array(base), "score": pa.array(scores)})
 
     key = rows.schema["row_id"].dataType.simpleString()
     texts = lists.filter(F.col("kind") == TEXTS).select("slice", "row_ids", "held_out", "texts")
