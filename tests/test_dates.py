@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,18 +17,17 @@ def utc(*args):
     return dt.datetime(*args)
 
 
+# A text without a zone may be as early as in UTC+14.
 LO_CASES = [
-    ("2020", utc(2019, 12, 31, 10, 0)),
-    ("2020-01", utc(2019, 12, 31, 10, 0)),
-    ("2020-01-01", utc(2019, 12, 31, 10, 0)),
-    ("2020-01-01T10:00:60-10:00", utc(2020, 1, 1, 20, 0, 59)),
-    ("2020-01-01T10:00:60-10", utc(2020, 1, 1, 20, 0, 59)),
-    ("2020-01-01T10:00:00Z", utc(2020, 1, 1, 10, 0)),
-    ("2020-01-01T10:00:00", utc(2019, 12, 31, 20, 0)),
-    ("2020-01-01T00:00:00+14:00", utc(2019, 12, 31, 10, 0)),
-    ("bogus", None),
-    ("2020-13-01", None),
-    (None, None),
+    ("2017", utc(2016, 12, 31, 10)),
+    ("2016-03", utc(2016, 2, 29, 10)),
+    ("2018-07-19", utc(2018, 7, 18, 10)),
+    ("2018-07-19T08:15:30", utc(2018, 7, 18, 18, 15, 30)),
+    ("2018-07-19T08:15:30Z", utc(2018, 7, 19, 8, 15, 30)),
+    ("2018-07-19T08:15:30.250+05:30", utc(2018, 7, 19, 2, 45, 30, 250000)),
+    ("2018-12-31T23:59:60Z", utc(2018, 12, 31, 23, 59, 59)),
+    ("2018-12-31T20:59:60-03", utc(2018, 12, 31, 23, 59, 59)),
+    ("2018-02-30", None), ("19/07/2018", None), ("", None), (None, None),
 ]
 
 HI_CASES = [
@@ -51,41 +51,30 @@ def test_hi(spark, text, want):
     assert got == want
 
 
-# Made-up rows for the test: a start time and "now" on a frozen clock, and Conditions whose
-# last-updated and recorded dates pick the watermark.
-START = "2021-09-14T21:23:45Z"
-NOW = "2021-09-14T21:23:45Z"
-WATERMARK_CASES = [
-    ({"meta": {"lastUpdated": "2020-01-01T10:00:60-10:00"}}, utc(2020, 1, 1, 20, 0, 59)),
-    ({"recordedDate": "2020"}, utc(2019, 12, 31, 10, 0)),
-    ({"recordedDate": "2020-01"}, utc(2019, 12, 31, 10, 0)),
-    ({"recordedDate": "2020-01-01"}, utc(2019, 12, 31, 10, 0)),
-    ({}, utc(2021, 9, 14, 21, 23, 45)),
-    ({"recordedDate": "bogus"}, utc(2021, 9, 14, 21, 23, 45)),
-    ({"meta": {"lastUpdated": "2019-10-01T00:00:00Z"}, "recordedDate": "2022-01-01"}, utc(2019, 10, 1)),
-]
-
-
-@pytest.mark.parametrize("fields,want", WATERMARK_CASES)
-def test_watermark(spark, fields, want):
-    import json
-
-    line = json.dumps({"resourceType": "Condition", "id": "c1", **fields})
-    rows = lines_df(spark, [(1, "001.x/Condition.000.ndjson.gz", 1, line)]).withColumn(
-        "resource_type", F.lit("Condition")
-    )
-    out = {r["resource_type"]: r["watermark"] for r in transaction_times(rows, ["Condition", "Device"], START, NOW).collect()}
-    assert out["Condition"] == want
-    assert out["Device"] == utc(2021, 9, 14, 21, 23, 45)
-    assert out["*"] == min(want, utc(2021, 9, 14, 21, 23, 45))
-
-
-def test_watermark_is_capped_at_start(spark):
-    import json
-
-    # Updated in 2019, created after the start but before now.
-    line = json.dumps({"resourceType": "Condition", "id": "c1", "meta": {"lastUpdated": "2019-05-05T00:00:00Z"},
-                       "recordedDate": "2021-09-14T22:00:00Z"})
-    rows = lines_df(spark, [(1, "f", 1, line)]).withColumn("resource_type", F.lit("Condition"))
-    out = transaction_times(rows, ["Condition"], "2021-09-14T21:00:00Z", "2021-09-14T23:00:00Z").collect()
-    assert {r["resource_type"]: r["watermark"] for r in out}["Condition"] == utc(2021, 9, 14, 21, 0)
+def watermarks(spark, conditions, start, now):
+    """The watermarks of made-up Conditions, given as ``(last updated, recorded)``, and of no Devices."""
+    rows = []
+    for i, (updated, recorded) in enumerate(conditions):
+        record = {"resourceType": "Condition", "id": str(i), "meta": {"lastUpdated": updated}, "recordedDate": recorded}
+        rows.append((1, "001.x/Condition.000.ndjson", i, json.dumps(record)))
+    lines = lines_df(spark, rows).withColumn("resource_type", F.lit("Condition"))
+    return {r["resource_type"]: r["watermark"] for r in transaction_times(lines, ["Condition", "Device"], start, now).collect()}
+
+
+START = utc(2023, 5, 2, 12)
+
+
+@pytest.mark.parametrize("conditions,want", [
+    # The latest date of any record counts, whichever field holds it.
+    ([("2022-11-05T07:00:00Z", None), (None, "2023-01-20T09:30:00+01:00")], utc(2023, 1, 20, 8, 30)),
+    # Dates after now can't be right, and texts that aren't dates say nothing.
+    ([("2031-01-01T00:00:00Z", "2022-08"), ("soon", None)], utc(2022, 7, 31, 10)),
+    # A record changed while the export ran: the next one must fetch it again.
+    ([("2023-05-02T15:00:00Z", None)], START),
+    # Nothing to go by.
+    ([("soon", "2031")], START),
+    ([(None, None)], START),
+])
+def test_watermark(spark, conditions, want):
+    out = watermarks(spark, conditions, "2023-05-02T12:00:00Z", "2023-05-02T18:00:00Z")
+    assert out == {"Condition": want, "Device": START, "*": min(want, START)}
