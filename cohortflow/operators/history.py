@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import fhir_lo, utc_instant, utc_text
+from cohortflow.session import checkpointed
+from cohortflow.sources.lines import ANY_LENGTH
 from cohortflow.sources.records import CREATION_FIELD_DDL, creation_text
 
 CONTEXT_SCHEMA = (
@@ -266,38 +268,61 @@ def union_dedup(lines: DataFrame) -> DataFrame:
     )
 
 
-def current_state(lines: DataFrame, deletions: DataFrame) -> DataFrame:
-    """The current record set of an archive: newest version per key, less later deletions.
+# Where a chosen version lies. The digest tells apart lines that share a position.
+POSITION = ("export_seq", "file_path", "line_no", "digest")
 
-    ``lines``: resource lines ``(export_seq, resource_type, id, line)``. The newest version has
-    the latest ``lo(meta.lastUpdated)`` (missing earliest), then the higher ``export_seq``, then
-    the greatest line. ``deletions``: ``(export_seq, resource_type, id)``; a key deleted in an
-    export after its kept version's export is dropped. Returns ``resource_type, id,
-    export_seq, last_updated, line``.
+
+def newest_versions(lines: DataFrame) -> DataFrame:
+    """The newest version of each record, told by its position instead of its text.
+
+    ``lines``: resource lines ``(export_seq, file_path, line_no, resource_type, id, line)``. The newest
+    version has the latest ``lo(meta.lastUpdated)`` (missing earliest), then the higher
+    ``export_seq``, then the greatest line. Only dates, positions and digests are grouped; texts are
+    compared for those few records where different ones tie. Returns ``resource_type, id, updated,
+    version_id, n_bytes`` and :data:`POSITION`.
+    """
+    key = ["resource_type", "id"]
+    meta = F.from_json("line", "meta struct<lastUpdated:string, versionId:string>", ANY_LENGTH)["meta"]
+    updated = fhir_lo(meta["lastUpdated"])
+    versions = lines.select(
+        *key, "line",
+        F.struct(F.coalesce(updated, F.lit("0001-01-01T00:00:00Z").cast("timestamp")).alias("u"), "export_seq").alias("rank"),
+        F.struct(F.xxhash64("line").alias("digest"), "export_seq", "file_path", "line_no", updated.alias("updated"),
+                 meta["versionId"].alias("version_id"), F.octet_length("line").cast("long").alias("n_bytes")).alias("at"))
+    best = checkpointed(versions.groupBy(*key).agg(
+        F.max(F.struct("rank", "at")).alias("best"),
+        # The smallest digest of the same rank: another one if texts differ.
+        F.max(F.struct("rank", F.bitwise_not("at.digest").alias("inverse"))).alias("other"),
+    ).select(*key, "best.*", (F.bitwise_not("other.inverse") != F.col("best.at.digest")).alias("tied")))
+    tied = best.filter("tied").select(*key, F.col("rank").alias("top"))
+    by_text = [] if tied.isEmpty() else [versions.join(tied, key).filter(F.col("rank").eqNullSafe(F.col("top"))).groupBy(
+        *key).agg(F.max(F.struct("line", "at"))["at"].alias("at"))]
+    chosen = best.filter("not tied").select(*key, "at")
+    for more in by_text:
+        chosen = chosen.unionByName(more)
+    return chosen.select(*key, "at.*")
+
+
+def current_versions(lines: DataFrame, deletions: DataFrame) -> DataFrame:
+    """:func:`newest_versions` less those deleted later.
+
+    ``deletions``: ``(export_seq, resource_type, id)``; a record deleted in an export after that of its
+    newest version is dropped.
     """
-    updated = fhir_lo(F.get_json_object("line", "$.meta.lastUpdated"))
-    ranked = lines.select(
-        "resource_type", "id",
-        F.struct(
-            F.coalesce(updated, F.lit("0001-01-01T00:00:00Z").cast("timestamp")).alias("u"),
-            F.col("export_seq").alias("s"),
-            F.col("line").alias("l"),
-            updated.alias("updated"),
-        ).alias("rank"),
-    )
-    newest = ranked.groupBy("resource_type", "id").agg(F.max("rank").alias("r")).select(
-        "resource_type", "id",
-        F.col("r.s").alias("export_seq"), F.col("r.updated").alias("updated"), F.col("r.l").alias("line"),
-    )
     last_deleted = deletions.groupBy("resource_type", "id").agg(F.max("export_seq").alias("deleted_seq"))
-    survived = newest.join(last_deleted, ["resource_type", "id"], "left").filter(
-        F.col("deleted_seq").isNull() | (F.col("deleted_seq") <= F.col("export_seq"))
-    )
-    return survived.select(
-        "resource_type", "id", "export_seq",
-        utc_text("updated").alias("last_updated"),
-        "line",
-    )
+    return newest_versions(lines).join(last_deleted, ["resource_type", "id"], "left").filter(
+        F.col("deleted_seq").isNull() | (F.col("deleted_seq") <= F.col("export_seq"))).drop("deleted_seq")
+
+
+def with_lines(versions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the text in ``line`` to ``versions`` with :data:`POSITION`.
+
+    A line that was landed twice at the same position comes twice.
+    """
+    texts = lines.select(
+        "line", F.struct("export_seq", "file_path", "line_no", F.xxhash64("line").alias("digest")).alias("at"))
+    same = [F.col(c).eqNullSafe(F.col(f"at.{c}")) for c in POSITION]
+    return versions.join(texts, same).drop("at")
 
 
 def active_resources(lines: DataFrame, active: DataFrame, producers: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from cohortflow.operators import history as H
 from cohortflow.operators.rules import producer_pairs
 from cohortflow.plans.common import export_lines
 from cohortflow.plans.history import ledger
-from cohortflow.session import checkpointed, scratch_path
+from cohortflow.session import checkpointed
 from cohortflow.sources import lines as L
 from cohortflow.sources.named_files import write_named_files
+from cohortflow.sources.published import new_folder, publish
 
 
 def pooled_files(lines: DataFrame, ledger_rows: DataFrame) -> DataFrame:
@@ -42,11 +43,10 @@ def publish_pooled_folder(spark: SparkSession, root: str, out: str | None = None
     """
     lines = export_lines(spark, root)
     files = checkpointed(pooled_files(lines, ledger(spark, root)))
-    folder = scratch_path(spark, "pool") if out is None else f"{out.rstrip('/')}/{scratch_path(spark, 'pool').rsplit('/', 1)[1]}"
+    folder = new_folder(spark, "pool", out)
     write_named_files(lines.join(files, ["export_seq", "file_path"]).withColumnRenamed("pooled_name", "name"), folder)
     if out is not None:
-        spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("published_at")).write.mode(
-            "append").parquet(f"{out.rstrip('/')}/published")
+        publish(spark, out, folder)
     read = spark.read.option("lineSep", "\n").text(folder).select(
         F.col("_metadata.file_name").alias("pooled_name"), F.col("value").alias("line"))
     found = L.parse_lines(read).filter("j.resourceType is not null and j.id is not null").groupBy("pooled_name").agg(
