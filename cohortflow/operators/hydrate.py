@@ -229,6 +229,23 @@ def first_mentions(items: DataFrame) -> DataFrame:
     return items.groupBy("target_key").agg(F.min(F.struct("source_ref", "task", "pos")).alias("first"))
 
 
+def reference_gaps(edges: DataFrame, held: DataFrame, store: DataFrame, failures: DataFrame) -> DataFrame:
+    """Per export and task, the distinct targets that references name, by where they can be had.
+
+    ``edges (export_seq, task, target_key)``, ``held (export_seq, ref)``, ``store (ref)`` and ``failures
+    (reference, retryable)``. A target counts once: in ``n_held`` if the export holds it, in
+    ``n_obtainable`` if the store does, in ``n_retry`` if fetching it failed for now, else in ``n_lost``.
+    """
+    targets = edges.filter("target_key is not null").select("export_seq", "task", F.col("target_key").alias("ref")).distinct()
+    found = (
+        targets.join(held.select("export_seq", "ref", F.lit(True).alias("held")).distinct(), ["export_seq", "ref"], "left")
+        .join(store.select("ref", F.lit(True).alias("stored")).distinct(), "ref", "left")
+        .join(failures.filter("retryable").select(F.col("reference").alias("ref"), F.lit(True).alias("retry")).distinct(), "ref", "left"))
+    place = F.when(F.col("held"), "held").when(F.col("stored"), "obtainable").when(F.col("retry"), "retry").otherwise("lost")
+    return found.groupBy("export_seq", "task").agg(
+        *(F.count_if(place == p).alias(f"n_{p}") for p in ("held", "obtainable", "retry", "lost")))
+
+
 def _item_statuses(items: DataFrame, resolved: DataFrame, held: DataFrame | None) -> DataFrame:
     if held is not None:
         resolved = resolved.join(

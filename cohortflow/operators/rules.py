@@ -8,6 +8,7 @@ Reference whose ``reference`` text is read. Closure rules (source equals target,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 
@@ -20,7 +21,7 @@ class Rule(NamedTuple):
     closure: bool = False
 
 
-def _pair(stem: str, source: str, paths: tuple[str, ...], family: str = "pract") -> list[Rule]:
+def _pair(stem: str, source: str, paths: tuple[str, ...], family: str = "practitioner") -> list[Rule]:
     """A Practitioner rule and its PractitionerRole twin over the same paths."""
     return [
         Rule(f"{stem}-pract", source, "Practitioner", paths, family),
@@ -32,15 +33,15 @@ def _pair(stem: str, source: str, paths: tuple[str, ...], family: str = "pract")
 RULES: tuple[Rule, ...] = tuple(
     [
         # Medications named by requests and dispenses.
-        Rule("meddisp-med", "MedicationDispense", "Medication", ("medicationReference",), "meds"),
-        Rule("medreq-med", "MedicationRequest", "Medication", ("medicationReference",), "meds"),
+        Rule("meddisp-med", "MedicationDispense", "Medication", ("medicationReference",), "medication"),
+        Rule("medreq-med", "MedicationRequest", "Medication", ("medicationReference",), "medication"),
         # Report results, then panel members to any depth.
-        Rule("dxr-results", "DiagnosticReport", "Observation", ("result[]",), "obs"),
-        Rule("obs-members", "Observation", "Observation", ("hasMember[]",), "obs", closure=True),
+        Rule("dxr-results", "DiagnosticReport", "Observation", ("result[]",), "observation"),
+        Rule("obs-members", "Observation", "Observation", ("hasMember[]",), "observation", closure=True),
         # Episodes of care.
-        Rule("docref-epofcare", "DocumentReference", "EpisodeOfCare", ("context.encounter[]",), "epofcare"),
-        Rule("enc-epofcare", "Encounter", "EpisodeOfCare", ("episodeOfCare[]",), "epofcare"),
-        Rule("meddisp-epofcare", "MedicationDispense", "EpisodeOfCare", ("context",), "epofcare"),
+        Rule("docref-epofcare", "DocumentReference", "EpisodeOfCare", ("context.encounter[]",), "episodeofcare"),
+        Rule("enc-epofcare", "Encounter", "EpisodeOfCare", ("episodeOfCare[]",), "episodeofcare"),
+        Rule("meddisp-epofcare", "MedicationDispense", "EpisodeOfCare", ("context",), "episodeofcare"),
     ]
     # Practitioners and practitioner roles.
     + _pair("allergy", "AllergyIntolerance", ("recorder", "asserter"))
@@ -52,9 +53,9 @@ RULES: tuple[Rule, ...] = tuple(
     + _pair("imm", "Immunization", ("performer[].actor",))
     + [
         Rule("meddisp-pract", "MedicationDispense", "Practitioner",
-             ("performer[].actor", "receiver[]", "substitution.responsibleParty[]"), "pract"),
+             ("performer[].actor", "receiver[]", "substitution.responsibleParty[]"), "practitioner"),
         Rule("meddisp-practrole", "MedicationDispense", "PractitionerRole",
-             ("performer[].actor", "substitution.responsibleParty[]"), "pract"),
+             ("performer[].actor", "substitution.responsibleParty[]"), "practitioner"),
     ]
     + _pair("medreq", "MedicationRequest", ("reportedReference", "requester", "performer", "recorder"))
     + _pair("obs", "Observation", ("performer[]",))
@@ -62,40 +63,40 @@ RULES: tuple[Rule, ...] = tuple(
     + _pair("procedure", "Procedure", ("recorder", "asserter", "performer[].actor"))
     + _pair("servreq", "ServiceRequest", ("requester", "performer[]"))
     + [
-        Rule("practrole-pract", "PractitionerRole", "Practitioner", ("practitioner",), "pract"),
+        Rule("practrole-pract", "PractitionerRole", "Practitioner", ("practitioner",), "practitioner"),
         # Locations, and their partOf ancestors.
-        Rule("dev-loc", "Device", "Location", ("location",), "loc"),
-        Rule("dxr-loc", "DiagnosticReport", "Location", ("subject",), "loc"),
+        Rule("dev-loc", "Device", "Location", ("location",), "location"),
+        Rule("dxr-loc", "DiagnosticReport", "Location", ("subject",), "location"),
         Rule("enc-loc", "Encounter", "Location",
-             ("hospitalization.origin", "hospitalization.destination", "location[].location"), "loc"),
-        Rule("imm-loc", "Immunization", "Location", ("location",), "loc"),
-        Rule("meddisp-loc", "MedicationDispense", "Location", ("location", "destination"), "loc"),
-        Rule("obs-loc", "Observation", "Location", ("subject",), "loc"),
-        Rule("practrole-loc", "PractitionerRole", "Location", ("location[]",), "loc"),
-        Rule("proc-loc", "Procedure", "Location", ("location",), "loc"),
-        Rule("servreq-loc", "ServiceRequest", "Location", ("subject", "locationReference[]"), "loc"),
-        Rule("loc-loc", "Location", "Location", ("partOf",), "loc", closure=True),
+             ("hospitalization.origin", "hospitalization.destination", "location[].location"), "location"),
+        Rule("imm-loc", "Immunization", "Location", ("location",), "location"),
+        Rule("meddisp-loc", "MedicationDispense", "Location", ("location", "destination"), "location"),
+        Rule("obs-loc", "Observation", "Location", ("subject",), "location"),
+        Rule("practrole-loc", "PractitionerRole", "Location", ("location[]",), "location"),
+        Rule("proc-loc", "Procedure", "Location", ("location",), "location"),
+        Rule("servreq-loc", "ServiceRequest", "Location", ("subject", "locationReference[]"), "location"),
+        Rule("loc-loc", "Location", "Location", ("partOf",), "location", closure=True),
         # Organizations, and their partOf ancestors.
-        Rule("dev-org", "Device", "Organization", ("owner",), "org"),
-        Rule("dxr-org", "DiagnosticReport", "Organization", ("performer[]", "resultsInterpreter[]"), "org"),
-        Rule("doc-org", "DocumentReference", "Organization", ("author[]", "authenticator", "custodian"), "org"),
+        Rule("dev-org", "Device", "Organization", ("owner",), "organization"),
+        Rule("dxr-org", "DiagnosticReport", "Organization", ("performer[]", "resultsInterpreter[]"), "organization"),
+        Rule("doc-org", "DocumentReference", "Organization", ("author[]", "authenticator", "custodian"), "organization"),
         Rule("enc-org", "Encounter", "Organization",
-             ("hospitalization.origin", "hospitalization.destination", "serviceProvider"), "org"),
-        Rule("epofcare-org", "EpisodeOfCare", "Organization", ("managingOrganization",), "org"),
+             ("hospitalization.origin", "hospitalization.destination", "serviceProvider"), "organization"),
+        Rule("epofcare-org", "EpisodeOfCare", "Organization", ("managingOrganization",), "organization"),
         Rule("imm-org", "Immunization", "Organization",
-             ("manufacturer", "performer[].actor", "protocolApplied[].authority"), "org"),
-        Rule("loc-org", "Location", "Organization", ("managingOrganization",), "org"),
-        Rule("meddisp-org", "MedicationDispense", "Organization", ("performer[].actor",), "org"),
+             ("manufacturer", "performer[].actor", "protocolApplied[].authority"), "organization"),
+        Rule("loc-org", "Location", "Organization", ("managingOrganization",), "organization"),
+        Rule("meddisp-org", "MedicationDispense", "Organization", ("performer[].actor",), "organization"),
         Rule("medreq-org", "MedicationRequest", "Organization",
-             ("reportedReference", "requester", "performer", "dispenseRequest.performer"), "org"),
-        Rule("obs-org", "Observation", "Organization", ("performer[]",), "org"),
+             ("reportedReference", "requester", "performer", "dispenseRequest.performer"), "organization"),
+        Rule("obs-org", "Observation", "Organization", ("performer[]",), "organization"),
         Rule("pat-org", "Patient", "Organization",
-             ("contact[].organization", "generalPractitioner[]", "managingOrganization"), "org"),
-        Rule("pract-org", "Practitioner", "Organization", ("qualification[].issuer",), "org"),
-        Rule("practrole-org", "PractitionerRole", "Organization", ("organization",), "org"),
-        Rule("proc-org", "Procedure", "Organization", ("performer[].actor", "performer[].onBehalfOf"), "org"),
-        Rule("servreq-org", "ServiceRequest", "Organization", ("requester", "performer[]"), "org"),
-        Rule("org-org", "Organization", "Organization", ("partOf",), "org", closure=True),
+             ("contact[].organization", "generalPractitioner[]", "managingOrganization"), "organization"),
+        Rule("pract-org", "Practitioner", "Organization", ("qualification[].issuer",), "organization"),
+        Rule("practrole-org", "PractitionerRole", "Organization", ("organization",), "organization"),
+        Rule("proc-org", "Procedure", "Organization", ("performer[].actor", "performer[].onBehalfOf"), "organization"),
+        Rule("servreq-org", "ServiceRequest", "Organization", ("requester", "performer[]"), "organization"),
+        Rule("org-org", "Organization", "Organization", ("partOf",), "organization", closure=True),
     ]
 )
 
@@ -104,7 +105,18 @@ REVERSE_ROLE_TASK = "pract-practrole"
 # The two note-inlining tasks.
 INLINE_TASKS = {"DocumentReference": "doc-inline", "DiagnosticReport": "dxr-inline"}
 
-FAMILIES = ("meds", "obs", "epofcare", "pract", "loc", "org", "inline")
+# What users choose hydration by: all rules of a family, or the inlining of notes.
+INLINE_FAMILY = "inline"
+FAMILIES = ("medication", "observation", "episodeofcare", "practitioner", "location", "organization", INLINE_FAMILY)
+
+
+def chosen_families(names: Sequence[str] | None) -> tuple[str, ...]:
+    """The families that ``names`` choose, in any case: all for None or ``all``, and no unknown ones."""
+    wanted = {n.casefold() for n in (names if names is not None else ("all",))}
+    unknown = wanted - {*FAMILIES, "all"}
+    if unknown:
+        raise ValueError(f"Unknown hydration families {sorted(unknown)}; known are {', '.join(FAMILIES)}")
+    return tuple(f for f in FAMILIES if f in wanted or "all" in wanted)
 
 
 def rules_for(families=None, tasks=None, targets=None, sources=None) -> tuple[Rule, ...]:

@@ -11,7 +11,7 @@ from cohortflow.plans.common import records, resource_lines
 from cohortflow.session import checkpointed, path_exists, scratch_path
 from cohortflow.sources import sinks
 
-FAMILIES = ("pract", "loc", "org")
+FAMILIES = ("practitioner", "location", "organization")
 
 
 def complete_provider_directory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

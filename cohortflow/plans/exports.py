@@ -45,7 +45,7 @@ from cohortflow.operators import extract as ex
 from cohortflow.operators import filters as flt
 from cohortflow.operators import history as H
 from cohortflow.operators import hydrate as Hy
-from cohortflow.operators.rules import RULES
+from cohortflow.operators.rules import INLINE_FAMILY, RULES, chosen_families, rules_for
 from cohortflow.plans.common import export_lines, failures, records, resource_lines
 from cohortflow.plans.hydration import searched_practitioners
 from cohortflow.plans.notes import blobs
@@ -393,29 +393,36 @@ def managed_incremental_export(spark: SparkSession, root: str, out: str | None =
 
 
 def hydrate_export_folder(spark: SparkSession, root: str, export_seq: int = 6,
-                          out: str | None = None) -> DataFrame:
-    """Complete one landed export: follow every rule to a fixpoint, inline note attachments.
-
-    Added records go to ``out/added`` as gzipped NDJSON by type and origin, rewritten note
-    records to ``out/inlined``; the landed export is never modified. Returns per task and
-    status the items and the source rows with at least one such item.
+                          out: str | None = None, families: Sequence[str] | None = None) -> DataFrame:
+    """Complete one landed export: follow the rules to a fixpoint, inline note attachments.
+
+    ``families`` of tasks can be chosen by name (``medication``, ``observation``, ``episodeofcare``,
+    ``practitioner``, ``location``, ``organization``, ``inline``); all run by default. Added records go to
+    ``out/added`` as gzipped NDJSON by type and origin, rewritten note records to ``out/inlined``; the
+    landed export is never modified. Returns per task and status the items and the source rows with at
+    least one such item.
     """
+    chosen = chosen_families(families)
     target = (out or scratch_path(spark, "hydrate-export")).rstrip("/")
     landed = export_lines(spark, root).filter(F.col("export_seq") == export_seq)
-    sources = L.resource_lines(landed).select(
+    held = L.resource_lines(landed).select(
         F.concat_ws("/", "resource_type", "id").alias("ref"), "resource_type", F.col("line").alias("body")
     ).dropDuplicates(["ref", "body"])
-    recs = records(spark, root)
-    added, outcomes = Hy.hydrate(sources, recs, RULES, failures=failures(spark, root),
-                                 searched=searched_practitioners(landed))
-    sinks.write_ndjson(added, f"{target}/added", compress=True, mode="overwrite")
-    held = sources.unionByName(added.select("ref", "resource_type", "body"))
-    resolved = A.resolve(A.classify(A.attachment_rows(held, keep_empty=True)), blobs(spark, root),
-                         failures(spark, root))
-    sinks.write_ndjson(A.inline(held, resolved).filter("changed"), f"{target}/inlined", compress=True,
-                       mode="overwrite", by=("resource_type",))
-    link_stats = outcomes.groupBy("task", "status").agg(
-        F.count(F.lit(1)).alias("items"), F.countDistinct("source_ref").alias("source_rows")
-    )
-    return link_stats.unionByName(A.inline_stats(resolved))
-
+    stats = []
+    rules = rules_for(families=chosen)
+    if rules:
+        added, outcomes = Hy.hydrate(held, records(spark, root), rules, failures=failures(spark, root),
+                                     searched=searched_practitioners(landed))
+        sinks.write_ndjson(added, f"{target}/added", compress=True, mode="overwrite")
+        held = held.unionByName(added.select("ref", "resource_type", "body"))
+        stats.append(outcomes.groupBy("task", "status").agg(
+            F.count(F.lit(1)).alias("items"), F.countDistinct("source_ref").alias("source_rows")))
+    if INLINE_FAMILY in chosen:
+        resolved = A.resolve(A.classify(A.attachment_rows(held, keep_empty=True)), blobs(spark, root),
+                             failures(spark, root))
+        sinks.write_ndjson(A.inline(held, resolved).filter("changed"), f"{target}/inlined", compress=True,
+                           mode="overwrite", by=("resource_type",))
+        stats.append(A.inline_stats(resolved))
+    if not stats:
+        return spark.createDataFrame([], "task string, status string, items long, source_rows long")
+    return stats[0] if len(stats) == 1 else stats[0].unionByName(stats[1])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortflow.fhir import ALREADY_DONE, NEWLY_DONE
 from cohortflow.functions.refs import typed_key
 from cohortflow.operators import hydrate as H
-from cohortflow.operators.rules import Rule, rules_for
+from cohortflow.operators.rules import RULES, Rule, rules_for
 from cohortflow.plans.common import export_lines, failures, records, resource_lines
 from cohortflow.session import scratch_path
 from cohortflow.sources import lines as L
@@ -124,7 +124,7 @@ def observation_members_closure(spark: SparkSession, root: str) -> DataFrame:
 def hydrate_locations(spark: SparkSession, root: str) -> DataFrame:
     """Locations named by the nine location rules, plus all their ``partOf`` ancestors."""
     recs = records(spark, root)
-    direct_rules = [r for r in rules_for(families=("loc",)) if not r.closure]
+    direct_rules = [r for r in rules_for(families=("location",)) if not r.closure]
     direct = (
         H.reference_edges(recs, direct_rules).filter(F.col("target_key").isNotNull())
         .select(F.col("target_key").alias("node")).distinct()
@@ -162,6 +162,24 @@ def hydration_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def hydration_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """What each hydration task would find to do in each export, to choose which families to run.
+
+    Returns ``export_seq, task, family`` and the numbers of distinct records one reference away that the
+    export holds, that the source has, whose fetch can be tried again, and that are lost.
+    """
+    lines = resource_lines(spark, root).select("export_seq", "resource_type", "id", F.col("line").alias("body"))
+    targets = lines.filter(F.col("resource_type").isin(*sorted({r.target for r in RULES})))
+    gaps = H.reference_gaps(
+        H.reference_edges(lines, RULES, carry=["export_seq"]),
+        targets.select("export_seq", F.concat_ws("/", "resource_type", "id").alias("ref")),
+        records(spark, root), failures(spark, root))
+    # One row for each task.
+    families = spark.createDataFrame([(r.task, r.family) for r in RULES], "task string, family string")
+    return gaps.join(F.broadcast(families), "task").select(
+        "export_seq", "task", "family", "n_held", "n_obtainable", "n_retry", "n_lost")
+
+
 def roles_for_practitioners(spark: SparkSession, root: str) -> DataFrame:
     """Per export, store roles pointing at its held Practitioners not already searched there."""
     lines = resource_lines(spark, root, extra="practitioner struct<reference:string>")
@@ -225,7 +243,7 @@ def hydrate_organizations(spark: SparkSession, root: str, out: str | None = None
     shared checkpoint area by default).
     """
     recs = records(spark, root)
-    return _complete(recs.filter(F.col("resource_type") != "Organization"), recs, rules_for(families=("org",)),
+    return _complete(recs.filter(F.col("resource_type") != "Organization"), recs, rules_for(families=("organization",)),
                      failures(spark, root), out or scratch_path(spark, "hydrate-organizations"))
 
 
@@ -237,7 +255,7 @@ def hydrate_practitioners(spark: SparkSession, root: str, out: str | None = None
     origin with its status and the number of records naming it. The records found are written
     as gzipped NDJSON under ``out`` (a fresh folder in the shared checkpoint area by default).
     """
-    rules = rules_for(families=("pract",))
+    rules = rules_for(families=("practitioner",))
     types = {r.source for r in rules} | {r.target for r in rules}
     held = resource_lines(spark, root).filter(F.col("resource_type").isin(*sorted(types))).select(
         F.concat_ws("/", "resource_type", "id").alias("ref"), "resource_type", F.col("line").alias("body"))

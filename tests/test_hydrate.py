@@ -10,7 +10,7 @@ from cohortflow.operators import hydrate as Hy
 from cohortflow.operators.rules import rules_for
 from tests.conftest import records_df, ref, resource
 
-MEDS = rules_for(families=("meds",))
+MEDS = rules_for(families=("medication",))
 
 
 def _added(added):
@@ -55,7 +55,7 @@ def test_held_targets_are_not_added_and_rerun_adds_nothing(spark):
 
 
 def test_members_to_any_depth_once_each_despite_cycles(spark):
-    obs = rules_for(families=("obs",))
+    obs = rules_for(families=("observation",))
     sources = records_df(spark, [resource("Observation", "0", hasMember=[ref("Observation/a")])])
     store = records_df(spark, [
         resource("Observation", "a", hasMember=[ref("Observation/b"), ref("Observation/c")]),
@@ -68,7 +68,7 @@ def test_members_to_any_depth_once_each_despite_cycles(spark):
 
 
 def test_reverse_role_search(spark):
-    pract = rules_for(families=("pract",))
+    pract = rules_for(families=("practitioner",))
     sources = records_df(spark, [
         resource("Practitioner", "p1"),
         resource("Encounter", "e1", participant=[{"individual": ref("Practitioner/p2")},
