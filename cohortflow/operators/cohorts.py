@@ -3,6 +3,8 @@ and the changes between two exports' patient lists (new, deleted, merged)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,14 +88,14 @@ def cohort_from_export(resource_lines: DataFrame) -> DataFrame:
     )
 
 
-def replaces_links(patient_rows: DataFrame, json_col: str = "body") -> DataFrame:
-    """``(patient_id, replaced_id)`` for each ``replaces`` link to a Patient (one hop)."""
+def replaces_links(patient_rows: DataFrame, json_col: str = "body", carry: Sequence[str] = ()) -> DataFrame:
+    """``(patient_id, replaced_id)`` for each ``replaces`` link to a Patient (one hop), with ``carry`` columns."""
     parsed = patient_rows.withColumn("j", F.from_json(F.col(json_col), "id string, " + LINK_SCHEMA))
-    links = parsed.select(F.col("j.id").alias("patient_id"), F.explode("j.link").alias("l"))
+    links = parsed.select(*carry, F.col("j.id").alias("patient_id"), F.explode("j.link").alias("l"))
     other = F.col("l.other.reference")
     return (
         links.filter((F.col("l.type") == "replaces") & other.startswith("Patient/"))
-        .select("patient_id", F.regexp_extract(strip_history(other), "^Patient/(.*)$", 1).alias("replaced_id"))
+        .select(*carry, "patient_id", F.regexp_extract(strip_history(other), "^Patient/(.*)$", 1).alias("replaced_id"))
         .distinct()
     )
 

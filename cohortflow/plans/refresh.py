@@ -15,6 +15,7 @@ from cohortflow.operators import cohorts as co
 from cohortflow.operators import extract as ex
 from cohortflow.operators import filters as flt
 from cohortflow.operators import history as H
+from cohortflow.operators import series
 from cohortflow.plans.common import RECORD_NUMBER_SYSTEM, records, resource_lines
 from cohortflow.session import checkpointed, path_exists, scratch_path
 from cohortflow.sources import capabilities as caps
@@ -103,6 +104,42 @@ def roster_refresh_export(spark: SparkSession, root: str, previous: int = 6, sin
         F.lit("Patient").alias("resource_type"), F.col("patient_id").alias("id"), "patient_id", F.lit("removed").alias("reason")))
 
 
+def refresh_group_series(spark: SparkSession, root: str, out: str | None = None,
+                         names: DataFrame | None = None) -> DataFrame:
+    """Refresh every Group's own series of exports, untouched by those of other Groups.
+
+    Writes gzipped NDJSON to ``out/resources`` and deletion Bundles for patients who left to
+    ``out/tombstones``, both by series and run. ``names (group_id, series)`` may name the series; by
+    default each has the id of its Group. A series that belongs to another Group is refused. Returns
+    ``group_id, patient_id, state, n_records`` for each member and each patient of the previous export.
+    """
+    target = (out or scratch_path(spark, "group-series")).rstrip("/")
+    recs = records(spark, root)
+    members = co.cohort_by_group(recs, everyone_key=None)
+    files = checkpointed(series.previous_exports(T.read_table(spark, root, T.BULK_MANIFESTS)))
+    previous = resource_lines(spark, root).filter("resource_type = 'Patient'").join(
+        files.select("group_id", "source_url"), "source_url").select("group_id", "id", "line")
+    patients = recs.filter("resource_type = 'Patient'").select(flt.field_text("body", "id").alias("patient_id"), "body")
+    states = checkpointed(series.member_states(members, patients, previous))
+
+    groups = states.select("group_id").distinct()
+    names = checkpointed(groups.select("group_id", F.col("group_id").alias("series")) if names is None
+                         else names.select("group_id", "series").join(groups, "group_id", "left_semi").distinct())
+    series.claim_series(spark, target, names)
+    ledger = H.ledger(T.read_table(spark, root, T.EXPORT_CONTEXTS)).select("export_seq", "resource_type", "done_at")
+    cutoffs = files.select("group_id", "export_seq").distinct().join(ledger, "export_seq").drop("export_seq")
+    linked = ex.with_patient_link(recs).filter("patient_id is not null").withColumn("updated_at", flt.updated_instant())
+    run = F.lit(uuid.uuid4().hex).alias("run")
+    fetched = checkpointed(series.records_to_fetch(linked, states, cutoffs).select("group_id", "patient_id", "resource_type", "body"))
+    sinks.write_ndjson(fetched.join(names, "group_id").select("series", run, "resource_type", "body"),
+                       f"{target}/resources", by=("series", "run", "resource_type"))
+    left = states.filter(F.col("state").isin(series.REMOVED, series.GONE)).join(names, "group_id").select(
+        "series", run, F.concat(F.lit("Patient/"), "patient_id").alias("url"))
+    sinks.write_ndjson(left.withColumn("body", sinks.tombstone_bundle()), f"{target}/tombstones", by=("series", "run"))
+    counts = fetched.groupBy("group_id", "patient_id").agg(F.count("*").alias("n_records"))
+    return states.join(counts, ["group_id", "patient_id"], "left").fillna(0, ["n_records"])
+
+
 def resume_interrupted_export(spark: SparkSession, root: str, export_seq: int = 7, out: str | None = None,
                               types: Sequence[str] | None = None, filters: Mapping[str, Sequence[str]] | None = None,
                               since: str | None = None) -> DataFrame:

@@ -16,11 +16,12 @@ def write_ndjson(df: DataFrame, path: str, compress: bool = True, mode: str = "a
     """Write the JSON column as NDJSON under ``path/<col>=<value>/...`` per ``by`` columns.
 
     ``mode`` is ``append`` (add files) or ``overwrite`` (replace the folder's contents).
-    Rows are not shuffled by type first: one type may hold a large share of all rows, so every
-    task writes its own file per type it holds and the work stays spread over all tasks.
+    Rows are gathered by folder first, so that small types share few files. Adaptive execution splits
+    a type that holds a large share of all rows into tasks, and thus files, of about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
     """
     cols = list(by)
-    out = df.select(*cols, F.col(json_col).alias("value"))
+    out = df.select(*cols, F.col(json_col).alias("value")).hint("rebalance", *(F.col(c) for c in cols))
     writer = out.write.mode(mode).partitionBy(*cols)
     if compress:
         writer = writer.option("compression", "gzip")

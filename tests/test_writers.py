@@ -7,6 +7,8 @@ import gzip
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from cohortflow.operators.collections import bundle_collections
 from cohortflow.operators.extract import with_patient_link
 from cohortflow.sources import sinks
@@ -73,3 +75,21 @@ def test_collection_bundles_hold_every_linked_record(spark):
         assert refs == sorted(f"{r['resourceType']}/{r['id']}" for r in recs if r["resourceType"] != "Organization" and (
             (r["resourceType"] == "Patient" and r["id"] == pid)
             or r.get("subject", {}).get("reference", "").split("/")[1:2] == [pid]))
+
+
+def test_files_are_few_and_of_bounded_size(spark, tmp_path):
+    """A large type is split. Small ones don't leave a file for each of the 16 tasks, but one that is
+    dealt to the same tasks as the large one can have as many files."""
+    text = F.concat(*(F.sha2(F.concat("id", F.lit(str(i))), 512) for i in range(8)))
+    rows = spark.range(20_000, numPartitions=16).select(
+        F.when(F.col("id") % 100 == 0, F.concat(F.lit("T"), F.col("id") % 300)).otherwise("Observation").alias("resource_type"), text.alias("body"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        sinks.write_ndjson(rows, str(tmp_path / "out"), compress=False, by=("resource_type",))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    sizes = {d.name: [f.stat().st_size for f in d.glob("part-*")] for d in (tmp_path / "out").iterdir() if d.is_dir()}
+    large = sizes.pop("resource_type=Observation")
+    assert len(large) >= 5 and max(large) < 8 << 20
+    assert sorted(len(files) for files in sizes.values())[:2] == [1, 1]
