@@ -49,10 +49,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds data, on whatever file system the cluster names it (HDFS,
-    object stores or local disk): listing it as text fails when it does not exist."""
+    object stores or local disk): listing it as text fails when it does not exist. Other failures,
+    such as a folder that can't be read, are raised."""
     try:
         spark.read.text(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
