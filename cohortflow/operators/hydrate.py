@@ -318,12 +318,16 @@ def hydrate(sources: DataFrame, store: DataFrame, rules: Sequence[Rule] = RULES,
         items = edges.filter(F.col("target_key").isNotNull())
         # The round's distinct keys meet the store once, bodies included: one scan of the
         # target types per round serves both the statuses and the rows to add.
-        looked = _checkpoint(
-            first_mentions(items)
-            .join(have.select(F.col("ref").alias("target_key"), F.lit(True).alias("is_held")), "target_key", "left")
-            .join(store.select(F.col("ref").alias("target_key"), F.col("resource_type").alias("found_type"),
-                               "body", F.lit(True).alias("found")), "target_key", "left")
-        )
+        stored = store.select(F.col("ref").alias("target_key"), F.col("resource_type").alias("found_type"),
+                              "body", F.lit(True).alias("found"))
+        named = first_mentions(items).join(
+            have.select(F.col("ref").alias("target_key"), F.lit(True).alias("is_held")), "target_key", "left")
+        if round_no:
+            # Later rounds name few keys. Written first, they are known to be few and go to the store's
+            # rows, so that the bodies of all others stay where they are.
+            named = _checkpoint(named)
+            stored = stored.join(named.select("target_key"), "target_key", "left_semi")
+        looked = _checkpoint(named.join(stored, "target_key", "left"))
         if report:
             resolved = _key_statuses(looked.select("target_key", "first", "found"), failures)
             outcome_parts.append(_checkpoint(_item_statuses(items, resolved, have)))

@@ -181,9 +181,10 @@ def _previous_patients(lines: DataFrame, ledger_rows: DataFrame, before: int) ->
     """Patient lines of the latest earlier export that wrote Patient in full."""
     last = (
         ledger_rows.filter((F.col("resource_type") == "Patient") & F.col("is_full") & (F.col("export_seq") < before))
-        .agg(F.max("export_seq").alias("export_seq"))
+        .agg(F.max("export_seq")).first()[0]
     )
-    return lines.filter(F.col("resource_type") == "Patient").join(F.broadcast(last), "export_seq", "left_semi")
+    # Given as a number, so that lines of other exports are left out before they are parsed.
+    return lines.filter((F.col("resource_type") == "Patient") & (F.col("export_seq") == F.lit(last).cast("int")))
 
 
 def _own_lines(spark: SparkSession, out: str) -> DataFrame | None:
@@ -248,9 +249,10 @@ def managed_export(spark: SparkSession, root: str, request: ExportRequest, out:
         "resource_type", F.col("patient_id").alias("id"), F.col("body").alias("line")
     )
     changes = co.cohort_changes(_previous_patients(archive, ledger_all, seq), current_patients)
-    new_patients = changes.filter(F.col("change") == "new").select(
+    # Read twice: for what they are owed, and to note them at the end.
+    new_patients = checkpointed(changes.filter(F.col("change") == "new").select(
         F.lit(seq).alias("export_seq"), "patient_id"
-    ).distinct()
+    ).distinct())
     flagged = T.read_table(spark, root, T.EXPORT_NEW_PATIENTS).select("export_seq", "patient_id")
     if cohort_name is not None:
         flagged = flagged.limit(0)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from cohortflow.plans import cohorts, extraction, history, hydration, ingest, notes, references, selection
+from cohortflow.plans import cohorts, exports, extraction, history, hydration, ingest, notes, references, selection
 
 
 def _plan(df) -> str:
@@ -72,3 +74,16 @@ def test_python_only_patches_changed_notes(spark, sf001):
     resolved = A.resolve(A.classify(A.attachment_rows(recs)), notes.blobs(spark, sf001), failures(spark, sf001))
     plan = _plan(A.inline(recs, resolved))
     assert "BatchEvalPython" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_earlier_patients_are_read_from_one_export(spark, tmp_path):
+    """Lines of other exports are left out by the scan, before anything parses them."""
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([(1, "Patient", "a"), (2, "Patient", "b"), (2, "Device", "c"), (3, "Patient", "d")],
+                          "export_seq int, resource_type string, id string").write.parquet(path)
+    ledger = spark.createDataFrame([(1, "Patient", True), (2, "Patient", True), (3, "Patient", False)],
+                                   "export_seq int, resource_type string, is_full boolean")
+    found = exports._previous_patients(spark.read.parquet(path), ledger, 4)
+    assert [r["id"] for r in found.collect()] == ["b"]
+    assert re.search(r"export_seq#\d+ = 2\)", _plan(found))
+    assert exports._previous_patients(spark.read.parquet(path), ledger, 1).count() == 0
