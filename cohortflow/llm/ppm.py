@@ -18,7 +18,6 @@ are dealt out on their own. A sample says which contexts these are; their counts
 from __future__ import annotations
 
 import zlib
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +39,8 @@ SHARE = 2048
 SAMPLE, SAMPLE_CHARS = 2048, 4096
 SLICE = 6 << 20
 SHARD = 8 << 20
+# Windows whose scores are looked up at a time.
+PART = 1 << 18
 # Scores travel as whole steps of this size.
 STEP = 1 / 2048
 # Bytes that UTF-8 never uses: the end of a text, and the gap between listed words.
@@ -57,13 +58,21 @@ def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     the context and the byte itself.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-    flat = np.frombuffer(b"".join(END * ORDER + t + END for t in texts), np.uint8).astype(np.uint64)
-    out = flat | np.uint64(ORDER << 8)
-    for i in range(1, ORDER + 1):
-        out[i:] |= flat[:-i] << np.uint64(64 - 8 * i)
+    flat = np.frombuffer(b"".join(END * ORDER + t + END for t in texts), np.uint8)
     inside = np.ones(len(flat), bool)
     inside[((np.cumsum(sizes + ORDER) - sizes - ORDER)[:, None] + np.arange(ORDER)).ravel()] = False
-    return out[inside], sizes
+    out = np.empty((sizes.sum(), 8), np.uint8)
+    out[:, 0], out[:, 1] = flat[inside], ORDER
+    for i in range(1, ORDER + 1):
+        out[:, 8 - i] = flat[:-i][inside[i:]]
+    return out.view("<u8").ravel(), sizes
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before; the first does."""
+    out = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=out[1:])
+    return out
 
 
 def shorten(found: np.ndarray, length: int) -> np.ndarray:
@@ -97,8 +106,9 @@ def chance(n: np.ndarray, total: np.ndarray, kinds: np.ndarray, low: np.ndarray)
     return np.where(n > 0, (n - GIVEN) / total, np.where(kinds > 0, GIVEN * kinds / total, 1) * low)
 
 
-def next_level(window: np.ndarray, n: np.ndarray, shorter: Level | None) -> Level:
-    """The level of these sorted windows with counts ``n``, given that of one byte less."""
+def next_level(window: np.ndarray, n: np.ndarray, shorter: Level | None, up: np.ndarray | None) -> Level:
+    """The level of these sorted windows with counts ``n``, given that of one byte less and where
+    each window stands there."""
     new = np.diff(window >> np.uint64(8), prepend=np.uint64(0)) > 0
     new[:1] = True
     context = np.cumsum(new) - 1
@@ -106,7 +116,6 @@ def next_level(window: np.ndarray, n: np.ndarray, shorter: Level | None) -> Leve
     total, kinds = np.bincount(context, n)[context], np.bincount(context, seen)[context]
     if shorter is None:
         return Level(window, n, total, kinds, 1 / np.maximum(256 - kinds, 1))
-    up = np.searchsorted(shorter.window, shorten(window, int(window[0] >> np.uint64(8) & np.uint64(0xFF)) - 1))
     n_up = shorter.n[up]
     # Bytes seen here are excluded there.
     left = shorter.total[up] - np.bincount(context, np.where(seen, n_up, 0))[context]
@@ -121,7 +130,8 @@ def top_levels(window: np.ndarray, n: np.ndarray) -> Level:
         own = np.flatnonzero(length == i)
         if len(own):
             own = own[np.argsort(window[own])]
-            levels.append(next_level(window[own], n[own], levels[-1] if levels else None))
+            up = np.searchsorted(levels[-1].window, shorten(window[own], i - 1)) if i else None
+            levels.append(next_level(window[own], n[own], levels[-1] if i else None, up))
     if not levels:
         return Level(np.zeros(0, np.uint64), *[np.zeros(0)] * 4)
     joined = [np.concatenate(x) for x in zip(*levels)]
@@ -135,16 +145,22 @@ def score_windows(found: np.ndarray, counts: np.ndarray, top: Level) -> np.ndarr
     The windows are all those of some branches below the trie's ``top``, repeated or not, with their
     counts in the training texts, which may be zero.
     """
-    found, at = np.unique(found, return_inverse=True)
-    counts = np.bincount(at, counts)
+    window, at = np.unique(found, return_inverse=True)
+    n, levels = np.bincount(at, counts), []
+    for length in range(ORDER, -1, -1):
+        shorter, up = np.unique(shorten(window, length - 1), return_inverse=True) if length else (None, None)
+        levels.append((window, n, up))
+        window, n = shorter, np.bincount(up, n) if length else None
     level = None
-    for length in range(ORDER + 1):
-        window, up = np.unique(shorten(found, length), return_inverse=True)
-        level = next_level(window, np.bincount(up, counts), level)
+    while levels:
+        window, n, up = levels.pop()
+        level = next_level(window, n, level, up)
         known, place = _among(window, top.window)
         if known.any():
-            level = Level(window, *(np.where(known, whole[place], own) for own, whole in zip(level[1:], top[1:])))
-    return np.log10(chance(*level[1:]))[up][at]
+            place = place[known]
+            for own, whole in zip(level[1:], top[1:]):
+                own[known] = whole[place]
+    return np.log10(chance(*level[1:]))[at]
 
 
 def frequent_contexts(texts: list[bytes]) -> np.ndarray:
@@ -158,78 +174,98 @@ def frequent_contexts(texts: list[bytes]) -> np.ndarray:
     return np.sort(np.concatenate(out))
 
 
-def top_windows(found: np.ndarray, counts: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The windows of the frequent contexts of every length, and their counts."""
+def _stretches(own: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The length of each frequent context, and where its windows start and stop among the sorted ones."""
+    length = frequent & np.uint64(0xFF)
+    first = frequent >> np.uint64(8) << np.uint64(16)
+    last = first | ~np.uint64(0) >> np.uint64(8) * length
+    return length, np.searchsorted(own, first), np.searchsorted(own, last, "right")
+
+
+def top_windows(own: np.ndarray, counts: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of the frequent contexts of every length, and their counts, from sorted distinct windows."""
     tops = []
-    for length in range(ORDER + 1):
-        window = shorten(found, length)
-        inside, _ = _among(window >> np.uint64(8), frequent)
-        found, counts = found[inside], counts[inside]
-        own, at = np.unique(window[inside], return_inverse=True)
-        tops.append((own, np.bincount(at, counts, len(own))))
+    for context, start, stop in zip(frequent, *_stretches(own, frequent)[1:]):
+        byte = (own[start:stop] & np.uint64(0xFF)).astype(np.int64)
+        seen = np.flatnonzero(np.bincount(byte))
+        tops.append((context << np.uint64(8) | seen.astype(np.uint64), np.bincount(byte, counts[start:stop])[seen]))
     windows_, sums = zip(*tops)
     return np.concatenate(windows_), np.concatenate(sums)
 
 
 def count_windows(found: np.ndarray, learnt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct windows, sorted, and how often each is ``learnt``."""
-    rest, byte, shift = np.uint64((1 << 64) - (1 << 16)), np.uint64(0xFF), np.uint64(8)
-    # The flag takes the place of the length, which is the same for all.
-    key = np.sort(found & rest | (found & byte) << shift | learnt)
-    starts = np.flatnonzero(np.diff(key >> shift, prepend=~np.uint64(0)))
+    key = found.astype("<u8")
+    low = key.view(np.uint8).reshape(-1, 8)
+    # The byte takes the place of the length, which is the same for all, and the flag that of the byte.
+    low[:, 1], low[:, 0] = low[:, 0], learnt
+    key.sort()
+    flags = low[:, 0].copy()
+    low[:, 0] = 0
+    starts = np.flatnonzero(_changes(key))
     own = key[starts]
-    return own & rest | np.uint64(ORDER << 8) | own >> shift & byte, np.add.reduceat(key & byte, starts).astype(np.uint32)
+    low = own.view(np.uint8).reshape(-1, 8)
+    low[:, 0], low[:, 1] = low[:, 1], ORDER
+    return own, np.add.reduceat(flags, starts, dtype=np.uint32)
 
 
 def deal_windows(own: np.ndarray, frequent: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shard of each distinct window, and the order that sorts them by shard.
+    """The shard of each of the sorted distinct windows, and the order that sorts them by shard.
 
     A branch starts with a window's first context that isn't frequent. Windows without one are all
     in the top, so any shard can score them.
     """
-    branch, above = own.copy(), np.arange(len(own))
-    for length in range(ORDER + 1):
-        context = shorten(own[above], length) >> np.uint64(8)
-        inside, _ = _among(context, frequent)
-        branch[above[~inside]] = context[~inside]
-        above = above[inside]
+    _, start, stop = _stretches(own, frequent)
+    # Frequent contexts lie within shorter ones, so their number is the length of the next context.
+    inside = np.cumsum(np.bincount(start, minlength=len(own) + 1) - np.bincount(stop, minlength=len(own) + 1))[:-1]
+    kept = np.array([(1 << 64) - (1 << 64 - 8 * min(i, ORDER)) for i in range(ORDER + 2)], np.uint64)
+    branch = own & kept[inside] | inside.astype(np.uint64)
     shard = ((branch * _MIX >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
     return shard, np.argsort(shard, kind="stable")
 
 
-def in_order(found: np.ndarray) -> np.ndarray:
-    """The order that sorts the windows: by the lower half of their bits, then by the upper one.
-
-    Sorting numbers that end in their own place is several times as fast as ``np.argsort``.
-    """
-    bits, place = np.uint64(36), np.arange(len(found), dtype=np.uint64)
-    mask = (np.uint64(1) << bits) - np.uint64(1)
-    low = (found >> np.uint64(16) & np.uint64(0xFFFFF)) << np.uint64(8) | found & np.uint64(0xFF)
-    order = np.sort(low << bits | place) & mask
-    return order[np.sort(found[order] >> bits << bits | place) & mask].astype(np.int64)
-
-
 def spread_scores(found: np.ndarray, scores: np.ndarray, frequent: np.ndarray, shards: int) -> np.ndarray:
     """The score of each window, repeated or not, from those of the distinct ones by shard."""
-    order = in_order(found)
-    new = np.diff(found[order], prepend=~found[order[:1]]) != 0
-    _, dealt = deal_windows(found[order[new]], frequent, shards)
-    own = np.empty(len(dealt))
-    own[dealt] = scores
-    out = np.empty(len(found))
-    out[order] = own[np.cumsum(new) - 1]
+    listed = np.sort(found)
+    listed = listed[_changes(listed)]
+    own = np.empty(len(listed), scores.dtype)
+    own[deal_windows(listed, frequent, shards)[1]] = scores
+    out = np.empty(len(found), scores.dtype)
+    # Parts that fit a processor's cache are sorted faster, and take less memory.
+    for start in range(0, len(found), PART):
+        part = found[start:start + PART]
+        order = np.argsort(part)
+        part = part[order]
+        new = _changes(part)
+        out[start:start + PART][order] = own[np.searchsorted(listed, part[new])][np.cumsum(new) - 1]
     return out
 
 
+def _tell_apart(flat: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, which are the runs of bytes ``inside``, each word's place among them, and
+    where it starts."""
+    edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    ends = np.concatenate([[0], np.cumsum(edge[1::2] - edge[::2])])
+    words = pa.Array.from_buffers(
+        pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(flat[inside])])
+    coded = words.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), edge[::2]
+
+
 def deal_words(texts: list[bytes], shards: int):
     """The distinct words of the texts by shard, their shards, and each text's places among them."""
-    split = [t.split() for t in texts]
-    listed = list(dict.fromkeys(chain.from_iterable(split)))
+    flat = np.frombuffer(END.join(texts) + END, np.uint8)
+    words, at, starts = _tell_apart(flat, ~_BREAKS[flat])
+    _, bounds, joined = words.buffers()
+    bounds, joined = np.frombuffer(bounds, np.int64)[:len(words) + 1].tolist(), joined.to_pybytes() if joined else b""
+    listed = [joined[a:b] for a, b in zip(bounds, bounds[1:])]
     shard = np.fromiter(map(zlib.crc32, listed), np.int64, len(listed)) % shards
     order = np.argsort(shard, kind="stable")
-    listed = [listed[i] for i in order.tolist()]
-    place = {w: i for i, w in enumerate(listed)}
-    return listed, shard[order], [np.fromiter(map(place.__getitem__, own), np.int64, len(own)) for own in split]
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    places = np.split(place[at], np.searchsorted(starts, ends[:-1]))
+    return [listed[i] for i in order.tolist()], shard[order], places
 
 
 def with_repeats(texts: list[bytes], scores: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
@@ -241,8 +277,12 @@ def with_repeats(texts: list[bytes], scores: np.ndarray, places: list[np.ndarray
     flat = np.frombuffer(END.join(texts) + END, np.uint8)
     inside = ~_BREAKS[flat]
     edge = np.flatnonzero(np.diff(inside, prepend=False, append=False))
-    sums = np.concatenate([[0], np.cumsum(scores)])
+    sums = np.zeros(len(scores) + 1)
+    np.cumsum(scores, out=sums[1:])
     word = sums[edge[1::2]] - sums[edge[::2]]
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    whole = np.diff(sums[ends], prepend=0)
+    del flat, inside, edge, sums
     size = np.fromiter(map(len, places), np.int64, len(places))
     text = np.repeat(np.arange(len(texts)), size)
     before = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
@@ -256,18 +296,24 @@ def with_repeats(texts: list[bytes], scores: np.ndarray, places: list[np.ndarray
     again = earlier > 0
     share = ADAPTIVE * earlier[again] / before[again]
     mixed[again] = np.logaddexp2(mixed[again] / np.log10(2), np.log2(share)) * np.log10(2)
-    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    return np.diff(sums[ends], prepend=0) + np.bincount(text, mixed - word, len(texts))
+    return whole + np.bincount(text, mixed - word, len(texts))
+
+
+def _squeeze(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=3).compress(data)
+
+
+def _expand(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
 
 
 def _pack(values: np.ndarray) -> bytes:
     """Numbers as compressed bytes, all first bytes before all second ones."""
-    planes = values.view(np.uint8).reshape(len(values), -1).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return _squeeze(values.view(np.uint8).reshape(len(values), -1).T.tobytes())
 
 
 def _unpack(packed: bytes, kind) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
+    planes = np.frombuffer(_expand(packed), np.uint8)
     return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
@@ -280,8 +326,22 @@ def _unpack_windows(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
 
 
+def _pack_words(words: list[bytes]) -> bytes:
+    return _squeeze(GAP.join(words))
+
+
+def _pack_texts(texts: list[bytes]) -> tuple[bytes, bytes]:
+    """The texts as one, and their sizes."""
+    return _squeeze(b"".join(texts)), _pack(np.fromiter(map(len, texts), np.int64, len(texts)))
+
+
+def _unpack_texts(packed: bytes, sizes: bytes) -> list[bytes]:
+    joined, ends = _expand(packed), np.cumsum(_unpack(sizes, np.int64)).tolist()
+    return [joined[a:b] for a, b in zip([0, *ends], ends)]
+
+
 _LISTS = ("slice long, kind int, shard long, first long, listed binary, counts binary, row_ids array<{key}>, "
-          "held_out array<boolean>, texts array<binary>")
+          "held_out array<boolean>")
 
 
 def list_windows(docs: DataFrame, frequent: np.ndarray, shards: int) -> DataFrame:
@@ -292,35 +352,42 @@ def list_windows(docs: DataFrame, frequent: np.ndarray, shards: int) -> DataFram
         bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
         return [(kind, int(shard[a]), int(a), pack(listed[a:b]), _pack(counts[a:b])) for a, b in zip(bounds, bounds[1:])]
 
+    def lists_of(rows, texts, number):
+        texts = [t.lower() for t in texts]
+        learnt = ~np.array(rows.column("held_out").to_pylist(), bool)
+        found, sizes = windows(texts)
+        own, counts = count_windows(found, np.repeat(learnt, sizes))
+        del found
+        shard, dealt = deal_windows(own, frequent, shards)
+        lists = by_shard(WINDOWS, shard[dealt], own[dealt], counts[dealt], _pack_windows)
+        own, counts = top_windows(own, counts, frequent)
+        order = np.argsort(own)
+        lists.append((TOP, 0, 0, _pack_windows(own[order]), _pack(counts[order].astype(np.int64))))
+        words, shard, places = deal_words(texts, shards)
+        used = [np.zeros(0, np.int64), *(own for own, use in zip(places, learnt) if use)]
+        counts = np.bincount(np.concatenate(used), minlength=len(words))
+        lists += by_shard(WORDS, shard, words, counts, _pack_words)
+        lists.append((TEXTS, 0, 0, *_pack_texts(texts)))
+        ids = rows.column("row_id")
+        ends = pa.array([0] * len(lists) + [len(texts)], pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number] * len(lists), pa.int64()),
+             *(pa.array([x[i] for x in lists], t) for i, t in enumerate(
+                 (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))),
+             *(pa.ListArray.from_arrays(ends, x) for x in (
+                 ids, pa.array((~learnt).tolist(), pa.bool_())))],
+            names=names)
+
     def run(batches):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, texts in text_slices(batch, "text", SLICE):
-                texts = [t.lower() for t in texts]
-                learnt = ~np.array(rows.column("held_out").to_pylist(), bool)
-                found, sizes = windows(texts)
-                own, counts = count_windows(found, np.repeat(learnt, sizes))
-                shard, dealt = deal_windows(own, frequent, shards)
-                lists = by_shard(WINDOWS, shard[dealt], own[dealt], counts[dealt], _pack_windows)
-                own, counts = top_windows(own, counts, frequent)
-                order = np.argsort(own)
-                lists.append((TOP, 0, 0, _pack_windows(own[order]), _pack(counts[order].astype(np.int64))))
-                words, shard, places = deal_words(texts, shards)
-                counts = np.zeros(len(words), np.int64)
-                for own, use in zip(places, learnt):
-                    if use:
-                        np.add.at(counts, own, 1)
-                lists += by_shard(WORDS, shard, words, counts, GAP.join)
-                lists.append((TEXTS, 0, 0, None, None))
-                ids = rows.column("row_id")
-                ends = pa.array([0] * len(lists) + [len(texts)], pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([number] * len(lists), pa.int64()),
-                     *(pa.array([x[i] for x in lists], t) for i, t in enumerate(
-                         (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))),
-                     *(pa.ListArray.from_arrays(ends, x) for x in (
-                         ids, pa.array((~learnt).tolist(), pa.bool_()), pa.array(texts, pa.binary())))],
-                    names=names)
+                lists = lists_of(rows, texts, number)
+                del texts
+                # Workers stay for later stages, which need the memory.
+                for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                    pool.release_unused()
+                yield lists
                 number += 1
 
     key = docs.schema["row_id"].dataType.simpleString()
@@ -367,11 +434,11 @@ def word_counts(lists: DataFrame) -> DataFrame:
     scores. One row of each shard says how many different words were learnt there, and how many in all."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        listed = [x.as_py().split(GAP) for x in asked["listed"]]
-        known = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(listed)))}
-        place = np.fromiter(map(known.__getitem__, chain.from_iterable(listed)), np.int64)
-        total = np.bincount(place, np.concatenate([_unpack(x.as_py(), np.int64) for x in asked["counts"]]))
-        parts = np.split(total[place].astype(np.int64), np.cumsum([len(x) for x in listed])[:-1])
+        flat = np.frombuffer(GAP.join(_expand(x.as_py()) for x in asked["listed"]), np.uint8)
+        _, place, _ = _tell_apart(flat, flat != GAP[0])
+        counts = [_unpack(x.as_py(), np.int64) for x in asked["counts"]]
+        total = np.bincount(place, np.concatenate(counts))
+        parts = np.split(total[place].astype(np.int64), np.cumsum([len(x) for x in counts])[:-1])
         more = [0] * (len(parts) - 1)
         return pa.table({"slice": asked["slice"], "kind": asked["kind"], "first": asked["first"],
                          "answers": pa.array([_pack(p) for p in parts], pa.binary()),
@@ -406,9 +473,9 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
 
     def add(own: pa.Table, answered: pa.Table) -> pa.Table:
         parts = sorted(zip(*(answered[c].to_pylist() for c in ("kind", "first", "answers"))))
-        value = np.concatenate([_unpack(x, np.uint16) for kind, _, x in parts if kind == WINDOWS]) * -STEP
+        value = np.concatenate([_unpack(x, np.uint16) for kind, _, x in parts if kind == WINDOWS]) * np.float32(-STEP)
         count = np.concatenate([np.zeros(0, np.int64), *(_unpack(x, np.int64) for kind, _, x in parts if kind == WORDS)])
-        texts = own["texts"][0].as_py()
+        texts = _unpack_texts(own["listed"][0].as_py(), own["counts"][0].as_py())
         value = spread_scores(windows(texts)[0], value, frequent, shards)
         places = deal_words(texts, shards)[-1]
         n = np.array([len(at) + 1 for at in places], np.int64)
@@ -422,7 +489,7 @@ def score(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text: str =
             "base_score": pa.array(base), "score": pa.array(scores)})
 
     key = rows.schema["row_id"].dataType.simpleString()
-    texts = lists.filter(F.col("kind") == TEXTS).select("slice", "row_ids", "held_out", "texts")
+    texts = lists.filter(F.col("kind") == TEXTS).select("slice", "row_ids", "held_out", "listed", "counts")
     paired = texts.groupBy("slice").cogroup(answers.groupBy("slice"))
     return paired.applyInArrow(add, (
         f"doc_id {key}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
