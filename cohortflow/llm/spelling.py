op12_spelling_variants: compare fewer words and count only long ones

Symptom: Finding spelling variants took 749 CPU seconds per GB of documents (JVM 338, Python 412, GC 5), measured over 0.51 GB.
Evidence: The join on bigram, word length and place used 119 s of JVM time, since it paired every two words that share a rare bigram at one place. Counting words used 216 s of task time (with the reading of the texts); its byte pattern was slow, and words too short to matter were counted as well.
Fix: Words now meet in the join only if they also share the letters that one edit leaves around the bigram. Words are matched as text, and short ones are skipped while matching. The index is passed on in bounded batches.
Effect: at 0.6 GB of input CPU 907 -> 657 s, shuffle 0.43 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.78 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 126 -> 138 MB; at 6 GB of input CPU 6235 -> 3969 s, shuffle 2.37 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 6.88 GB, longest task 190 -> 79 s, peak JVM execution memory of a task 369 -> 352 MB; with hot keys, at 0.6 GB of input CPU 475 -> 389 s, shuffle 0.13 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.27 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 144 -> 122 MB.

@@ -3,8 +3,9 @@
 Pivotal grams find the pairs. A word's bigrams are ordered from rare to common over all words. Its
 prefix is its three rarest bigrams, and its pivots are two that don't overlap, the rarest such pair
 by dynamic programming. One edit can spoil only one of two pivots, so of two words one edit apart,
-the one whose prefix ends earlier has a pivot in the prefix of the other, at the place that the
-edit leaves it. Only words that meet there are compared, letter by letter.
+the one whose prefix ends earlier has a pivot in the prefix of the other: its first pivot if the
+edit comes after that, else its second. Words meet there only if they also share the letters that
+such an edit leaves around the pivot, and only words that meet are compared, letter by letter.
 
 A table of at most 8,100 bigrams, those of 90 letters, is all that goes to every task.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,27 +30,32 @@ MIN_COUNT = 5
 RATIO = 5
 PREFIX = 3
 PIVOTS = 2
-# Letters a-z and U+00C0 to U+00FF in UTF-8.
-_WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
+# How many letters from its start words must share if an edit comes after them.
+SHARED = 6
+LETTER = "[a-zÀ-ÿ]"
+# How many letters of words an index holds before it passes them on.
+BATCH_CHARS = 1 << 20
 
 
 def word_counts(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS, min_count: int = MIN_COUNT) -> DataFrame:
     """``word, n``: the runs of letters in all texts, A-Z as lower case, of at least ``min_chars``
     characters and ``min_count`` occurrences. A null text has none; repeated rows count each time."""
 
+    # Runs that are too short are skipped here, so they are neither copied nor counted.
+    runs = re.compile(f"{LETTER}{{{max(min_chars, 1)},}}")
+
     def count(batches):
         for batch in batches:
             for _, texts in text_slices(batch, "text"):
                 found = Counter()
                 for own in texts:
-                    found.update(_WORD.findall(own.lower()))
-                words = [(w.decode(), n) for w, n in found.items() if len(w) >= min_chars]
+                    # As bytes, only A-Z change.
+                    found.update(runs.findall(own.lower().decode(errors="replace")))
                 yield pa.RecordBatch.from_pydict({
-                    "word": pa.array([w for w, _ in words], pa.string()), "n": pa.array([n for _, n in words], pa.int64())})
+                    "word": pa.array(list(found), pa.string()), "n": pa.array(list(found.values()), pa.int64())})
 
     found = map_arrow(docs.select(F.col(text).alias("text")), count, "word string, n long")
-    return found.filter(F.length("word") >= min_chars).groupBy("word").agg(F.sum("n").alias("n")).filter(
-        F.col("n") >= min_count)
+    return found.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
 
 
 def pivots(grams: list[tuple[int, int]], picks: int = PIVOTS) -> list[int]:
@@ -76,6 +83,19 @@ def signature(word: str, ranks: dict[str, int]) -> tuple[int, list[int], list[tu
     return last, pivots(prefix), prefix
 
 
+def meeting_keys(word: str, place: int, shifts: tuple[int, ...] = (0,)) -> list[int]:
+    """Checksums of the letters that one edit after the bigram at ``place`` leaves in ``word``.
+
+    These are the letters up to the bigram. If they are few, either the first ``SHARED`` letters stay,
+    or all after those do. ``shifts`` lists how much further on the latter start in this word than in
+    the one it is to meet: 1 if that one is a letter shorter, -1 if it is longer.
+    """
+    start = word[:place + 2]
+    left = [start] if len(start) >= SHARED else [
+        word[:SHARED], *(f"{start} {word[SHARED + shift:]}" for shift in shifts)]
+    return [crc32(text.encode(), place) for text in left]
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``a, a_n, b, b_n``: each pair of ``words (word, n)`` that differ by one inserted, deleted or
     replaced character, once, with ``a < b``. Words have four characters or more."""
@@ -84,27 +104,38 @@ def near_words(words: DataFrame) -> DataFrame:
     ranks = {r["gram"]: i for i, r in enumerate(
         grams.groupBy("gram").count().orderBy("count", "gram").collect())}
 
+    def entries(word, n):
+        last, chosen, prefix = signature(word, ranks)
+        # An edit before a bigram is one after it in the reversed word.
+        back, end = word[::-1], len(word) - 2
+        for place, _ in prefix:
+            for key in meeting_keys(word, place) + meeting_keys(back, end - place):
+                yield False, key, last, word, n
+        for key in meeting_keys(word, chosen[0], (-1, 0, 1)) + meeting_keys(back, end - chosen[1], (-1, 0, 1)):
+            yield True, key, last, word, n
+
     def index(batches):
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist()):
-                last, chosen, prefix = signature(word, ranks)
-                rank, size = dict(prefix), len(word)
-                rows += [(False, r, size, p, last, word, n) for p, r in prefix]
-                # Where the other word holds the pivot: if it is as long, at the same place; if it is
-                # a character longer or shorter, there or one further on or back.
-                rows += [(True, rank[p], size + more, p + shift, last, word, n)
-                         for p in chosen for more, shift in ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate(
-                    (pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.int64()))], names=names)
-
-    schema = "pivot boolean, gram int, size int, place int, last int, word string, n long"
+                for row in entries(word, n):
+                    rows.append(row)
+                    held += len(word)
+                    if held >= BATCH_CHARS:
+                        yield record_batch(rows)
+                        rows, held = [], 0
+            yield record_batch(rows)
+
+    def record_batch(rows):
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(
+            (pa.bool_(), pa.int64(), pa.int32(), pa.string(), pa.int64()))], names=names)
+
+    schema = "pivot boolean, key long, last int, word string, n long"
     names = [c.split()[0] for c in schema.split(", ")]
     indexed = checkpointed(map_arrow(words, index, schema))
     probe = indexed.filter("pivot").withColumnsRenamed({"word": "a", "n": "a_n", "last": "a_last"})
     held = indexed.filter("not pivot").withColumnsRenamed({"word": "b", "n": "b_n", "last": "b_last"})
-    met = probe.join(held, ["gram", "size", "place"]).filter(
+    met = probe.join(held, "key").filter(
         (F.col("a_last") <= F.col("b_last")) & (F.levenshtein("a", "b", 1) == 1))
     first, second = F.struct(F.col("a").alias("word"), F.col("a_n").alias("n")), F.struct(
         F.col("b").alias("word"), F.col("b_n").alias("n"))

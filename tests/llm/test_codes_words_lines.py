@@ -128,6 +128,54 @@ def test_pivots_are_the_rarest_pair_apart(ranks):
         ranks[i] + ranks[j] for i in range(len(ranks)) for j in range(i + 2, len(ranks)))
 
 
+@given(st.text("abé", min_size=4, max_size=14), st.data())
+@settings(max_examples=500, deadline=None)
+def test_words_one_edit_apart_share_a_key(word, data):
+    """Whatever letter is added, removed or replaced, before or after the bigram."""
+    place, at = data.draw(st.integers(0, len(word) - 2)), data.draw(st.integers(0, len(word)))
+    for other in (word[:at] + "x" + word[at:], word[:at] + word[at + 1:], word[:at] + "x" + word[at + 1:]):
+        longer = len(other) - len(word)
+        ways = [(word, other, place)] if at >= place + 2 else []
+        ways += [(word[::-1], other[::-1], len(word) - 2 - place)] if at < place or at == place and longer == 1 else []
+        for own, near, p in ways:
+            assert set(spelling.meeting_keys(own, p, (-1, 0, 1))) & set(spelling.meeting_keys(near, p))
+
+
+def test_corrupted_text_keeps_its_words(spark):
+    """Made-up bytes that are not valid UTF-8."""
+    docs = spark.createDataFrame([(bytearray(b"abcdefg\xff\xc3 \xe2\xc3\xa9clairs\x80Station\xc3"),)], "raw binary").selectExpr(
+        "cast(raw as string) text")
+    assert {r["word"] for r in spelling.word_counts(docs, min_count=1).collect()} == {"abcdefg", "éclairs", "station"}
+
+
+def test_words_that_share_only_a_bigram_do_not_meet():
+    for word, other in (("question", "quantity"), ("question", "quietest"), ("station", "caption"), ("abcdefgh", "abcdxyzw")):
+        assert not set(spelling.meeting_keys(word, 0, (-1, 0, 1))) & set(spelling.meeting_keys(other, 0))
+
+
+def test_variants_of_words_of_all_lengths(spark):
+    """Made-up words of 4 to 15 letters and some of their one-letter edits."""
+    rng = np.random.default_rng(4)
+    letters = list("abcdeé")
+    counts = {}
+    for _ in range(150):
+        word = "".join(rng.choice(letters, rng.integers(5, 15)))
+        at = int(rng.integers(0, len(word)))
+        for x in (word, word[:at] + word[at + 1:], f"{word[:at]}a{word[at:]}", f"{word[:at]}b{word[at + 1:]}"):
+            counts[x] = int(5 ** rng.integers(1, 6))
+    words = spark.createDataFrame(list(counts.items()), "word string, n long")
+    assert {r["word"]: tuple(r)[1:] for r in spelling.group_variants(words).collect()} == plain_variants(counts)
+
+
+def test_word_length_is_counted_in_characters(spark):
+    texts = ["ééé ÉÉÉÉÉÉ éééééé", "naïves😀naïves’naïves", "Ωabcdefg\u0100abcdefg", "abcde", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r["word"]: r["n"] for r in spelling.word_counts(docs, min_count=1).collect()}
+    assert found == {"ÉÉÉÉÉÉ": 1, "éééééé": 1, "naïves": 3, "abcdefg": 2}
+    short = {r["word"] for r in spelling.word_counts(docs, min_chars=0, min_count=1).collect()}
+    assert short == {*found, "ééé", "abcde"}
+
+
 def test_words_are_whole_runs_of_letters(spark):
     texts = ["Straße STRASSE-strasse ", None, "", "éclair's École ÉCOLE", "abcdefg1abcdefg", "x" * 5_000_000]
     docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts * 2)], "text string, n int")
