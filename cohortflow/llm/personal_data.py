op4_personal_data: search texts only for kinds of data they can hold

Symptom: Finding personal data took 760 CPU seconds per GB of documents (JVM 745, GC 4), measured over 0.51 GB.
Evidence: The two passes that look for e-mail and IP addresses, cards, phones and identifiers used 200 and 120 s of JVM time. Each pattern tried every position of every text, though in a sample only 2.5% of the texts hold an @ and 9% a digit.
Fix: A short search comes first for what every valid match must hold, such as an @ or 13 digits. The whole pattern runs only on texts that have it; the matches are the same.
Effect: at 0.6 GB of input CPU 833 -> 438 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6424 -> 3005 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 80 -> 34 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 396 -> 261 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -29,6 +29,15 @@ PATTERNS = {
 }
 # A word of at least six characters with a digit.
 IDENTIFIER = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*+[0-9])[A-Za-z0-9-]{6,}+"
+# What every text with a valid match of a kind holds. Most texts hold none of it, and looking for it costs
+# far less than the whole pattern.
+HINTS = {
+    "email": "@",
+    "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
+    "card": r"[0-9](?:[ -]?[0-9]){12}",
+    "phone": r"\+[0-9]",
+    "id": "[0-9]",
+}
 # A word as a pattern: a label ends with its colon or equals sign, even if its value follows at once.
 LABEL = r"[^\s:=]+[:=]?|[:=]"
 KINDS = (*PATTERNS, "id")
@@ -82,7 +91,7 @@ def matches(text: Column, kind: str) -> Column:
             running_sums(F.transform(found, lambda value, i: F.length(value) + F.length(F.get(between, i)))),
             lambda ends: place(found, between, ends)))
 
-    spans = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+    spans = let(F.when(text.rlike(HINTS[kind]), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))),
                 lambda found: F.when(F.size(found) > 0, locate(found)).otherwise(F.array().cast(SPANS)))
     return F.filter(spans, lambda s: _valid(kind, s["value"])) if kind in PATTERNS else spans
 
